@@ -55,12 +55,15 @@ def register_table(spark: SparkSession, name: str, path: str, database: str | No
     """
     target = qualified(name, database)
     spark.sql(f"DROP TABLE IF EXISTS {target}")
-    partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     location = path.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {target} USING parquet{partitioned} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{location}'")
     if partition_by:
         spark.sql(f"ALTER TABLE {target} RECOVER PARTITIONS")
-    return spark.table(target)
+    table = spark.table(target)
+    missing = [c for c in (partition_by or []) if c not in table.columns]
+    if missing:
+        raise ValueError(f"partition columns {missing} not found under {path}")
+    return table
 
 
 def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str | None = None,

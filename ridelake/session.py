@@ -56,6 +56,16 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{output_root(spark)}/runs/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`run_folder` created earlier in the same run."""
+    if "/runs/" not in path:
+        raise ValueError(f"refusing to remove a folder this run did not create: {path}")
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+
+
 def build_session(master: str | None = None, app_name: str = "ridelake",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
