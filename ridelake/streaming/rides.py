@@ -81,10 +81,15 @@ def source_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_location(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """(checkpoint, sink) folders of ``job`` reading ``source``; one pair per source."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return (f"{checkpoint_dir(spark)}/streams/{job}-{tag}",
-            f"{output_root(spark)}/streams/{job}-{tag}")
+    """(checkpoint, sink) folders of ``job`` reading ``source``.
+
+    The sink lives under the output root and the checkpoint under the shared
+    checkpoint folder; the checkpoint's name is derived from both the source
+    and the sink, so a checkpoint is never paired with another sink.
+    """
+    sink = f"{output_root(spark)}/streams/{job}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+    tag = hashlib.sha1(f"{source}|{sink}".encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark)}/ridelake/{job}-{tag}", sink
 
 
 def drain(query_builder, checkpoint: str) -> None:
