@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ridelake.operators import quality
 from ridelake.operators.joins import dimension
 from ridelake.operators.sinks import publish_table
-from ridelake.plans.warehouse import dedup_trips, fact_trips, monthly_zone_revenue, stage_trips
+from ridelake.plans.warehouse import dedup_trips, fact_trips, monthly_zone_revenue
 from ridelake.sources.tables import (
     TRIP_TIME_COLUMNS,
     file_month,
@@ -224,9 +224,11 @@ def run_table_schema_report(spark, source_dir):
 
 
 def run_staging_quality_report(spark, source_dir, database: str | None = None):
+    """Stage both services once (as tables), build the mart from them and grade the checks."""
+    from ridelake.plans.warehouse import publish_staging
+
     zones = read_zones(spark, source_dir)
-    green = stage_trips(read_trips(spark, source_dir, "green"), "green")
-    yellow = stage_trips(read_trips(spark, source_dir, "yellow"), "yellow")
+    green, yellow = publish_staging(spark, source_dir, database)
     mart = monthly_zone_revenue(fact_trips(green, yellow, zones))
     return staging_quality_report(spark, green, yellow, mart, zones, database=database)
 

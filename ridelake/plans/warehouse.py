@@ -220,3 +220,35 @@ def run_monthly_zone_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_duplicate_trip_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trip ids shared by more than one fact row."""
     return duplicate_trip_ids(fact_from_source(spark, source_dir))
+
+
+def publish_staging(spark: SparkSession, source_dir: str,
+                    database: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write both staging tables once; later steps read them instead of re-deduplicating."""
+    return (run_stg_green_trips(spark, source_dir, database),
+            run_stg_yellow_trips(spark, source_dir, database))
+
+
+def refresh_mart(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Rebuild staging, zone dimension, fact table and revenue mart, then run the data checks.
+
+    Each model is written as a table and the next step reads that table, so
+    every step runs once (no recomputation of the deduplication for the fact
+    table, the mart or the eleven checks).  Tables are replaced on rerun with
+    identical contents.  Returns the mart table.
+    """
+    from ridelake.plans.audits import staging_quality_report
+
+    green, yellow = publish_staging(spark, source_dir, database)
+    zones = read_zones(spark, source_dir)
+    run_dim_zones(spark, source_dir, database)
+    fact = publish_table(spark, fact_trips(green, yellow, zones), "fact_trips", database=database)
+    mart = publish_table(spark, monthly_zone_revenue(fact), "monthly_zone_revenue", database=database)
+    report = staging_quality_report(spark, green, yellow, mart, zones, database=database)
+    publish_table(spark, report, "data_check_report", database=database, num_files=1)
+    return mart
+
+
+def run_revenue_mart_refresh(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """The whole mart job; returns the refreshed monthly revenue mart."""
+    return refresh_mart(spark, source_dir, database)
