@@ -111,7 +111,7 @@ def zone_revenue_mom_change(mart: DataFrame) -> DataFrame:
         F.col("revenue_monthly_total_amount").alias("revenue"),
         F.when(prev_month == F.add_months(F.col("revenue_month"), -1), prev_revenue)
         .alias("previous_revenue"))
-    return out.withColumn("change", F.col("revenue") - F.col("previous_revenue"))
+    return out.withColumn("change", (F.col("revenue") - F.col("previous_revenue")).cast("decimal(38,9)"))
 
 
 # ---------------------------------------------------------------------------
