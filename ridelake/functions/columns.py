@@ -86,4 +86,4 @@ def base_id(base_num: str | Column) -> Column:
                      F.raise_error(F.concat(F.lit("base number without an integer tail: "), base))
                      ).otherwise(num)
     prefix = F.when(F.pmod(checked, F.lit(7)) == 0, F.lit("s/")).otherwise(F.lit("e/"))
-    return F.concat(prefix, F.format_string("%03x", checked))
+    return F.when(checked.isNotNull(), F.concat(prefix, F.format_string("%03x", checked)))
