@@ -338,6 +338,35 @@ def batch_duration_scoring(green: DataFrame,
     return green.select(*cols).mapInPandas(score, schema)
 
 
+def common_columns(left: DataFrame, right: DataFrame) -> list[str]:
+    """Columns present in both inputs, in the left input's order (names compared exactly)."""
+    right_names = set(right.columns)
+    return [c for c in left.columns if c in right_names]
+
+
+def trips_view(green: DataFrame, yellow: DataFrame, name: str = "trips_data") -> DataFrame:
+    """Both services' raw trips on their shared columns, tagged and registered as a temporary view."""
+    g, y = with_service_times(green, "green"), with_service_times(yellow, "yellow")
+    shared = common_columns(g, y)
+    trips = g.select(*shared).unionByName(y.select(*shared))
+    trips.createOrReplaceTempView(name)
+    return trips
+
+
+SERVICE_TRIP_COUNTS_QUERY = "SELECT service_type, count(1) AS trips FROM trips_data GROUP BY service_type"
+
+
+def service_trip_counts(spark: SparkSession, green: DataFrame, yellow: DataFrame) -> DataFrame:
+    """Raw trips per service, answered by Spark SQL over the registered trip view."""
+    trips_view(green, yellow, "trips_data")
+    return spark.sql(SERVICE_TRIP_COUNTS_QUERY)
+
+
+def partition_row_counts(df: DataFrame) -> DataFrame:
+    """Rows in each physical partition of ``df`` (partitions without rows are absent)."""
+    return df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a source directory.
 
@@ -455,3 +484,11 @@ def run_fhv_base_id_tag(spark, source_dir):
 
 def run_batch_duration_scoring(spark, source_dir):
     return batch_duration_scoring(read_trips(spark, source_dir, "green"))
+
+
+def run_service_trip_counts(spark, source_dir):
+    return service_trip_counts(spark, read_trips(spark, source_dir, "green"), read_trips(spark, source_dir, "yellow"))
+
+
+def run_partition_row_counts(spark, source_dir):
+    return partition_row_counts(read_trips(spark, source_dir, "green"))

@@ -241,3 +241,8 @@ SELECT VendorID, lpep_pickup_datetime, PULocationID, DOLocationID, trip_distance
        trip_distance * 5 AS predicted_duration
 FROM green_trips
 """
+
+SERVICE_TRIP_COUNTS_SQL = """
+SELECT 'green' AS service_type, count(*) AS trips FROM green_trips
+UNION ALL SELECT 'yellow', count(*) FROM yellow_trips
+"""

@@ -121,3 +121,17 @@ def test_raw_scans_prune_columns_and_push_filters(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(tpep_pickup_datetime), GreaterThanOrEqual(tpep_pickup_datetime" in plan
     assert "ReadSchema: struct<tpep_pickup_datetime:timestamp>" in plan
+
+
+def test_partition_counts_add_up(spark, mid_dir):
+    from ridelake.plans import reports
+    rows = reports.run_partition_row_counts(spark, mid_dir).collect()
+    assert sum(r.rows for r in rows) == read_trips(spark, mid_dir, "green").count()
+    assert len({r.partition_id for r in rows}) == len(rows)
+
+
+def test_common_columns_keep_left_order(spark):
+    from ridelake.plans import reports
+    a = spark.createDataFrame([], "x int, y int, Z int, w int")
+    b = spark.createDataFrame([], "w int, z int, x int")
+    assert reports.common_columns(a, b) == ["x", "w"]
