@@ -141,16 +141,8 @@ def _kind(v, field: str):
     return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
 
 
-def parse_json_rides(messages: DataFrame) -> DataFrame:
-    """Messages plus the five typed ride fields and ``reason`` (NULL when the ride is valid).
-
-    Valid: the value is a JSON object whose ``vendorId``, ``passenger_count``
-    and ``payment_type`` are integers (``vendorId`` may be a string of decimal
-    digits) and whose ``trip_distance`` and ``total_amount`` are numbers, none
-    null.  JSON is parsed once into a variant; token types are read from it, so
-    ``"3"`` is not accepted as an integer and ``3.0`` is not an integer.
-    """
-    v = F.try_parse_json(F.col("value").cast("string"))
+def _ride_from_variant(v):
+    """Typed ride fields and the first failed rule, from one parsed message value."""
     vendor_kind = _kind(v, "vendorId")
     vendor_text = F.try_variant_get(v, "$.vendorId", "string")
     vendor = (F.when(vendor_kind.isin(*_INTEGRAL), F.try_variant_get(v, "$.vendorId", "int"))
@@ -168,10 +160,28 @@ def parse_json_rides(messages: DataFrame) -> DataFrame:
         reason = reason.when(ints[f].isNull(), F.lit(f"missing or invalid {f}"))
     for f in RIDE_NUMBER_FIELDS:
         reason = reason.when(numbers[f].isNull(), F.lit(f"missing or invalid {f}"))
-    return messages.select(
-        "*", vendor.alias("vendorId"), ints["passenger_count"].alias("passenger_count"),
-        numbers["trip_distance"].alias("trip_distance"), ints["payment_type"].alias("payment_type"),
-        numbers["total_amount"].alias("total_amount"), reason.alias("reason"))
+    return F.struct(vendor.alias("vendorId"), ints["passenger_count"].alias("passenger_count"),
+                    numbers["trip_distance"].alias("trip_distance"),
+                    ints["payment_type"].alias("payment_type"),
+                    numbers["total_amount"].alias("total_amount"), reason.alias("reason"))
+
+
+def parse_json_rides(messages: DataFrame) -> DataFrame:
+    """Messages plus the five typed ride fields and ``reason`` (NULL when the ride is valid).
+
+    Valid: the value is a JSON object whose ``vendorId``, ``passenger_count``
+    and ``payment_type`` are integers (``vendorId`` may be a string of decimal
+    digits) and whose ``trip_distance`` and ``total_amount`` are numbers, none
+    null.  JSON is parsed into a variant and token types are read from it, so
+    ``"3"`` is not accepted as an integer and ``3.0`` is not an integer.
+
+    The value is parsed once per evaluation: every field is derived inside one
+    lambda over the parsed variant, rather than from separate expressions that
+    would each re-parse the text.
+    """
+    parsed = F.transform(F.array(F.try_parse_json(F.col("value").cast("string"))), _ride_from_variant)
+    return (messages.select("*", parsed.getItem(0).alias("_ride"))
+            .select(*messages.columns, "_ride.*"))
 
 
 RIDE_COLUMNS = ["partition", "offset", "timestamp", "vendorId", "passenger_count", "trip_distance",
