@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.functions.columns import code_text
+from ridelake.operators.quantiles import exact_median
 from ridelake.operators.sinks import publish_table
 from ridelake.session import output_root
 from ridelake.sources.tables import read_trips, table_path
@@ -148,41 +149,67 @@ def split_metrics(model: PipelineModel, data: DataFrame) -> DataFrame:
 
 
 def evaluation(scored: DataFrame, label: str = LABEL, prediction: str = "p") -> DataFrame:
-    """Regression metrics of ``prediction`` against ``label`` in one aggregate."""
+    """Regression metrics of ``prediction`` against ``label`` (one row).
+
+    The moments come from one aggregate; the median absolute error is exact
+    and computed without gathering the errors into one task.  The scored rows
+    are persisted for the few passes this takes.
+    """
     y, p = F.col(label), F.col(prediction)
     err = y - p
     log_err = F.log1p(F.greatest(y, F.lit(0.0))) - F.log1p(F.greatest(p, F.lit(0.0)))
-    return scored.agg(
-        F.avg(F.abs(err)).alias("mean_absolute_error"), F.avg(err ** 2).alias("mean_squared_error"),
-        F.avg(log_err ** 2).alias("mean_squared_log_error"),
-        F.percentile(F.abs(err), F.lit(0.5)).alias("median_absolute_error"),
-        (1 - F.avg(err ** 2) / F.var_pop(y)).alias("r2_score"),
-        (1 - F.var_pop(err) / F.var_pop(y)).alias("explained_variance"))
+    rows = scored.select(y.alias("y"), p.alias("p"), err.alias("e"), log_err.alias("le"),
+                         F.abs(err).alias("ae")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        m = rows.agg(
+            F.avg("ae").alias("mae"), F.avg(F.col("e") ** 2).alias("mse"),
+            F.avg(F.col("le") ** 2).alias("msle"), F.var_pop("y").alias("vy"),
+            F.var_pop("e").alias("ve")).first()
+        median = exact_median(rows, "ae")
+    finally:
+        rows.unpersist()
+    schema = T.StructType([T.StructField(c, T.DoubleType()) for c in (
+        "mean_absolute_error", "mean_squared_error", "mean_squared_log_error", "median_absolute_error",
+        "r2_score", "explained_variance")])
+    values = (m.mae, m.mse, m.msle, median, 1 - m.mse / m.vy, 1 - m.ve / m.vy)
+    return scored.sparkSession.createDataFrame([values], schema)
 
 
 def feature_info(data: DataFrame) -> DataFrame:
-    """Per feature: numeric summary or category count, and NULL count; one aggregate pass."""
-    aggs = []
-    for c in NUMERIC:
-        aggs += [F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max"), F.avg(c).alias(f"{c}__mean"),
-                 F.percentile(c, F.lit(0.5)).alias(f"{c}__median"), F.stddev_samp(c).alias(f"{c}__stddev")]
-    for c in CATEGORICAL:
-        aggs.append(F.count_distinct(c).alias(f"{c}__categories"))
-    for c in FEATURE_COLUMNS:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"))
-    stats = data.agg(*aggs)
-    null_double = F.lit(None).cast("double")
+    """Per feature: numeric summary or category count, and NULL count (seven rows).
+
+    Moments, category counts and NULL counts come from one aggregate; each
+    numeric median is exact and computed without gathering a column into one
+    task.  The input is persisted for those passes.
+    """
+    data = data.select(*FEATURE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        aggs = []
+        for c in NUMERIC:
+            aggs += [F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max"), F.avg(c).alias(f"{c}__mean"),
+                     F.stddev_samp(c).alias(f"{c}__stddev")]
+        for c in CATEGORICAL:
+            aggs.append(F.count_distinct(c).alias(f"{c}__categories"))
+        for c in FEATURE_COLUMNS:
+            aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"))
+        stats = data.agg(*aggs).first()
+        medians = {c: exact_median(data, c) for c in NUMERIC}
+    finally:
+        data.unpersist()
     rows = []
     for c in FEATURE_COLUMNS:
-        numeric = c in NUMERIC
-        rows.append(F.struct(
-            F.lit(c).alias("input"),
-            *[(F.col(f"{c}__{s}").cast("double") if numeric else null_double).alias(s)
-              for s in ("min", "max", "mean", "median", "stddev")],
-            (F.lit(None).cast("bigint") if numeric else F.col(f"{c}__categories").cast("bigint"))
-            .alias("category_count"),
-            F.col(f"{c}__nulls").cast("bigint").alias("null_count")))
-    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+        if c in NUMERIC:
+            rows.append((c, _float(stats[f"{c}__min"]), _float(stats[f"{c}__max"]), stats[f"{c}__mean"],
+                         medians[c], stats[f"{c}__stddev"], None, stats[f"{c}__nulls"]))
+        else:
+            rows.append((c, None, None, None, None, None, stats[f"{c}__categories"], stats[f"{c}__nulls"]))
+    schema = ("input string, min double, max double, mean double, median double, stddev double, "
+              "category_count bigint, null_count bigint")
+    return data.sparkSession.createDataFrame(rows, schema)
+
+
+def _float(v):
+    return None if v is None else float(v)
 
 
 # ---------------------------------------------------------------------------

@@ -21,7 +21,7 @@ import logging
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,10 +127,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Final state of an update-mode changelog: the row of the last batch per key."""
-    last = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return (changes.withColumn("_n", F.row_number().over(last)).filter(F.col("_n") == 1)
-            .drop("_n", "batch_id"))
+    """Final state of an update-mode changelog: the row of the last batch per key.
+
+    A partial ``max_by`` aggregate: each task keeps one row per key before the
+    shuffle, however many batches updated a key.
+    """
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_last")
+    return changes.groupBy(*keys).agg(latest).select(*keys, "_last.*").select(*changes.columns[:-1])
 
 
 # ---------------------------------------------------------------------------

@@ -135,3 +135,16 @@ def test_common_columns_keep_left_order(spark):
     a = spark.createDataFrame([], "x int, y int, Z int, w int")
     b = spark.createDataFrame([], "w int, z int, x int")
     assert reports.common_columns(a, b) == ["x", "w"]
+
+
+def test_exact_median_narrowing_matches_numpy(spark):
+    from ridelake.operators.quantiles import exact_median
+    rng = np.random.default_rng(3)
+    values = np.concatenate([rng.normal(10, 3, 4001), np.full(500, 10.0), rng.exponential(50, 999)])
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double")
+    assert exact_median(df, "x", accuracy=100, max_values=50) == float(np.median(values))
+    even = df.filter("x IS NULL OR x <> 10.0")
+    kept = np.array([r.x for r in even.collect() if r.x is not None])
+    assert exact_median(even, "x", accuracy=100, max_values=50) == float(np.median(kept))
+    ties = spark.createDataFrame([(1.0,)] * 300 + [(2.0,)] * 300, "x double")
+    assert exact_median(ties, "x", accuracy=100, max_values=1) == 1.5
