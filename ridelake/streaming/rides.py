@@ -334,6 +334,26 @@ def late_filtered_counts(batch: DataFrame, prior: DataFrame, lateness_seconds: i
     return {"increments": counts, "state": state}
 
 
+def _latest_state(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """The per-partition maxima written by the last batch before ``batch_id``.
+
+    Each state folder is cumulative, so only the newest earlier one is read:
+    a few rows per topic partition, however long the stream has run.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    earlier = []
+    if fs.exists(path):
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < batch_id:
+                earlier.append(int(name.split("=", 1)[1]))
+    if not earlier:
+        return spark.createDataFrame([], _STATE_SCHEMA)
+    return spark.read.schema(_STATE_SCHEMA).parquet(f"{folder}/batch_id={max(earlier)}")
+
+
 def vendor_minute_counts(spark: SparkSession, messages: DataFrame, source: str,
                          lateness_seconds: int = 3600) -> DataFrame:
     """Rides per vendor per one-minute window, ignoring rides more than an hour late.
@@ -346,9 +366,7 @@ def vendor_minute_counts(spark: SparkSession, messages: DataFrame, source: str,
     rides = valid_rides(messages).select("topic", "partition", "offset", "timestamp", "vendorId")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        states = read_batches(spark, sink, "state", _STATE_SCHEMA)
-        prior = (states.filter(F.col("batch_id") < batch_id).groupBy("topic", "partition")
-                 .agg(F.max("max_ts").alias("max_ts")))
+        prior = _latest_state(spark, f"{sink}/state", batch_id)
         batch.persist()
         try:
             for name, out in late_filtered_counts(batch, prior, lateness_seconds).items():
