@@ -4,7 +4,9 @@ The CSV files arrive as one row per physical line (``source_file``,
 ``line_number``, ``line``).  Parsing is a single projection of native string
 functions, so it runs inside whole-stage code generation and scales with the
 number of lines; nothing is inferred.  Each non-header line is either a typed
-trip row or a quarantined line with the first rule it breaks.
+trip row or a quarantined line with the first rule it breaks.  The steps are
+chained through one-element ``transform`` lambdas so each intermediate value
+(split fields, cleaned fields, parsed times) is computed once per line.
 """
 
 from __future__ import annotations
@@ -26,10 +28,11 @@ GOOD_COLUMNS = ["source_file", "line_number", "dispatching_base_num", "pickup_da
 QUARANTINE_COLUMNS = ["source_file", "line_number", "line", "reason"]
 
 
-def _field(fields: Column, i: int) -> Column:
-    """Field ``i``: trimmed, surrounding double quotes removed, NULL tokens made NULL."""
-    raw = F.trim(F.get(fields, i))
-    unquoted = F.trim(F.regexp_replace(raw, r'^"(.*)"$', "$1"))
+def _clean(field: Column) -> Column:
+    """A raw field trimmed, with surrounding double quotes removed; NULL tokens become NULL."""
+    trimmed = F.trim(field)
+    quoted = (F.length(trimmed) >= 2) & trimmed.startswith('"') & trimmed.endswith('"')
+    unquoted = F.trim(F.when(quoted, trimmed.substr(F.lit(2), F.length(trimmed) - 2)).otherwise(trimmed))
     return F.when(unquoted.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(unquoted)
 
 
@@ -37,31 +40,60 @@ def _is_integer(text: Column) -> Column:
     return text.rlike(r"^[+-]?[0-9]+$") & text.try_cast("bigint").isNotNull()
 
 
+def _typed(fields: Column, count: Column) -> Column:
+    """Typed candidates from the cleaned fields (each field read once)."""
+    def get(i: int) -> Column:
+        return F.get(fields, i)
+
+    return F.struct(
+        count.alias("n"), F.upper(get(0)).alias("base"),
+        F.try_to_timestamp(get(1), F.lit(TIME_FORMAT)).alias("pickup"),
+        get(2).alias("dropoff_text"), F.try_to_timestamp(get(2), F.lit(TIME_FORMAT)).alias("dropoff"),
+        get(3).alias("pu"), get(4).alias("do"), get(5).alias("sr"), get(6).alias("affiliated"))
+
+
+def _graded(p: Column) -> Column:
+    """The record with the first rule it breaks (NULL when the line is good)."""
+    reason = (F.when(p["n"] != FHV_CSV_FIELDS,
+                     F.concat(F.lit("expected 7 fields, found "), p["n"].cast("string")))
+              .when(p["base"].isNull() | ~p["base"].rlike(r"^B[0-9]{5}$"), F.lit("bad base number"))
+              .when(p["pickup"].isNull(), F.lit("bad pickup time"))
+              .when(p["dropoff_text"].isNotNull() & p["dropoff"].isNull(), F.lit("bad dropoff time"))
+              .when(p["pu"].isNotNull() & ~_is_integer(p["pu"]), F.lit("bad pickup location"))
+              .when(p["do"].isNotNull() & ~_is_integer(p["do"]), F.lit("bad dropoff location"))
+              .when(p["sr"].isNotNull() & ~_is_integer(p["sr"]), F.lit("bad SR_Flag")))
+    return F.struct(
+        reason.alias("reason"), p["base"].alias("dispatching_base_num"), p["pickup"].alias("pickup_datetime"),
+        p["dropoff"].alias("dropoff_datetime"), p["pu"].try_cast("bigint").alias("pulocationid"),
+        p["do"].try_cast("bigint").alias("dolocationid"), p["sr"].try_cast("bigint").alias("sr_flag"),
+        p["affiliated"].alias("affiliated_base_number"))
+
+
+def _one(value: Column, fn) -> Column:
+    """``fn(value)`` with ``value`` evaluated once, however often ``fn`` refers to it."""
+    return F.transform(F.array(value), fn).getItem(0)
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its parsed fields, a header flag and the reason it is bad (NULL if good)."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    fields = F.split(text, ",", -1)
-    base = F.upper(_field(fields, 0))
-    pickup_text, dropoff_text = _field(fields, 1), _field(fields, 2)
-    pickup = F.try_to_timestamp(pickup_text, F.lit(TIME_FORMAT))
-    dropoff = F.try_to_timestamp(dropoff_text, F.lit(TIME_FORMAT))
-    pu, do, sr = _field(fields, 3), _field(fields, 4), _field(fields, 5)
-    header = (F.col("line_number") == 1) | (text == F.lit(FHV_CSV_HEADER))
-    reason = (F.when(F.size(fields) != FHV_CSV_FIELDS,
-                     F.concat(F.lit("expected 7 fields, found "), F.size(fields).cast("string")))
-              .when(base.isNull() | ~base.rlike(r"^B[0-9]{5}$"), F.lit("bad base number"))
-              .when(pickup.isNull(), F.lit("bad pickup time"))
-              .when(dropoff_text.isNotNull() & dropoff.isNull(), F.lit("bad dropoff time"))
-              .when(pu.isNotNull() & ~_is_integer(pu), F.lit("bad pickup location"))
-              .when(do.isNotNull() & ~_is_integer(do), F.lit("bad dropoff location"))
-              .when(sr.isNotNull() & ~_is_integer(sr), F.lit("bad SR_Flag")))
-    return lines.select(
-        "source_file", "line_number", "line", header.alias("is_header"), reason.alias("reason"),
-        base.alias("dispatching_base_num"), pickup.alias("pickup_datetime"),
-        dropoff.alias("dropoff_datetime"), pu.try_cast("bigint").alias("pulocationid"),
-        do.try_cast("bigint").alias("dolocationid"), sr.try_cast("bigint").alias("sr_flag"),
-        _field(fields, 6).alias("affiliated_base_number"),
-        F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1).alias("file_month"))
+    """Every line with its parsed fields, a header flag and the reason it is bad (NULL if good).
+
+    Each step is computed once per line: the text is split once, every field
+    cleaned once, the times parsed once, and the rules graded on those values.
+    """
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+
+    def parse(t: Column) -> Column:
+        typed = _one(F.split(t, ",", -1),
+                     lambda raw: _one(F.transform(raw, _clean), lambda f: _typed(f, F.size(raw))))
+        graded = _one(typed, _graded)
+        header = (F.col("line_number") == 1) | (t == F.lit(FHV_CSV_HEADER))
+        return F.struct(header.alias("is_header"), graded.alias("g"))
+
+    record = _one(text, parse)
+    return (lines.select("source_file", "line_number", "line", record.alias("_r"))
+            .select("source_file", "line_number", "line", "_r.is_header", "_r.g.*",
+                    F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1).alias("file_month")))
 
 
 def require_csv_names(lines: DataFrame) -> DataFrame:
