@@ -30,10 +30,6 @@ CHARGES = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
            "improvement_surcharge", "congestion_surcharge"]
 
 
-def _tagged(raw: DataFrame, service: str) -> DataFrame:
-    return raw.withColumn("service_type", F.lit(service))
-
-
 def stray_month_rows(raw: DataFrame, service: str) -> DataFrame:
     """Per file: rows, and rows whose UTC pickup month differs from the file's month."""
     pickup, _ = TRIP_TIME_COLUMNS[service]

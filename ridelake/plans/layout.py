@@ -10,8 +10,6 @@ execution splits an oversized day into several tasks instead of one.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,7 +148,3 @@ def run_partition_stats(spark, source_dir):
 def run_external_trip_table(spark, source_dir, database: str | None = None):
     table = register_external(spark, table_path(source_dir, "yellow_trips"), database=database)
     return trips_per_file(table)
-
-
-def days_in(first: str, last: str) -> int:
-    return (dt.date.fromisoformat(last) - dt.date.fromisoformat(first)).days + 1

@@ -25,7 +25,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -232,15 +231,24 @@ def _slots(model: PipelineModel) -> dict[str, tuple[int, int]]:
 
 
 def contributions(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """``df`` plus the prediction and each feature's share of it (``c_<feature>``)."""
-    lr = model.stages[-1]
-    coef = lr.coefficients.toArray().tolist()
-    scored = model.transform(df).withColumn("_x", vector_to_array("features"))
+    """``df`` plus the prediction and each feature's share of it (``c_<feature>``).
+
+    A number contributes its coefficient times its (imputed) value; a category
+    contributes the coefficient of its one-hot slot, looked up by the row's
+    category index (0 for the dropped slot of unseen or NULL values).  Each is
+    a constant-time expression per row; no feature vector is expanded.
+    """
+    coef = model.stages[-1].coefficients.toArray().tolist()
+    slots = _slots(model)
+    scored = model.transform(df)
     cols = {}
-    for name, (start, size) in _slots(model).items():
+    for name in NUMERIC:
+        start, _ = slots[name]
+        cols[f"c_{name}"] = F.col(f"{name}_imputed") * F.lit(float(coef[start]))
+    for name in CATEGORICAL:
+        start, size = slots[name]
         weights = F.array(*[F.lit(float(w)) for w in coef[start:start + size]])
-        products = F.zip_with(F.slice("_x", start + 1, size), weights, lambda x, w: x * w)
-        cols[f"c_{name}"] = F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v)
+        cols[f"c_{name}"] = F.coalesce(F.get(weights, F.col(f"{name}_index").cast("int")), F.lit(0.0))
     return scored.select(*df.columns, F.col("prediction").alias("predicted_tip_amount"),
                          *[v.alias(k) for k, v in cols.items()])
 

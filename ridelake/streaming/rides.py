@@ -37,7 +37,6 @@ AVRO_TOPIC = "taxi_rides.avro"
 HIGH_TOPIC = "taxi_rides.high_amount"
 LOW_TOPIC = "taxi_rides.low_amount"
 HIGH_AMOUNT = 40.0
-LATENESS = "1 hour"
 WINDOW = "1 minute"
 
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]

@@ -15,6 +15,7 @@ def ts(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+# Zones and trips below are made up for the test.
 ZONES = [
     (1, "EWR", "Newark Airport", "EWR"),
     (43, "Manhattan", "Central Park", "Yellow Zone"),
@@ -134,3 +135,19 @@ def test_fact_table_is_published(spark, small_dir):
     assert_same_rows(spark.table("fact_trips"), sql.FACT_TRIPS_SQL, small_dir)
 
 
+
+
+def test_mart_refresh_is_repeatable(spark, small_dir):
+    first = {name: sorted(map(tuple, spark.table(name).collect()), key=str) for name in
+             _refresh_tables(spark, small_dir)}
+    second = {name: sorted(map(tuple, spark.table(name).collect()), key=str) for name in
+              _refresh_tables(spark, small_dir)}
+    assert first == second
+    report = {(r.model, r.column_name, r.check): r.status for r in spark.table("data_check_report").collect()}
+    assert len(report) == 11
+    assert_same_rows(spark.table("monthly_zone_revenue"), sql.MONTHLY_ZONE_REVENUE_SQL, small_dir)
+
+
+def _refresh_tables(spark, source_dir):
+    wh.run_revenue_mart_refresh(spark, source_dir)
+    return ["stg_green_trips", "stg_yellow_trips", "dim_zones", "fact_trips", "monthly_zone_revenue"]
