@@ -1,5 +1,14 @@
 """Independent SQL statements of the ingestion and publishing jobs' results (DuckDB dialect)."""
 
+from ridelake.sources.tables import RAW_SCHEMAS
+
+
+def _utc_columns(table: str) -> str:
+    """Every column of a raw table, with times as UTC wall-clock timestamps."""
+    return ", ".join(f"{f.name} AT TIME ZONE 'UTC' AS {f.name}" if f.dataType.simpleString() == "timestamp"
+                     else f.name for f in RAW_SCHEMAS[table].fields)
+
+
 _MONTH = r"regexp_extract(source_file, '(\d{4}-\d{2})', 1)"
 
 MONTHLY_TRIP_BACKFILL_SQL = "\nUNION ALL\n".join(f"""
@@ -20,11 +29,11 @@ SELECT 'yellow_taxi_' || replace({_MONTH}, '-', '_') AS table_name, count(*) AS
 FROM yellow_trips GROUP BY 1
 """
 
-TRIP_CSV_EXPORT_SQL = "SELECT * FROM green_trips"
+TRIP_CSV_EXPORT_SQL = f"SELECT {_utc_columns('green_trips')} FROM green_trips"
 
-DATASET_PUBLISH_SQL = "SELECT * FROM fhv_trips"
+DATASET_PUBLISH_SQL = f"SELECT {_utc_columns('fhv_trips')} FROM fhv_trips"
 
-FHV_REPARTITIONED_COPY_SQL = "SELECT * FROM fhv_trips"
+FHV_REPARTITIONED_COPY_SQL = f"SELECT {_utc_columns('fhv_trips')} FROM fhv_trips"
 
 DATASET_RELOCATE_SQL = f"""
 SELECT source_file, count(*) AS source_rows, count(*) AS destination_rows

@@ -22,7 +22,7 @@ def _exact_mean(col: str) -> str:
 
 BOROUGH_FLOW_DAILY_SQL = f"""
 WITH f AS ({FACT_TRIPS_SQL})
-SELECT CAST({_utc('pickup_datetime')} AS DATE) AS pickup_date, service_type, pickup_borough,
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, service_type, pickup_borough,
        dropoff_borough, count(*) AS trips, sum(total_amount) AS revenue
 FROM f GROUP BY 1, 2, 3, 4
 """
@@ -30,7 +30,7 @@ FROM f GROUP BY 1, 2, 3, 4
 SERVICE_SHARE_BY_ZONE_MONTH_SQL = f"""
 WITH f AS ({FACT_TRIPS_SQL}),
 c AS (
-  SELECT pickup_locationid, date_trunc('month', {_utc('pickup_datetime')}) AS revenue_month,
+  SELECT pickup_locationid, date_trunc('month', pickup_datetime) AS revenue_month,
          max(pickup_zone) AS pickup_zone,
          count(*) FILTER (WHERE service_type = 'Green') AS green_trips,
          count(*) FILTER (WHERE service_type = 'Yellow') AS yellow_trips
@@ -53,7 +53,7 @@ FROM d GROUP BY 1, 2
 
 PAYMENT_MIX_MONTHLY_SQL = f"""
 WITH f AS ({FACT_TRIPS_SQL}),
-c AS (SELECT service_type, date_trunc('month', {_utc('pickup_datetime')}) AS revenue_month,
+c AS (SELECT service_type, date_trunc('month', pickup_datetime) AS revenue_month,
              payment_type_description, count(*) AS trips, sum(total_amount) AS revenue
       FROM f GROUP BY 1, 2, 3)
 SELECT service_type, revenue_month, payment_type_description, trips, revenue,
@@ -237,7 +237,8 @@ FROM fhv_trips
 """
 
 BATCH_DURATION_SCORING_SQL = """
-SELECT VendorID, lpep_pickup_datetime, PULocationID, DOLocationID, trip_distance,
+SELECT VendorID, lpep_pickup_datetime AT TIME ZONE 'UTC' AS lpep_pickup_datetime, PULocationID,
+       DOLocationID, trip_distance,
        trip_distance * 5 AS predicted_duration
 FROM green_trips
 """

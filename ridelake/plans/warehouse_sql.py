@@ -2,7 +2,9 @@
 
 Written in DuckDB's dialect over the raw tables registered as views under
 their own names (``yellow_trips``, ``green_trips``, ``taxi_zones``).  Tests run
-them with DuckDB and compare the results with the Spark jobs.
+them with DuckDB and compare the results with the Spark jobs.  Staged times are
+UTC wall-clock timestamps, so later steps take dates and months from them
+directly, whatever the session's time zone.
 """
 
 _STAGE = """
@@ -13,8 +15,8 @@ SELECT
   CAST(round(RatecodeID) AS BIGINT) AS ratecodeid,
   CAST(PULocationID AS BIGINT) AS pickup_locationid,
   CAST(DOLocationID AS BIGINT) AS dropoff_locationid,
-  {pickup} AS pickup_datetime,
-  {dropoff} AS dropoff_datetime,
+  {pickup} AT TIME ZONE 'UTC' AS pickup_datetime,
+  {dropoff} AT TIME ZONE 'UTC' AS dropoff_datetime,
   store_and_fwd_flag,
   CAST(round(passenger_count) AS BIGINT) AS passenger_count,
   CAST(trip_distance AS DECIMAL(38,9)) AS trip_distance,
@@ -84,7 +86,7 @@ JOIN z dz ON t.dropoff_locationid = dz.LocationID
 MONTHLY_ZONE_REVENUE_SQL = f"""
 WITH f AS ({FACT_TRIPS_SQL})
 SELECT pickup_zone AS revenue_zone,
-       date_trunc('month', pickup_datetime AT TIME ZONE 'UTC') AS revenue_month,
+       date_trunc('month', pickup_datetime) AS revenue_month,
        service_type,
        sum(fare_amount) AS revenue_monthly_fare,
        sum(extra) AS revenue_monthly_extra,

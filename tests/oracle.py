@@ -15,7 +15,8 @@ RAW_TABLES = ["yellow_trips", "green_trips", "fhv_trips", "fhv_csv_lines", "taxi
 
 def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    # A non-UTC session zone: the statements must state UTC themselves.
+    con.execute("SET TimeZone='America/New_York'")
     for name in RAW_TABLES:
         path = os.path.join(source_dir, f"{name}.parquet")
         if os.path.exists(path):
@@ -57,6 +58,8 @@ def normalised(rows) -> list[tuple]:
 def assert_same_rows(spark_df, sql: str, source_dir: str, rel_tol: float = 1e-9) -> None:
     """Spark rows and DuckDB rows are equal as multisets (floats to 6 places)."""
     cols, expected = duckdb_rows(sql, source_dir)
+    assert not any(isinstance(v, dt.datetime) and v.tzinfo is not None for row in expected for v in row), \
+        "the statement returns zoned timestamps; it should return UTC wall-clock timestamps"
     assert [c.lower() for c in cols] == [c.lower() for c in spark_df.columns], (cols, spark_df.columns)
     got = normalised(spark_df.collect())
     want = normalised(expected)
