@@ -8,7 +8,8 @@ re-pointed) and lets a cluster keep the data on shared storage.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,3 +80,61 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a temporary view named ``name``."""
     df.createOrReplaceTempView(name)
     return df
+
+
+FINGERPRINT_PROPERTY = "ridelake.inputs"
+
+
+def input_fingerprint(*dfs: DataFrame) -> str:
+    """Digest of the files the DataFrames read: paths, sizes and modification times.
+
+    Statuses are listed once per folder (one call each), not once per file.
+    """
+    digest = hashlib.sha1()
+    for df in dfs:
+        sc = df.sparkSession.sparkContext
+        conf = sc._jsc.hadoopConfiguration()
+        by_folder: dict[str, dict[str, str]] = {}
+        for f in sorted(df.inputFiles()):
+            folder, _, name = f.rpartition("/")
+            by_folder.setdefault(folder, {})[name] = f
+        for folder in sorted(by_folder):
+            names = by_folder[folder]
+            sizes = {}
+            path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+            for status in path.getFileSystem(conf).listStatus(path):
+                if status.getPath().getName() in names:
+                    sizes[status.getPath().getName()] = (status.getLen(), status.getModificationTime())
+            for name in sorted(names):
+                digest.update(f"{names[name]}|{sizes.get(name)}\n".encode())
+    return digest.hexdigest()
+
+
+def table_property(spark: SparkSession, name: str, key: str, database: str | None = None) -> str | None:
+    try:
+        rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(name, database)}").collect()
+    except Exception:
+        return None
+    for row in rows:
+        if row[0] == key:
+            return row[1]
+    return None
+
+
+def mark_table(spark: SparkSession, name: str, fingerprint: str, database: str | None = None) -> None:
+    spark.sql(f"ALTER TABLE {qualified(name, database)} SET TBLPROPERTIES "
+              f"('{FINGERPRINT_PROPERTY}' = '{fingerprint}')")
+
+
+def reuse_or_build(spark: SparkSession, name: str, fingerprint: str, build: Callable[[], DataFrame],
+                   database: str | None = None) -> DataFrame:
+    """Table ``name`` if it was built from inputs with this fingerprint, otherwise ``build()`` it.
+
+    Derived tables that many reports read (the fact table, partitioned copies)
+    are computed once and reused until their input files change.
+    """
+    if table_property(spark, name, FINGERPRINT_PROPERTY, database) == fingerprint:
+        return spark.table(qualified(name, database))
+    table = build()
+    mark_table(spark, name, fingerprint, database)
+    return table

@@ -13,13 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.sinks import qualified, register_table, table_location, write_parquet
+from ridelake.operators.sinks import (
+    input_fingerprint,
+    mark_table,
+    register_table,
+    reuse_or_build,
+    table_location,
+    write_parquet,
+)
 from ridelake.sources.tables import read_trips, table_path
 
 PARTITIONED_TABLE = "yellow_trips_partitioned"
 CLUSTERED_TABLE = "yellow_trips_clustered"
 EXTERNAL_TABLE = "yellow_trips_external"
-SOURCE_PROPERTY = "ridelake.source"
 
 
 def with_pickup_date(yellow: DataFrame) -> DataFrame:
@@ -38,48 +44,33 @@ def day_clustered(yellow: DataFrame) -> DataFrame:
             .sortWithinPartitions("pickup_date", "VendorID"))
 
 
-def _write_layout(spark: SparkSession, df: DataFrame, name: str, source: str,
+def _write_layout(spark: SparkSession, df: DataFrame, name: str, fingerprint: str,
                   database: str | None) -> DataFrame:
     path = table_location(spark, name)
     write_parquet(df, path, partition_by=["pickup_date"])
     table = register_table(spark, name, path, database, partition_by=["pickup_date"])
-    spark.sql(f"ALTER TABLE {qualified(name, database)} SET TBLPROPERTIES "
-              f"('{SOURCE_PROPERTY}' = '{source}')")
+    mark_table(spark, name, fingerprint, database)
     return table
 
 
-def _built_from(spark: SparkSession, name: str, database: str | None) -> str | None:
-    try:
-        props = spark.sql(f"SHOW TBLPROPERTIES {qualified(name, database)}").collect()
-    except Exception:
-        return None
-    for row in props:
-        if row[0] == SOURCE_PROPERTY:
-            return row[1]
-    return None
-
-
 def build_day_partitioned(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Write the day-partitioned copy of the yellow trips and return the table."""
-    source = table_path(source_dir, "yellow_trips")
-    return _write_layout(spark, day_partitioned(read_trips(spark, source_dir, "yellow")),
-                         PARTITIONED_TABLE, source, database)
+    yellow = read_trips(spark, source_dir, "yellow")
+    return _write_layout(spark, day_partitioned(yellow), PARTITIONED_TABLE, input_fingerprint(yellow), database)
 
 
 def build_day_clustered(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Write the day-partitioned, vendor-sorted copy of the yellow trips and return the table."""
-    source = table_path(source_dir, "yellow_trips")
-    return _write_layout(spark, day_clustered(read_trips(spark, source_dir, "yellow")),
-                         CLUSTERED_TABLE, source, database)
+    yellow = read_trips(spark, source_dir, "yellow")
+    return _write_layout(spark, day_clustered(yellow), CLUSTERED_TABLE, input_fingerprint(yellow), database)
 
 
 def ensure_layout(spark: SparkSession, source_dir: str, name: str = PARTITIONED_TABLE,
                   database: str | None = None) -> DataFrame:
-    """The copy ``name`` built from ``source_dir``, building it when missing or built elsewhere."""
-    if _built_from(spark, name, database) == table_path(source_dir, "yellow_trips"):
-        return spark.table(qualified(name, database))
+    """The copy ``name`` of the current yellow files, rebuilt only when those files changed."""
     builder = build_day_partitioned if name == PARTITIONED_TABLE else build_day_clustered
-    return builder(spark, source_dir, database)
+    fingerprint = input_fingerprint(read_trips(spark, source_dir, "yellow"))
+    return reuse_or_build(spark, name, fingerprint, lambda: builder(spark, source_dir, database), database)
 
 
 def date_between(first: str, last: str) -> F.Column:

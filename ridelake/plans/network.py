@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.graph import pagerank
-from ridelake.plans.warehouse import fact_from_source
+from ridelake.plans.warehouse import fact_table
 from ridelake.sources.tables import read_zones
 
 
@@ -28,4 +28,4 @@ def zone_flow_rank(zones: DataFrame, fact: DataFrame, damping: float = 0.85) ->
 
 
 def run_zone_flow_rank(spark, source_dir):
-    return zone_flow_rank(read_zones(spark, source_dir), fact_from_source(spark, source_dir))
+    return zone_flow_rank(read_zones(spark, source_dir), fact_table(spark, source_dir))

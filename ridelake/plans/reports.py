@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from ridelake.functions.columns import base_id, location_label, month_start
 from ridelake.operators.joins import dimension, prefixed
 from ridelake.operators.sinks import write_parquet
-from ridelake.plans.warehouse import fact_from_source, monthly_zone_revenue
+from ridelake.plans.warehouse import fact_table, monthly_zone_revenue
 from ridelake.session import output_root
 from ridelake.sources.tables import TRIP_TIME_COLUMNS, read_trips, read_zones
 
@@ -372,23 +372,23 @@ def partition_row_counts(df: DataFrame) -> DataFrame:
 
 
 def run_borough_flow_daily(spark, source_dir):
-    return borough_flow_daily(fact_from_source(spark, source_dir))
+    return borough_flow_daily(fact_table(spark, source_dir))
 
 
 def run_service_share_by_zone_month(spark, source_dir):
-    return service_share_by_zone_month(fact_from_source(spark, source_dir))
+    return service_share_by_zone_month(fact_table(spark, source_dir))
 
 
 def run_trip_duration_profile(spark, source_dir):
-    return trip_duration_profile(fact_from_source(spark, source_dir))
+    return trip_duration_profile(fact_table(spark, source_dir))
 
 
 def run_payment_mix_monthly(spark, source_dir):
-    return payment_mix_monthly(fact_from_source(spark, source_dir))
+    return payment_mix_monthly(fact_table(spark, source_dir))
 
 
 def run_zone_revenue_mom_change(spark, source_dir):
-    return zone_revenue_mom_change(monthly_zone_revenue(fact_from_source(spark, source_dir)))
+    return zone_revenue_mom_change(monthly_zone_revenue(fact_table(spark, source_dir)))
 
 
 def run_monthly_location_revenue(spark, source_dir, destination: str | None = None):

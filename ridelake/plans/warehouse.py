@@ -26,7 +26,7 @@ from ridelake.functions.columns import (
 )
 from ridelake.operators.dedup import first_per_key
 from ridelake.operators.joins import dimension, prefixed
-from ridelake.operators.sinks import publish_table
+from ridelake.operators.sinks import input_fingerprint, mark_table, publish_table, reuse_or_build
 from ridelake.sources.tables import TRIP_TIME_COLUMNS, read_trips, read_zones
 
 STAGING_COLUMNS = [
@@ -207,19 +207,38 @@ def run_dim_zones(spark: SparkSession, source_dir: str, database: str | None = N
                          database=database, num_files=1)
 
 
+def _raw_inputs(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    return [read_trips(spark, source_dir, "green"), read_trips(spark, source_dir, "yellow"),
+            read_zones(spark, source_dir)]
+
+
 def run_fact_trips(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
-    """Publish the fact table ``fact_trips``."""
-    return publish_table(spark, fact_from_source(spark, source_dir), "fact_trips", database=database)
+    """Publish the fact table ``fact_trips`` (always rebuilt) and record which inputs built it."""
+    table = publish_table(spark, fact_from_source(spark, source_dir), "fact_trips", database=database)
+    mark_table(spark, "fact_trips", input_fingerprint(*_raw_inputs(spark, source_dir)), database)
+    return table
+
+
+def fact_table(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """The published fact table when it was built from the current input files, else a fresh build.
+
+    Reports over the fact table read it instead of re-staging both services
+    (two full shuffles of the trip data) for every report.
+    """
+    fingerprint = input_fingerprint(*_raw_inputs(spark, source_dir))
+    return reuse_or_build(spark, "fact_trips", fingerprint,
+                          lambda: publish_table(spark, fact_from_source(spark, source_dir), "fact_trips",
+                                                database=database), database)
 
 
 def run_monthly_zone_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The monthly revenue mart computed straight from the raw files."""
-    return monthly_zone_revenue(fact_from_source(spark, source_dir))
+    """The monthly revenue mart over the fact table of the raw files."""
+    return monthly_zone_revenue(fact_table(spark, source_dir))
 
 
 def run_duplicate_trip_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trip ids shared by more than one fact row."""
-    return duplicate_trip_ids(fact_from_source(spark, source_dir))
+    return duplicate_trip_ids(fact_table(spark, source_dir))
 
 
 def publish_staging(spark: SparkSession, source_dir: str,
@@ -243,6 +262,7 @@ def refresh_mart(spark: SparkSession, source_dir: str, database: str | None = No
     zones = read_zones(spark, source_dir)
     run_dim_zones(spark, source_dir, database)
     fact = publish_table(spark, fact_trips(green, yellow, zones), "fact_trips", database=database)
+    mark_table(spark, "fact_trips", input_fingerprint(*_raw_inputs(spark, source_dir)), database)
     mart = publish_table(spark, monthly_zone_revenue(fact), "monthly_zone_revenue", database=database)
     report = staging_quality_report(spark, green, yellow, mart, zones, database=database)
     publish_table(spark, report, "data_check_report", database=database, num_files=1)

@@ -97,7 +97,7 @@ def test_declared_checks_on_hand_rows(spark):
 
 
 def test_fact_plan_broadcasts_zones_and_aggregates_partially(spark, small_dir):
-    mart = warehouse.run_monthly_zone_revenue(spark, small_dir)
+    mart = warehouse.monthly_zone_revenue(warehouse.fact_from_source(spark, small_dir))
     mart.collect()
     plan = mart._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") >= 2

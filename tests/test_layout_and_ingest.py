@@ -118,3 +118,20 @@ def test_monthly_tables_round_trip(spark, small_dir, scratch_dir):
     back = spark.read.jdbc(url, "yellow_taxi_2020_03")
     source = yellow.filter(F.col("source_file").contains("2020-03"))
     assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+
+
+def test_fingerprint_follows_file_changes(spark, scratch_dir):
+    from ridelake.operators.sinks import input_fingerprint
+    path = os.path.join(scratch_dir, "t")
+    spark.range(10).write.parquet(path)
+    first = input_fingerprint(spark.read.parquet(path))
+    assert first == input_fingerprint(spark.read.parquet(path))
+    spark.range(20).write.mode("overwrite").parquet(path)
+    assert input_fingerprint(spark.read.parquet(path)) != first
+
+
+def test_reports_reuse_the_fact_table_until_inputs_change(spark, small_dir, odd_dir):
+    from ridelake.plans import warehouse
+    small = warehouse.fact_table(spark, small_dir).count()
+    assert warehouse.fact_table(spark, small_dir).count() == small
+    assert warehouse.fact_table(spark, odd_dir).count() == warehouse.fact_from_source(spark, odd_dir).count()
