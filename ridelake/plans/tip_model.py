@@ -17,7 +17,6 @@ reused by prediction, evaluation, explanation, export and scoring.
 
 from __future__ import annotations
 
-import hashlib
 import random
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -32,9 +31,9 @@ from pyspark.sql import types as T
 
 from ridelake.functions.columns import code_text
 from ridelake.operators.quantiles import exact_median
-from ridelake.operators.sinks import publish_table
+from ridelake.operators.sinks import input_fingerprint, publish_table
 from ridelake.session import output_root
-from ridelake.sources.tables import read_trips, table_path
+from ridelake.sources.tables import read_trips
 
 LABEL = "tip_amount"
 NUMERIC = ["passenger_count", "trip_distance", "fare_amount", "tolls_amount"]
@@ -110,9 +109,9 @@ def predict(model: PipelineModel, df: DataFrame, out: str = "predicted_tip_amoun
     return model.transform(df).select(*cols, F.col("prediction").alias(out))
 
 
-def model_folder(spark: SparkSession, source: str) -> str:
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{output_root(spark)}/models/tip_model-{tag}"
+def model_folder(spark: SparkSession, yellow: DataFrame) -> str:
+    """Folder of the model trained on these yellow files (named by their fingerprint)."""
+    return f"{output_root(spark)}/models/tip_model-{input_fingerprint(yellow)[:16]}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -122,11 +121,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def trained_model(spark: SparkSession, source_dir: str, retrain: bool = False) -> PipelineModel:
-    """The tip model trained on the train split of ``source_dir``'s yellow trips (saved once)."""
-    folder = model_folder(spark, table_path(source_dir, "yellow_trips"))
+    """The tip model trained on the train split of the current yellow files (trained once, then loaded)."""
+    yellow = read_trips(spark, source_dir, "yellow")
+    folder = model_folder(spark, yellow)
     if not retrain and _exists(spark, f"{folder}/metadata"):
         return PipelineModel.load(folder)
-    data = with_split(training_input(tip_feature_table(read_trips(spark, source_dir, "yellow"))))
+    data = with_split(training_input(tip_feature_table(yellow)))
     model = fit(data.filter(F.col("split") == "train"))
     model.write().overwrite().save(folder)
     return model
@@ -414,7 +414,7 @@ def run_tip_explain(spark, source_dir):
 
 def run_tip_model_tune(spark, source_dir):
     trials, best = tune(spark, _data(spark, source_dir))
-    best.write().overwrite().save(model_folder(spark, table_path(source_dir, "yellow_trips")) + "-tuned")
+    best.write().overwrite().save(model_folder(spark, read_trips(spark, source_dir, "yellow")) + "-tuned")
     return trials
 
 
