@@ -338,6 +338,40 @@ def batch_duration_scoring(green: DataFrame,
     return green.select(*cols).mapInPandas(score, schema)
 
 
+def fhv_trip_duration_profile(fhv: DataFrame, zones: DataFrame) -> DataFrame:
+    """For-hire durations per license and pickup borough (NULL when the pickup zone is unknown).
+
+    A trip is plausible when 0 < duration <= 1 day; implausible trips are
+    counted apart and left out of the mean and maximum.
+    """
+    boroughs = dimension(zones.select(F.col("LocationID").alias("_id"), F.col("Borough").alias("pickup_borough")))
+    seconds = (F.unix_micros("dropoff_datetime") - F.unix_micros("pickup_datetime")) / F.lit(1_000_000.0)
+    trips = (fhv.join(boroughs, fhv["PULocationID"] == boroughs["_id"], "left")
+             .withColumn("_seconds", seconds)
+             .withColumn("_ok", (F.col("_seconds") > 0) & (F.col("_seconds") <= 86400)))
+    return (trips.groupBy("hvfhs_license_num", "pickup_borough")
+            .agg(F.count(F.lit(1)).alias("trips"), F.count_if(~F.col("_ok")).alias("implausible_trips"),
+                 (F.avg(F.when(F.col("_ok"), F.col("_seconds"))) / 60).alias("mean_minutes"),
+                 (F.max(F.when(F.col("_ok"), F.col("_seconds"))) / 60).alias("max_minutes")))
+
+
+AIRPORT_SERVICE_ZONE = "Airports"
+
+
+def airport_trip_share(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Monthly fact trips per service and the share starting or ending in an airport zone."""
+    airports = dimension(zones.filter(F.col("service_zone") == AIRPORT_SERVICE_ZONE)
+                         .select(F.col("LocationID").alias("_airport")))
+    tagged = (fact.join(airports.withColumnRenamed("_airport", "_pu"),
+                        fact["pickup_locationid"] == F.col("_pu"), "left")
+              .join(airports.withColumnRenamed("_airport", "_do"),
+                    fact["dropoff_locationid"] == F.col("_do"), "left"))
+    airport = F.col("_pu").isNotNull() | F.col("_do").isNotNull()
+    counts = (tagged.groupBy("service_type", month_start("pickup_datetime").alias("revenue_month"))
+              .agg(F.count(F.lit(1)).alias("trips"), F.count_if(airport).alias("airport_trips")))
+    return counts.withColumn("airport_share", F.col("airport_trips") / F.col("trips"))
+
+
 def common_columns(left: DataFrame, right: DataFrame) -> list[str]:
     """Columns present in both inputs, in the left input's order (names compared exactly)."""
     right_names = set(right.columns)
@@ -492,3 +526,11 @@ def run_service_trip_counts(spark, source_dir):
 
 def run_partition_row_counts(spark, source_dir):
     return partition_row_counts(read_trips(spark, source_dir, "green"))
+
+
+def run_fhv_trip_duration_profile(spark, source_dir):
+    return fhv_trip_duration_profile(read_trips(spark, source_dir, "fhv"), read_zones(spark, source_dir))
+
+
+def run_airport_trip_share(spark, source_dir):
+    return airport_trip_share(fact_table(spark, source_dir), read_zones(spark, source_dir))

@@ -247,3 +247,25 @@ SERVICE_TRIP_COUNTS_SQL = """
 SELECT 'green' AS service_type, count(*) AS trips FROM green_trips
 UNION ALL SELECT 'yellow', count(*) FROM yellow_trips
 """
+
+FHV_TRIP_DURATION_PROFILE_SQL = f"""
+WITH d AS (
+  SELECT f.hvfhs_license_num, z.Borough AS pickup_borough,
+         (epoch_us(f.dropoff_datetime) - epoch_us(f.pickup_datetime)) / 1000000.0 AS s
+  FROM fhv_trips f LEFT JOIN taxi_zones z ON f.PULocationID = z.LocationID)
+SELECT hvfhs_license_num, pickup_borough, count(*) AS trips,
+       count(*) FILTER (WHERE NOT (s > 0 AND s <= 86400)) AS implausible_trips,
+       avg(s) FILTER (WHERE s > 0 AND s <= 86400) / 60 AS mean_minutes,
+       max(s) FILTER (WHERE s > 0 AND s <= 86400) / 60 AS max_minutes
+FROM d GROUP BY 1, 2
+"""
+
+AIRPORT_TRIP_SHARE_SQL = f"""
+WITH f AS ({FACT_TRIPS_SQL}),
+a AS (SELECT LocationID FROM taxi_zones WHERE service_zone = 'Airports'),
+c AS (SELECT service_type, date_trunc('month', pickup_datetime) AS revenue_month, count(*) AS trips,
+             count(*) FILTER (WHERE pickup_locationid IN (SELECT LocationID FROM a)
+                                 OR dropoff_locationid IN (SELECT LocationID FROM a)) AS airport_trips
+      FROM f GROUP BY 1, 2)
+SELECT service_type, revenue_month, trips, airport_trips, airport_trips / trips AS airport_share FROM c
+"""
