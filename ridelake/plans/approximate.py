@@ -48,13 +48,16 @@ def top_routes(yellow: DataFrame, k: int = 20) -> DataFrame:
 
 
 def run_approx_fare_quantiles(spark, source_dir):
+    """Approximate fare quantiles per service and file month, with exact fare counts."""
     parts = [approx_fare_quantiles(read_trips(spark, source_dir, s), s) for s in ("yellow", "green")]
     return parts[0].unionByName(parts[1])
 
 
 def run_approx_daily_distinct_bases(spark, source_dir):
+    """For-hire trips and an estimate of distinct dispatching bases per day."""
     return approx_daily_distinct_bases(read_trips(spark, source_dir, "fhv"))
 
 
 def run_approx_top_routes(spark, source_dir):
+    """The twenty busiest yellow pickup-dropoff location pairs."""
     return top_routes(read_trips(spark, source_dir, "yellow"))

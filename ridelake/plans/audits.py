@@ -178,26 +178,32 @@ def _per_service(spark, source_dir, fn, services=RAW_TRIP_SERVICES) -> DataFrame
 
 
 def run_stray_month_rows(spark, source_dir):
+    """Rows per monthly file whose pickup month differs from the file's month, both services."""
     return _per_service(spark, source_dir, stray_month_rows)
 
 
 def run_dedup_loss_by_month(spark, source_dir):
+    """Per monthly file: raw rows, vendorless rows, rows staging keeps and surplus duplicates."""
     return _per_service(spark, source_dir, dedup_loss_by_month)
 
 
 def run_fare_consistency_audit(spark, source_dir):
+    """Per monthly file: trips whose total disagrees with the sum of their charges."""
     return _per_service(spark, source_dir, fare_consistency_audit)
 
 
 def run_trips_missing_vendor(spark, source_dir):
+    """Per monthly file: raw trips without a vendor."""
     return _per_service(spark, source_dir, trips_missing_vendor)
 
 
 def run_invalid_payment_codes(spark, source_dir):
+    """Payment codes outside 1 to 6 in raw green and yellow trips, with counts."""
     return _per_service(spark, source_dir, invalid_payment_codes)
 
 
 def run_orphan_zone_references(spark, source_dir):
+    """Pickup and dropoff ids of all three services that the zone lookup lacks."""
     zones = read_zones(spark, source_dir)
     return _per_service(spark, source_dir, lambda raw, s: orphan_zone_references(raw, s, zones),
                         services=("yellow", "green", "fhv"))
@@ -208,6 +214,7 @@ RAW_TABLE_NAMES = ["yellow_trips", "green_trips", "fhv_trips", "fhv_csv_lines",
 
 
 def run_column_null_profile(spark, source_dir):
+    """NULL count and share of every column of the six raw tables."""
     parts = [column_null_profile(read_raw(spark, source_dir, t), t) for t in RAW_TABLE_NAMES]
     out = parts[0]
     for part in parts[1:]:
@@ -216,6 +223,7 @@ def run_column_null_profile(spark, source_dir):
 
 
 def run_table_schema_report(spark, source_dir):
+    """Position, name, type and nullability of every column of the six raw tables."""
     return table_schema_report(spark, source_dir, RAW_TABLE_NAMES)
 
 

@@ -114,28 +114,34 @@ def trips_per_file(table: DataFrame) -> DataFrame:
 
 
 def run_day_partitioned_trips(spark, source_dir, database: str | None = None):
+    """Write the day-partitioned yellow copy and count its rows per date."""
     table = build_day_partitioned(spark, source_dir, database)
     return table.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips"))
 
 
 def run_day_clustered_trips(spark, source_dir, database: str | None = None):
+    """Write the day-partitioned, vendor-sorted yellow copy and count rows per date and vendor."""
     table = build_day_clustered(spark, source_dir, database)
     return table.groupBy("pickup_date", "VendorID").agg(F.count(F.lit(1)).alias("trips"))
 
 
 def run_vendor_trip_count(spark, source_dir, vendor: int = 2, first: str = "2020-06-01",
                           last: str = "2020-12-31"):
+    """One vendor's yellow trips in a date range, read from the day-partitioned copy."""
     return vendor_trip_count(ensure_layout(spark, source_dir), vendor, first, last)
 
 
 def run_distinct_vendors_in_range(spark, source_dir, first: str = "2020-06-01", last: str = "2020-06-30"):
+    """Distinct vendors with pickups in a date range, read from the day-partitioned copy."""
     return distinct_vendors_in_range(ensure_layout(spark, source_dir), first, last)
 
 
 def run_partition_stats(spark, source_dir):
+    """Rows per date partition of the day-partitioned copy, largest first."""
     return partition_stats(ensure_layout(spark, source_dir))
 
 
 def run_external_trip_table(spark, source_dir, database: str | None = None):
+    """Register the yellow files as an external table and count trips per file through it."""
     table = register_external(spark, table_path(source_dir, "yellow_trips"), database=database)
     return trips_per_file(table)

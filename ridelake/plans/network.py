@@ -28,4 +28,5 @@ def zone_flow_rank(zones: DataFrame, fact: DataFrame, damping: float = 0.85) ->
 
 
 def run_zone_flow_rank(spark, source_dir):
+    """PageRank of the zones in the pickup-to-dropoff flow of fact trips."""
     return zone_flow_rank(read_zones(spark, source_dir), fact_table(spark, source_dir))

@@ -406,22 +406,27 @@ def partition_row_counts(df: DataFrame) -> DataFrame:
 
 
 def run_borough_flow_daily(spark, source_dir):
+    """Daily fact trips and revenue per service and borough pair."""
     return borough_flow_daily(fact_table(spark, source_dir))
 
 
 def run_service_share_by_zone_month(spark, source_dir):
+    """Green and yellow fact trips per pickup zone and month, with the green share."""
     return service_share_by_zone_month(fact_table(spark, source_dir))
 
 
 def run_trip_duration_profile(spark, source_dir):
+    """Fact trip durations per service and pickup borough."""
     return trip_duration_profile(fact_table(spark, source_dir))
 
 
 def run_payment_mix_monthly(spark, source_dir):
+    """Monthly fact trips and revenue per payment description and service."""
     return payment_mix_monthly(fact_table(spark, source_dir))
 
 
 def run_zone_revenue_mom_change(spark, source_dir):
+    """Month-over-month change of the mart's total revenue per zone and service."""
     return zone_revenue_mom_change(monthly_zone_revenue(fact_table(spark, source_dir)))
 
 
@@ -457,80 +462,99 @@ def run_hourly_service_comparison(spark, source_dir, destination: str | None = N
 
 
 def run_hourly_revenue_declared(spark, source_dir):
+    """Green hourly revenue per zone with the declared schema (hour, zone, revenue, count)."""
     return hourly_revenue_declared(read_trips(spark, source_dir, "green"))
 
 
 def run_trips_with_locations(spark, source_dir):
+    """Yellow trips labelled ``Borough / Zone`` at both ends, with the dropoff day."""
     return trips_with_locations(read_trips(spark, source_dir, "yellow"), read_zones(spark, source_dir))
 
 
 def run_daily_dropoff_stats(spark, source_dir):
+    """Yellow trips and maxima per dropoff day, busiest first."""
     return daily_dropoff_stats(read_trips(spark, source_dir, "yellow"))
 
 
 def run_daily_location_stats(spark, source_dir):
+    """Yellow trips and maxima per dropoff day and location, busiest first."""
     return daily_location_stats(read_trips(spark, source_dir, "yellow"))
 
 
 def run_trips_on_day(spark, source_dir, day: str = "2020-01-15"):
+    """Yellow trips that started on ``day``."""
     return trips_on_day(read_trips(spark, source_dir, "yellow"), day)
 
 
 def run_largest_tip_by_day(spark, source_dir):
+    """Largest yellow tip per pickup day, highest first."""
     return largest_tip_by_day(read_trips(spark, source_dir, "yellow"))
 
 
 def run_popular_destinations(spark, source_dir, zone_name: str = "Brook Yards South",
                              day: str = "2020-01-14"):
+    """Dropoff zones ranked by trips from one named pickup zone on one day."""
     return popular_destinations(read_trips(spark, source_dir, "yellow"), read_zones(spark, source_dir),
                                 zone_name, day)
 
 
 def run_priciest_routes(spark, source_dir):
+    """Yellow zone-name pairs ranked by mean total amount."""
     return priciest_routes(read_trips(spark, source_dir, "yellow"), read_zones(spark, source_dir))
 
 
 def run_weekday_hour_profile(spark, source_dir, year: int = 2020):
+    """Yellow volume and mean total per weekday and hour of one year."""
     return weekday_hour_profile(spark, read_trips(spark, source_dir, "yellow"), year)
 
 
 def run_rolling_7day_zone_trips(spark, source_dir):
+    """Daily yellow pickups per zone with the trailing seven-day total."""
     return rolling_7day_zone_trips(read_trips(spark, source_dir, "yellow"))
 
 
 def run_cross_service_daily_volume(spark, source_dir):
+    """Daily trips of the yellow, green and for-hire services side by side."""
     return cross_service_daily_volume(read_trips(spark, source_dir, "yellow"),
                                       read_trips(spark, source_dir, "green"),
                                       read_trips(spark, source_dir, "fhv"))
 
 
 def run_fhv_base_monthly_volume(spark, source_dir):
+    """For-hire trips and shared requests per license, base and month."""
     return fhv_base_monthly_volume(read_trips(spark, source_dir, "fhv"))
 
 
 def run_tip_rate_by_zone(spark, source_dir):
+    """Card tipping per yellow pickup zone."""
     return tip_rate_by_zone(read_trips(spark, source_dir, "yellow"))
 
 
 def run_fhv_base_id_tag(spark, source_dir):
+    """For-hire trips tagged with the base id of their dispatching base."""
     return fhv_base_id_tag(read_trips(spark, source_dir, "fhv"))
 
 
 def run_batch_duration_scoring(spark, source_dir):
+    """Green trips scored in Arrow batches by the stand-in duration model."""
     return batch_duration_scoring(read_trips(spark, source_dir, "green"))
 
 
 def run_service_trip_counts(spark, source_dir):
+    """Raw trips per service through Spark SQL over a registered view."""
     return service_trip_counts(spark, read_trips(spark, source_dir, "green"), read_trips(spark, source_dir, "yellow"))
 
 
 def run_partition_row_counts(spark, source_dir):
+    """Rows per physical partition of the green trip scan."""
     return partition_row_counts(read_trips(spark, source_dir, "green"))
 
 
 def run_fhv_trip_duration_profile(spark, source_dir):
+    """For-hire trip durations per license and pickup borough."""
     return fhv_trip_duration_profile(read_trips(spark, source_dir, "fhv"), read_zones(spark, source_dir))
 
 
 def run_airport_trip_share(spark, source_dir):
+    """Monthly fact trips per service and the share touching an airport zone."""
     return airport_trip_share(fact_table(spark, source_dir), read_zones(spark, source_dir))

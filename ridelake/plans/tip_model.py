@@ -381,31 +381,37 @@ def _data(spark, source_dir) -> DataFrame:
 
 
 def run_tip_feature_table(spark, source_dir, database: str | None = None):
+    """Publish the typed tip-model input as table ``yellow_tripdata_ml``."""
     return publish_table(spark, tip_feature_table(read_trips(spark, source_dir, "yellow")),
                          "yellow_tripdata_ml", database=database)
 
 
 def run_tip_model_train(spark, source_dir):
+    """Train the tip model afresh and report error and R2 on its train and eval splits."""
     model = trained_model(spark, source_dir, retrain=True)
     return split_metrics(model, _data(spark, source_dir))
 
 
 def run_tip_feature_info(spark, source_dir):
+    """Summary statistics of each tip-model feature over the training input."""
     return feature_info(training_input(tip_feature_table(read_trips(spark, source_dir, "yellow"))))
 
 
 def run_tip_model_evaluate(spark, source_dir):
+    """Regression metrics of the trained tip model over the training input."""
     model = trained_model(spark, source_dir)
     data = training_input(tip_feature_table(read_trips(spark, source_dir, "yellow")))
     return evaluation(predict(model, data, "p"))
 
 
 def run_tip_predict(spark, source_dir):
+    """Predicted tip for every training-input row."""
     model = trained_model(spark, source_dir)
     return predict(model, training_input(tip_feature_table(read_trips(spark, source_dir, "yellow"))))
 
 
 def run_tip_explain(spark, source_dir):
+    """Predictions with a baseline and the three largest feature attributions."""
     model = trained_model(spark, source_dir)
     data = _data(spark, source_dir)
     train = data.filter(F.col("split") == "train").select(*INPUT_COLUMNS)
@@ -413,12 +419,14 @@ def run_tip_explain(spark, source_dir):
 
 
 def run_tip_model_tune(spark, source_dir):
+    """Five penalty trials, two at a time; the best model is saved beside the trained one."""
     trials, best = tune(spark, _data(spark, source_dir))
     best.write().overwrite().save(model_folder(spark, read_trips(spark, source_dir, "yellow")) + "-tuned")
     return trials
 
 
 def run_tip_model_export(spark, source_dir, folder: str | None = None):
+    """Export the trained model as a new version and compare its predictions after reloading."""
     model = trained_model(spark, source_dir)
     folder = folder or f"{output_root(spark)}/exports/tip_model"
     _, reloaded = export_model(spark, model, folder)

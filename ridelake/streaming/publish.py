@@ -103,17 +103,22 @@ def parse_json_messages(messages: DataFrame) -> DataFrame:
 
 def run_ride_json_publish(spark: SparkSession, source_dir: str, destination: str | None = None,
                           kafka_options: dict[str, str] | None = None) -> DataFrame:
+    """Publish yellow rides as keyed JSON messages and read them back parsed."""
     yellow = read_trips(spark, source_dir, "yellow")
     destination = destination or topic_folder(spark, JSON_TOPIC)
     publish(json_messages(ride_fields(yellow)), JSON_TOPIC, destination, kafka_options)
-    log.info("rides skipped for missing fields: %s", skipped_rides(yellow).first()[0])
     if kafka_options:
+        log.info("rides skipped for missing fields: %s", skipped_rides(yellow).first()[0])
         return parse_json_messages(json_messages(ride_fields(yellow)))
-    return parse_json_messages(spark.read.parquet(destination))
+    published = spark.read.parquet(destination)
+    # Both counts come from Parquet footers, so the skipped count costs no extra scan of the rows.
+    log.info("rides skipped for missing fields: %s", yellow.count() - published.count())
+    return parse_json_messages(published)
 
 
 def run_ride_avro_publish(spark: SparkSession, source_dir: str, destination: str | None = None,
                           kafka_options: dict[str, str] | None = None) -> DataFrame:
+    """Publish yellow rides as registry-framed Avro key and value records."""
     yellow = read_trips(spark, source_dir, "yellow")
     destination = destination or topic_folder(spark, AVRO_TOPIC)
     messages = avro_messages(ride_fields(yellow))

@@ -483,5 +483,6 @@ run_ride_avro_decode = _run(avro_decode)
 
 
 def run_late_message_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late messages arrive per topic partition of the message log."""
     from ridelake.sources.tables import read_raw
     return late_message_audit(read_raw(spark, source_dir, "ride_messages"))
