@@ -269,17 +269,30 @@ def minute_revenue(spark: SparkSession, messages: DataFrame, source: str) -> Dat
     return _changelog(spark, per_window, "minute_revenue", source, ["window_start"], schema)
 
 
-def price_branch(spark: SparkSession, messages: DataFrame, source: str) -> DataFrame:
+def price_branch(spark: SparkSession, messages: DataFrame, source: str,
+                 kafka_options: dict[str, str] | None = None) -> DataFrame | None:
     """Route each valid JSON ride, bytes unchanged, to the high- or low-amount topic.
 
-    The file sink writes one folder per destination topic; with Kafka the
-    ``topic`` column selects the destination of each record.
+    The file sink writes one folder per destination topic and the routed rows
+    are returned.  With Kafka broker options the records go to the brokers
+    instead, the ``topic`` column selecting each record's destination, and
+    nothing is returned (the topics hold the result).
     """
-    routed = valid_rides(messages).select(
-        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-        F.when(F.col("total_amount") >= HIGH_AMOUNT, F.lit(HIGH_TOPIC)).otherwise(F.lit(LOW_TOPIC))
-        .alias("destination"), "key", "value")
+    def route(df: DataFrame) -> DataFrame:
+        return valid_rides(df).select(
+            F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+            F.when(F.col("total_amount") >= HIGH_AMOUNT, F.lit(HIGH_TOPIC)).otherwise(F.lit(LOW_TOPIC))
+            .alias("destination"), "key", "value")
+
     checkpoint, sink = stream_location(spark, "price_branch", source)
+    routed = route(messages)
+    if kafka_options:
+        writer = (routed.select("key", "value", F.col("destination").alias("topic"))
+                  .writeStream.format("kafka").option("kafka.acks", "1"))
+        for k, v in kafka_options.items():
+            writer = writer.option(k, v)
+        drain(writer, checkpoint)
+        return None
     drain(routed.writeStream.format("parquet").partitionBy("destination").option("path", sink), checkpoint)
     return spark.read.parquet(sink).select("source_partition", "source_offset", "destination", "key", "value")
 
