@@ -25,6 +25,8 @@ from pyspark.mllib.linalg.distributed import BlockMatrix, CoordinateMatrix, Matr
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.operators.joins import dimension
+
 BLOCK_SIZE = 1024
 
 
@@ -54,7 +56,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     index = (nodes.select("id").distinct()
              .withColumn("i", (F.row_number().over(Window.orderBy("id")) - 1).cast("long")))
     n = index.count()
-    index = F.broadcast(index)
+    index = dimension(index)
     src = index.select(F.col("id").alias("src"), F.col("i").alias("si"))
     dst = index.select(F.col("id").alias("dst"), F.col("i").alias("di"))
     weights = transition_table(edges).join(src, "src").join(dst, "dst")

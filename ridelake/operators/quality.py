@@ -95,6 +95,7 @@ def report(spark: SparkSession, checks: Sequence[Check], stored_failures: DataFr
         "model string, column_name string, check string, severity string")
     counted = (stored_failures.groupBy("model", "column_name", "check")
                .agg(F.count(F.lit(1)).alias("_values"), F.sum("failing_rows").alias("_rows")))
+    # One row per check at most: the failures are grouped by the check's own keys.
     joined = spec.join(F.broadcast(counted), ["model", "column_name", "check"], "left")
     n = (F.when(F.col("check").isin(*_ROW_COUNTED), F.col("_rows")).otherwise(F.col("_values")))
     n = F.coalesce(n, F.lit(0)).cast("bigint")

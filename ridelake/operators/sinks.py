@@ -27,17 +27,18 @@ def qualified(name: str, database: str | None) -> str:
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: Sequence[str] | None = None,
-                  num_files: int | None = None, dynamic: bool = False) -> None:
+                  num_files: int | None = None, dynamic: bool = False, shuffle: bool = True) -> None:
     """Write ``df`` as Parquet.
 
     ``num_files`` shuffles the (already reduced) result into that many tasks,
-    one file each.  A shuffle is used rather than ``coalesce`` so the upstream
-    stage keeps its parallelism; ``coalesce`` would pull the reduce side of the
-    preceding aggregation into ``num_files`` tasks.  ``dynamic`` replaces only
-    the partitions present in ``df``.
+    one file each.  A shuffle is the default rather than ``coalesce`` so the
+    upstream stage keeps its parallelism; ``coalesce`` (``shuffle=False``)
+    avoids the extra exchange but pulls the preceding stage into ``num_files``
+    tasks, which only suits inputs that are already small.  ``dynamic``
+    replaces only the partitions present in ``df``.
     """
     if num_files:
-        df = df.repartition(num_files)
+        df = df.repartition(num_files) if shuffle else df.coalesce(num_files)
     writer = df.write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

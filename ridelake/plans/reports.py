@@ -260,6 +260,7 @@ def weekday_hour_profile(spark: SparkSession, yellow: DataFrame, year: int = 202
                                                             F.to_date(F.lit(f"{year}-12-31")))).alias("d"))
                 .groupBy((F.weekday("d") + 1).cast("int").alias("weekday"))
                 .agg(F.count(F.lit(1)).alias("days")))
+    # The calendar has one row per weekday.
     return (counts.join(F.broadcast(calendar), "weekday")
             .select("weekday", "hour", "trips", "mean_total_amount",
                     (F.col("trips") / F.col("days")).alias("trips_per_day")))

@@ -333,6 +333,7 @@ def late_filtered_counts(batch: DataFrame, prior: DataFrame, lateness_seconds: i
     both earlier batches (``prior``) and earlier rows of this batch.
     """
     ranked = max_before(batch, ["topic", "partition"], "offset", "timestamp", out="_before")
+    # ``prior`` holds one row per topic partition.
     with_prior = ranked.join(F.broadcast(prior.withColumnRenamed("max_ts", "_prior")),
                              ["topic", "partition"], "left")
     earlier = F.greatest(F.col("_before"), F.col("_prior"))
