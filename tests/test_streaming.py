@@ -129,3 +129,43 @@ def test_avro_decode_keeps_decodable_messages(spark, mid_dir):
     assert 0 < n <= avro_rows[0][0]
     assert decoded.filter("vendorId IS NULL OR total_amount IS NULL").count() == 0
     assert dict(decoded.dtypes)["trip_distance"] == "float"
+
+
+def test_avro_decode_equals_plain_python_decoding(spark, mid_dir):
+    from ridelake.functions import avro
+    expected = set()
+    messages = read_raw_messages(spark, mid_dir)
+    for r in messages:
+        if r.topic != "taxi_rides.avro":
+            continue
+        try:
+            value = avro.decode_record(r.value, avro.RIDE_VALUE_FIELDS, 102)
+        except avro.AvroDecodeError:
+            continue
+        try:
+            key = avro.decode_record(r.key, avro.RIDE_KEY_FIELDS, 101)[0]
+        except avro.AvroDecodeError:
+            key = None
+        expected.add((r.partition, r.offset, key, *value))
+    got = {(r.partition, r.offset, r.key_vendor_id, r.vendorId, r.passenger_count, r.trip_distance,
+            r.payment_type, r.total_amount) for r in rides.run_ride_avro_decode(spark, mid_dir).collect()}
+    assert got == expected
+
+
+def test_avro_publish_round_trips_the_rides(spark, small_dir):
+    from ridelake.functions import avro
+    from ridelake.sources.tables import read_trips
+    from ridelake.streaming import publish
+    messages = publish.run_ride_avro_publish(spark, small_dir).collect()
+    decoded = sorted(avro.decode_record(m.value, avro.RIDE_VALUE_FIELDS, 102) for m in messages)
+    keys = sorted(avro.decode_record(m.key, avro.RIDE_KEY_FIELDS, 101)[0] for m in messages)
+    rows = publish.ride_fields(read_trips(spark, small_dir, "yellow")).collect()
+    import struct
+    want = sorted((r.vendorId, r.passenger_count, struct.unpack("<f", struct.pack("<f", r.trip_distance))[0],
+                   r.payment_type, struct.unpack("<f", struct.pack("<f", r.total_amount))[0]) for r in rows)
+    assert decoded == want and keys == sorted(r.vendorId for r in rows)
+
+
+def read_raw_messages(spark, source_dir):
+    from ridelake.sources.tables import read_raw
+    return read_raw(spark, source_dir, "ride_messages").collect()
