@@ -1,6 +1,12 @@
-"""Independent SQL statements of the raw-data audits, for cross-checking (DuckDB dialect)."""
-
-from ridelake.plans.warehouse_sql import _GREEN_ORDER, _YELLOW_ORDER
+"""Independent SQL statements of the raw-data audits and the graded data checks (DuckDB dialect)."""
+
+from ridelake.plans.warehouse_sql import (
+    _GREEN_ORDER,
+    _YELLOW_ORDER,
+    MONTHLY_ZONE_REVENUE_SQL,
+    STG_GREEN_TRIPS_SQL,
+    STG_YELLOW_TRIPS_SQL,
+)
 from ridelake.sources.tables import RAW_SCHEMAS
 
 _SERVICES = [("yellow", "yellow_trips", "tpep_pickup_datetime", _YELLOW_ORDER),
@@ -69,3 +75,38 @@ COLUMN_NULL_PROFILE_SQL = _union([f"""
 SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) AS rows,
        count(*) - count("{f.name}") AS null_count, (count(*) - count("{f.name}")) / count(*) AS null_share
 FROM {t}""" for t in _PROFILED for f in RAW_SCHEMAS[t].fields])
+
+
+def _checks_for(model: str, alias: str, dropoff_severity: str) -> list[tuple[str, str, str, str, str]]:
+    return [
+        (model, "tripid", "unique", "warn",
+         f"SELECT count(*) FROM (SELECT tripid FROM {alias} WHERE tripid IS NOT NULL "
+         "GROUP BY tripid HAVING count(*) > 1) d"),
+        (model, "tripid", "not_null", "warn", f"SELECT count(*) FROM {alias} WHERE tripid IS NULL"),
+        (model, "pickup_locationid", "relationships", "warn",
+         f"SELECT count(*) FROM {alias} WHERE pickup_locationid IS NOT NULL "
+         "AND pickup_locationid NOT IN (SELECT LocationID FROM taxi_zones)"),
+        (model, "dropoff_locationid", "relationships", dropoff_severity,
+         f"SELECT count(*) FROM {alias} WHERE dropoff_locationid IS NOT NULL "
+         "AND dropoff_locationid NOT IN (SELECT LocationID FROM taxi_zones)"),
+        (model, "payment_type", "accepted_values", "warn",
+         f"SELECT count(DISTINCT payment_type) FROM {alias} "
+         "WHERE payment_type IS NOT NULL AND payment_type NOT IN (1, 2, 3, 4, 5, 6)"),
+    ]
+
+
+_QUALITY_CHECKS = (_checks_for("stg_green_trips", "g", "error") + _checks_for("stg_yellow_trips", "y", "warn")
+                   + [("monthly_zone_revenue", "revenue_monthly_total_amount", "not_null", "error",
+                       "SELECT count(*) FROM m WHERE revenue_monthly_total_amount IS NULL")])
+
+STAGING_QUALITY_REPORT_SQL = f"""
+WITH g AS ({STG_GREEN_TRIPS_SQL}), y AS ({STG_YELLOW_TRIPS_SQL}), m AS ({MONTHLY_ZONE_REVENUE_SQL}),
+c AS (
+""" + "\nUNION ALL\n".join(
+    f"  SELECT '{model}' AS model, '{column}' AS column_name, '{check}' AS \"check\", '{severity}' AS severity, "
+    f"CAST(({query}) AS BIGINT) AS failures"
+    for model, column, check, severity, query in _QUALITY_CHECKS) + """)
+SELECT model, column_name, "check", severity, failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status
+FROM c
+"""
