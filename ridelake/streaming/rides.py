@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 from collections.abc import Callable
 
 import pandas as pd
@@ -83,14 +84,32 @@ def stream_location(spark: SparkSession, job: str, source: str) -> tuple[str, st
     """(checkpoint, sink) folders of ``job`` reading ``source``.
 
     The sink lives under the output root and the checkpoint under the shared
-    checkpoint folder; the checkpoint's name is derived from both the source
-    and the sink, so a checkpoint is never paired with another sink.
+    checkpoint folder.  A sink carries a marker file ``_run-<id>`` made when
+    the sink is first created, and the checkpoint's name includes that id: a
+    checkpoint is only ever resumed together with the sink it wrote, and a
+    sink that was removed starts again from the earliest offset.
     """
     sink = f"{output_root(spark)}/streams/{job}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
-    tag = hashlib.sha1(f"{source}|{sink}".encode()).hexdigest()[:16]
+    run_id = _sink_run_id(spark, sink)
+    tag = hashlib.sha1(f"{source}|{sink}|{run_id}".encode()).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/ridelake/{job}-{tag}", sink
 
 
+def _sink_run_id(spark: SparkSession, sink: str) -> str:
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(sink)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(folder):
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("_run-"):
+                return name[len("_run-"):]
+    run_id = uuid.uuid4().hex
+    fs.mkdirs(folder)
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{sink}/_run-{run_id}"), False).close()
+    return run_id
+
+
 def drain(query_builder, checkpoint: str) -> None:
     """Run a stream with ``availableNow`` until the available input is processed."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

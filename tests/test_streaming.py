@@ -169,3 +169,20 @@ def test_avro_publish_round_trips_the_rides(spark, small_dir):
 def read_raw_messages(spark, source_dir):
     from ridelake.sources.tables import read_raw
     return read_raw(spark, source_dir, "ride_messages").collect()
+
+
+def test_a_new_sink_never_resumes_an_old_checkpoint(spark, small_dir, scratch_dir):
+    from ridelake.session import OUTPUT_ROOT_KEY
+    source = table_path(small_dir, "ride_messages")
+    previous = spark.conf.get(OUTPUT_ROOT_KEY, None)
+    try:
+        counts = []
+        for run in ("first", "second"):
+            spark.conf.set(OUTPUT_ROOT_KEY, os.path.join(scratch_dir, run))
+            counts.append(rides.archive(spark, rides.file_messages(spark, source), source).count())
+        assert counts[0] == counts[1] > 0
+    finally:
+        if previous is None:
+            spark.conf.unset(OUTPUT_ROOT_KEY)
+        else:
+            spark.conf.set(OUTPUT_ROOT_KEY, previous)
