@@ -171,7 +171,7 @@ def read_raw_messages(spark, source_dir):
     return read_raw(spark, source_dir, "ride_messages").collect()
 
 
-def test_a_new_sink_never_resumes_an_old_checkpoint(spark, small_dir, scratch_dir):
+def test_each_fresh_sink_starts_from_the_earliest_offset(spark, small_dir, scratch_dir):
     from ridelake.session import OUTPUT_ROOT_KEY
     source = table_path(small_dir, "ride_messages")
     previous = spark.conf.get(OUTPUT_ROOT_KEY, None)
