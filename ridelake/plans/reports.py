@@ -22,7 +22,7 @@ from ridelake.functions.columns import base_id, location_label, month_start
 from ridelake.operators.joins import dimension, prefixed
 from ridelake.operators.sinks import write_parquet
 from ridelake.plans.warehouse import fact_table, monthly_zone_revenue
-from ridelake.session import output_root
+from ridelake.session import output_root, ship_package
 from ridelake.sources.tables import TRIP_TIME_COLUMNS, read_trips, read_zones
 
 REVENUE_CUTOFF = "2020-01-01 00:00:00"
@@ -327,6 +327,7 @@ def batch_duration_scoring(green: DataFrame,
     Only the five needed columns cross into Python; each task streams its
     partition through ``predictor`` one Arrow batch at a time.
     """
+    ship_package(green.sparkSession)
     cols = ["VendorID", "lpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance"]
     schema = T.StructType([f for f in green.select(*cols).schema.fields]
                           + [T.StructField("predicted_duration", T.DoubleType())])

@@ -9,7 +9,10 @@ cluster can point them at shared storage.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +69,33 @@ def remove_run_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``ridelake`` importable in the Python workers of this application.
+
+    Jobs that run Python inside tasks (Arrow-batched UDFs) need the package on
+    the workers.  Where it is installed there, this only adds a copy; where it
+    is not (a driver that imported it from a source folder), the package is
+    zipped once per application on the driver and shipped with ``addPyFile``,
+    as ``--py-files`` would.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    bundle = os.path.join(tempfile.mkdtemp(prefix="ridelake-code-"), "ridelake.zip")
+    with zipfile.ZipFile(bundle, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(bundle)
+    _SHIPPED.add(app)
+
+
 def build_session(master: str | None = None, app_name: str = "ridelake",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ridelake.functions import avro
 from ridelake.functions.columns import to_integer
-from ridelake.session import output_root
+from ridelake.session import output_root, ship_package
 from ridelake.sources.tables import read_trips
 
 log = logging.getLogger(__name__)
@@ -66,6 +66,7 @@ def _encode(fields, schema_id):
 def avro_messages(rides: DataFrame, key_schema_id: int = avro.RIDE_KEY_SCHEMA_ID,
                   value_schema_id: int = avro.RIDE_VALUE_SCHEMA_ID) -> DataFrame:
     """Registry-framed Avro key and value bytes of each ride."""
+    ship_package(rides.sparkSession)
     key = F.pandas_udf(_encode(avro.RIDE_KEY_FIELDS, key_schema_id), T.BinaryType())
     value = F.pandas_udf(_encode(avro.RIDE_VALUE_FIELDS, value_schema_id), T.BinaryType())
     names = [f for f, _ in avro.RIDE_VALUE_FIELDS]

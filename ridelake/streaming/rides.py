@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from ridelake.functions import avro
 from ridelake.operators.prefix import max_before
-from ridelake.session import checkpoint_dir, ensure_utc, output_root
+from ridelake.session import checkpoint_dir, ensure_utc, output_root, ship_package
 from ridelake.sources.tables import RIDE_MESSAGES_SCHEMA, table_path
 
 log = logging.getLogger(__name__)
@@ -449,6 +449,7 @@ def decode_avro_batches(batches):
 
 def decode_avro(messages: DataFrame) -> DataFrame:
     """Avro-topic messages decoded; ``error`` is NULL for messages whose value decodes."""
+    ship_package(messages.sparkSession)
     return (messages.filter(F.col("topic") == AVRO_TOPIC)
             .select("partition", "offset", "timestamp", "key", "value")
             .mapInPandas(decode_avro_batches, _DECODED_SCHEMA))
