@@ -77,6 +77,7 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: list[str
 
 
 def source_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``ride_messages`` table under ``source_dir`` as a stream from its start."""
     return file_messages(spark, table_path(source_dir, "ride_messages"))
 
 
@@ -499,8 +500,7 @@ def late_message_audit(messages: DataFrame) -> DataFrame:
 
 def _run(job):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        source = table_path(source_dir, "ride_messages")
-        return job(spark, file_messages(spark, source), source)
+        return job(spark, source_messages(spark, source_dir), table_path(source_dir, "ride_messages"))
     run.__name__ = f"run_{job.__name__}"
     run.__doc__ = job.__doc__
     return run

@@ -11,11 +11,6 @@ from ridelake.plans import ingest, layout
 from ridelake.sources.tables import read_trips, table_path
 
 
-def _executed_plan(df) -> str:
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def test_date_filters_prune_partitions(spark, small_dir):
     table = layout.build_day_partitioned(spark, small_dir)
     all_files = len(table.inputFiles())
