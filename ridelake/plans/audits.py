@@ -228,11 +228,12 @@ def run_table_schema_report(spark, source_dir):
 
 
 def run_staging_quality_report(spark, source_dir, database: str | None = None):
-    """Stage both services once (as tables), build the mart from them and grade the checks."""
-    from ridelake.plans.warehouse import publish_staging
+    """Grade the checks on the staging tables (reused when fresh, else built once) and their mart."""
+    from ridelake.plans.warehouse import staged_table
 
     zones = read_zones(spark, source_dir)
-    green, yellow = publish_staging(spark, source_dir, database)
+    green = staged_table(spark, source_dir, "green", database)
+    yellow = staged_table(spark, source_dir, "yellow", database)
     mart = monthly_zone_revenue(fact_trips(green, yellow, zones))
     return staging_quality_report(spark, green, yellow, mart, zones, database=database)
 

@@ -191,14 +191,29 @@ def fact_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
                       read_zones(spark, source_dir))
 
 
+def _publish_staged(spark: SparkSession, source_dir: str, service: str, database: str | None) -> DataFrame:
+    raw = read_trips(spark, source_dir, service)
+    name = f"stg_{service}_trips"
+    table = publish_table(spark, stage_trips(raw, service), name, database=database)
+    mark_table(spark, name, input_fingerprint(raw), database)
+    return table
+
+
 def run_stg_green_trips(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Publish staged green trips as table ``stg_green_trips``."""
-    return publish_table(spark, staged(spark, source_dir, "green"), "stg_green_trips", database=database)
+    return _publish_staged(spark, source_dir, "green", database)
 
 
 def run_stg_yellow_trips(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Publish staged yellow trips as table ``stg_yellow_trips``."""
-    return publish_table(spark, staged(spark, source_dir, "yellow"), "stg_yellow_trips", database=database)
+    return _publish_staged(spark, source_dir, "yellow", database)
+
+
+def staged_table(spark: SparkSession, source_dir: str, service: str, database: str | None = None) -> DataFrame:
+    """The staging table of ``service`` when built from the current input files, else a fresh build."""
+    fingerprint = input_fingerprint(read_trips(spark, source_dir, service))
+    return reuse_or_build(spark, f"stg_{service}_trips", fingerprint,
+                          lambda: _publish_staged(spark, source_dir, service, database), database)
 
 
 def run_dim_zones(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
