@@ -1,24 +1,25 @@
 """Writing results: Parquet folders, catalog tables, CSV and file counts.
 
-Tables are written as Parquet at an explicit location and then registered in
-the session catalog as external tables.  Writing by path keeps reruns
-idempotent across sessions (the folder is replaced, the catalog entry is
-re-pointed) and lets a cluster keep the data on shared storage.
+Tables are written as Parquet and then registered in the session catalog as
+external tables.  Every run writes to a folder of its own and re-points the
+table name last; older folders stay, so results that still read them, in this
+or another session, are not disturbed.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.session import output_root
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """Default folder of a published table."""
-    return f"{output_root(spark)}/tables/{name}"
+    """A new folder for one run's copy of a published table."""
+    return f"{output_root(spark)}/tables/{name}/{uuid.uuid4().hex[:12]}"
 
 
 def qualified(name: str, database: str | None) -> str:
@@ -71,71 +72,20 @@ def register_table(spark: SparkSession, name: str, path: str, database: str | No
 def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str | None = None,
                   database: str | None = None, partition_by: Sequence[str] | None = None,
                   num_files: int | None = None) -> DataFrame:
-    """Replace table ``name`` with the rows of ``df`` and return the table."""
+    """Replace table ``name`` with the rows of ``df`` and return the stored rows.
+
+    What is returned reads this run's folder, not the name, which a later run may point elsewhere.
+    """
     path = path or table_location(spark, name)
     write_parquet(df, path, partition_by=partition_by, num_files=num_files)
-    return register_table(spark, name, path, database, partition_by)
+    register_table(spark, name, path, database, partition_by)
+    stored = spark.read.parquet(path)
+    changed = {c: F.col(c).cast(df.schema[c].dataType) for c in (partition_by or [])
+               if stored.schema[c].dataType != df.schema[c].dataType}
+    return stored.withColumns(changed) if changed else stored
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a temporary view named ``name``."""
     df.createOrReplaceTempView(name)
     return df
-
-
-FINGERPRINT_PROPERTY = "ridelake.inputs"
-
-
-def input_fingerprint(*dfs: DataFrame) -> str:
-    """Digest of the files the DataFrames read: paths, sizes and modification times.
-
-    Statuses are listed once per folder (one call each), not once per file.
-    """
-    digest = hashlib.sha1()
-    for df in dfs:
-        sc = df.sparkSession.sparkContext
-        conf = sc._jsc.hadoopConfiguration()
-        by_folder: dict[str, dict[str, str]] = {}
-        for f in sorted(df.inputFiles()):
-            folder, _, name = f.rpartition("/")
-            by_folder.setdefault(folder, {})[name] = f
-        for folder in sorted(by_folder):
-            names = by_folder[folder]
-            sizes = {}
-            path = sc._jvm.org.apache.hadoop.fs.Path(folder)
-            for status in path.getFileSystem(conf).listStatus(path):
-                if status.getPath().getName() in names:
-                    sizes[status.getPath().getName()] = (status.getLen(), status.getModificationTime())
-            for name in sorted(names):
-                digest.update(f"{names[name]}|{sizes.get(name)}\n".encode())
-    return digest.hexdigest()
-
-
-def table_property(spark: SparkSession, name: str, key: str, database: str | None = None) -> str | None:
-    try:
-        rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(name, database)}").collect()
-    except Exception:
-        return None
-    for row in rows:
-        if row[0] == key:
-            return row[1]
-    return None
-
-
-def mark_table(spark: SparkSession, name: str, fingerprint: str, database: str | None = None) -> None:
-    spark.sql(f"ALTER TABLE {qualified(name, database)} SET TBLPROPERTIES "
-              f"('{FINGERPRINT_PROPERTY}' = '{fingerprint}')")
-
-
-def reuse_or_build(spark: SparkSession, name: str, fingerprint: str, build: Callable[[], DataFrame],
-                   database: str | None = None) -> DataFrame:
-    """Table ``name`` if it was built from inputs with this fingerprint, otherwise ``build()`` it.
-
-    Derived tables that many reports read (the fact table, partitioned copies)
-    are computed once and reused until their input files change.
-    """
-    if table_property(spark, name, FINGERPRINT_PROPERTY, database) == fingerprint:
-        return spark.table(qualified(name, database))
-    table = build()
-    mark_table(spark, name, fingerprint, database)
-    return table

@@ -60,7 +60,7 @@ def fare_consistency_audit(raw: DataFrame, service: str) -> DataFrame:
     Charges are added as exact decimals so a half-cent boundary is judged exactly.
     """
     parts = CHARGES + (["ehail_fee"] if service == "green" else [])
-    money = "decimal(38,9)"
+    money = "decimal(24,9)"  # sums of ten such values keep all nine decimals
     charges = sum((F.coalesce(F.col(c).cast(money), F.lit(0).cast(money)) for c in parts[1:]),
                   F.coalesce(F.col(parts[0]).cast(money), F.lit(0).cast(money)))
     total = F.col("total_amount").cast(money)
@@ -105,7 +105,7 @@ def invalid_payment_codes(raw: DataFrame, service: str) -> DataFrame:
 
 
 def column_null_profile(table: DataFrame, table_name: str) -> DataFrame:
-    """NULL count and share of every column, from one aggregate pass over the table."""
+    """NULL count and share of every column, from one aggregate pass; an empty table has no shares."""
     cols = table.columns
     counts = table.agg(F.count(F.lit(1)).alias("_rows"),
                        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
@@ -114,7 +114,7 @@ def column_null_profile(table: DataFrame, table_name: str) -> DataFrame:
         for i, c in enumerate(cols)])).alias("c"))
     return stacked.select(F.lit(table_name).alias("table_name"), "c.column_name",
                           F.col("_rows").alias("rows"), "c.null_count",
-                          (F.col("c.null_count") / F.col("_rows")).alias("null_share"))
+                          F.try_divide("c.null_count", "_rows").alias("null_share"))
 
 
 def table_schema_report(spark: SparkSession, source_dir: str, tables: list[str]) -> DataFrame:
@@ -158,8 +158,7 @@ def staging_quality_report(spark: SparkSession, stg_green: DataFrame, stg_yellow
                            database: str | None = None) -> DataFrame:
     """Run the checks, keep failing values in ``failures_table`` and grade each check."""
     checks = staging_checks(stg_green, stg_yellow, mart, zones)
-    failures = publish_table(spark, quality.failures(checks), failures_table, database=database,
-                             num_files=1)
+    failures = publish_table(spark, quality.failures(checks), failures_table, database=database)
     return quality.report(spark, checks, failures)
 
 
@@ -228,12 +227,11 @@ def run_table_schema_report(spark, source_dir):
 
 
 def run_staging_quality_report(spark, source_dir, database: str | None = None):
-    """Grade the checks on the staging tables (reused when fresh, else built once) and their mart."""
-    from ridelake.plans.warehouse import staged_table
+    """Publish the staging tables, then grade the checks on them and their mart."""
+    from ridelake.plans.warehouse import publish_staging
 
     zones = read_zones(spark, source_dir)
-    green = staged_table(spark, source_dir, "green", database)
-    yellow = staged_table(spark, source_dir, "yellow", database)
+    green, yellow = publish_staging(spark, source_dir, database)
     mart = monthly_zone_revenue(fact_trips(green, yellow, zones))
     return staging_quality_report(spark, green, yellow, mart, zones, database=database)
 

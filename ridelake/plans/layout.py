@@ -13,14 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.sinks import (
-    input_fingerprint,
-    mark_table,
-    register_table,
-    reuse_or_build,
-    table_location,
-    write_parquet,
-)
+from ridelake.operators.sinks import publish_table, register_table
 from ridelake.sources.tables import read_trips, table_path
 
 PARTITIONED_TABLE = "yellow_trips_partitioned"
@@ -39,38 +32,41 @@ def day_partitioned(yellow: DataFrame) -> DataFrame:
 
 
 def day_clustered(yellow: DataFrame) -> DataFrame:
-    """Rows arranged for a day-partitioned write with files sorted by vendor."""
-    return (with_pickup_date(yellow).hint("rebalance", "pickup_date")
-            .sortWithinPartitions("pickup_date", "VendorID"))
+    """Rows arranged for a day-partitioned write whose files each hold one vendor or few.
 
-
-def _write_layout(spark: SparkSession, df: DataFrame, name: str, fingerprint: str,
-                  database: str | None) -> DataFrame:
-    path = table_location(spark, name)
-    write_parquet(df, path, partition_by=["pickup_date"])
-    table = register_table(spark, name, path, database, partition_by=["pickup_date"])
-    mark_table(spark, name, fingerprint, database)
-    return table
+    Tasks take ranges of vendor, date and pickup time.  Their number is fixed, since merged small ranges would bring
+    a day's vendors into one file again.
+    """
+    tasks = int(yellow.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (with_pickup_date(yellow).repartitionByRange(tasks, "VendorID", "pickup_date", "tpep_pickup_datetime")
+            .sortWithinPartitions("pickup_date", "VendorID", "tpep_pickup_datetime"))
 
 
 def build_day_partitioned(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Write the day-partitioned copy of the yellow trips and return the table."""
-    yellow = read_trips(spark, source_dir, "yellow")
-    return _write_layout(spark, day_partitioned(yellow), PARTITIONED_TABLE, input_fingerprint(yellow), database)
+    return publish_table(spark, day_partitioned(read_trips(spark, source_dir, "yellow")), PARTITIONED_TABLE,
+                         database=database, partition_by=["pickup_date"])
 
 
 def build_day_clustered(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
-    """Write the day-partitioned, vendor-sorted copy of the yellow trips and return the table."""
-    yellow = read_trips(spark, source_dir, "yellow")
-    return _write_layout(spark, day_clustered(yellow), CLUSTERED_TABLE, input_fingerprint(yellow), database)
+    """Write the day-partitioned, vendor-clustered copy of the yellow trips and return the table."""
+    return publish_table(spark, day_clustered(read_trips(spark, source_dir, "yellow")), CLUSTERED_TABLE,
+                         database=database, partition_by=["pickup_date"])
 
 
-def ensure_layout(spark: SparkSession, source_dir: str, name: str = PARTITIONED_TABLE,
-                  database: str | None = None) -> DataFrame:
-    """The copy ``name`` of the current yellow files, rebuilt only when those files changed."""
-    builder = build_day_partitioned if name == PARTITIONED_TABLE else build_day_clustered
-    fingerprint = input_fingerprint(read_trips(spark, source_dir, "yellow"))
-    return reuse_or_build(spark, name, fingerprint, lambda: builder(spark, source_dir, database), database)
+def dated_trips(spark: SparkSession, source_dir: str, table: str | None = None, first: str | None = None,
+                last: str | None = None) -> DataFrame:
+    """Yellow trips with their pickup date: a partitioned ``table`` when named, else the raw files.
+
+    Of the raw files, a range of dates reads only the row groups whose pickup times overlap it.
+    """
+    if table:
+        return spark.table(table)
+    yellow = read_trips(spark, source_dir, "yellow")
+    if first and last:
+        yellow = yellow.where((F.col("tpep_pickup_datetime") >= F.to_timestamp(F.lit(first)))
+                              & (F.col("tpep_pickup_datetime") < F.to_timestamp(F.date_add(F.lit(last), 1))))
+    return with_pickup_date(yellow)
 
 
 def date_between(first: str, last: str) -> F.Column:
@@ -126,19 +122,20 @@ def run_day_clustered_trips(spark, source_dir, database: str | None = None):
 
 
 def run_vendor_trip_count(spark, source_dir, vendor: int = 2, first: str = "2020-06-01",
-                          last: str = "2020-12-31"):
-    """One vendor's yellow trips in a date range, read from the day-partitioned copy."""
-    return vendor_trip_count(ensure_layout(spark, source_dir), vendor, first, last)
+                          last: str = "2020-12-31", table: str | None = None):
+    """One vendor's yellow trips in a date range, from a partitioned ``table`` or the raw files."""
+    return vendor_trip_count(dated_trips(spark, source_dir, table, first, last), vendor, first, last)
 
 
-def run_distinct_vendors_in_range(spark, source_dir, first: str = "2020-06-01", last: str = "2020-06-30"):
-    """Distinct vendors with pickups in a date range, read from the day-partitioned copy."""
-    return distinct_vendors_in_range(ensure_layout(spark, source_dir), first, last)
+def run_distinct_vendors_in_range(spark, source_dir, first: str = "2020-06-01", last: str = "2020-06-30",
+                                  table: str | None = None):
+    """Distinct vendors with pickups in a date range, from a partitioned ``table`` or the raw files."""
+    return distinct_vendors_in_range(dated_trips(spark, source_dir, table, first, last), first, last)
 
 
-def run_partition_stats(spark, source_dir):
+def run_partition_stats(spark, source_dir, table: str | None = None):
     """Rows per date partition of the day-partitioned copy, largest first."""
-    return partition_stats(ensure_layout(spark, source_dir))
+    return partition_stats(dated_trips(spark, source_dir, table))
 
 
 def run_external_trip_table(spark, source_dir, database: str | None = None):

@@ -31,8 +31,8 @@ from pyspark.sql import types as T
 
 from ridelake.functions.columns import code_text
 from ridelake.operators.quantiles import exact_median
-from ridelake.operators.sinks import input_fingerprint, publish_table
-from ridelake.session import output_root
+from ridelake.operators.sinks import publish_table
+from ridelake.session import run_folder
 from ridelake.sources.tables import read_trips
 
 LABEL = "tip_amount"
@@ -109,27 +109,11 @@ def predict(model: PipelineModel, df: DataFrame, out: str = "predicted_tip_amoun
     return model.transform(df).select(*cols, F.col("prediction").alias(out))
 
 
-def model_folder(spark: SparkSession, yellow: DataFrame) -> str:
-    """Folder of the model trained on these yellow files (named by their fingerprint)."""
-    return f"{output_root(spark)}/models/tip_model-{input_fingerprint(yellow)[:16]}"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def trained_model(spark: SparkSession, source_dir: str, retrain: bool = False) -> PipelineModel:
-    """The tip model trained on the train split of the current yellow files (trained once, then loaded)."""
-    yellow = read_trips(spark, source_dir, "yellow")
-    folder = model_folder(spark, yellow)
-    if not retrain and _exists(spark, f"{folder}/metadata"):
+def trained_model(spark: SparkSession, source_dir: str, folder: str | None = None) -> PipelineModel:
+    """The tip model saved in ``folder`` when named, else one trained on the train split of the yellow files."""
+    if folder:
         return PipelineModel.load(folder)
-    data = with_split(training_input(tip_feature_table(yellow)))
-    model = fit(data.filter(F.col("split") == "train"))
-    model.write().overwrite().save(folder)
-    return model
+    return fit(_data(spark, source_dir).filter(F.col("split") == "train"))
 
 
 # ---------------------------------------------------------------------------
@@ -386,9 +370,10 @@ def run_tip_feature_table(spark, source_dir, database: str | None = None):
                          "yellow_tripdata_ml", database=database)
 
 
-def run_tip_model_train(spark, source_dir):
-    """Train the tip model afresh and report error and R2 on its train and eval splits."""
-    model = trained_model(spark, source_dir, retrain=True)
+def run_tip_model_train(spark, source_dir, folder: str | None = None):
+    """Train the tip model, keep it in ``folder`` (default: a new one), and report error and R2 on both splits."""
+    model = trained_model(spark, source_dir)
+    model.write().save(folder or run_folder(spark, "tip-model"))
     return split_metrics(model, _data(spark, source_dir))
 
 
@@ -397,38 +382,38 @@ def run_tip_feature_info(spark, source_dir):
     return feature_info(training_input(tip_feature_table(read_trips(spark, source_dir, "yellow"))))
 
 
-def run_tip_model_evaluate(spark, source_dir):
+def run_tip_model_evaluate(spark, source_dir, model_folder: str | None = None):
     """Regression metrics of the trained tip model over the training input."""
-    model = trained_model(spark, source_dir)
+    model = trained_model(spark, source_dir, model_folder)
     data = training_input(tip_feature_table(read_trips(spark, source_dir, "yellow")))
     return evaluation(predict(model, data, "p"))
 
 
-def run_tip_predict(spark, source_dir):
+def run_tip_predict(spark, source_dir, model_folder: str | None = None):
     """Predicted tip for every training-input row."""
-    model = trained_model(spark, source_dir)
+    model = trained_model(spark, source_dir, model_folder)
     return predict(model, training_input(tip_feature_table(read_trips(spark, source_dir, "yellow"))))
 
 
-def run_tip_explain(spark, source_dir):
+def run_tip_explain(spark, source_dir, model_folder: str | None = None):
     """Predictions with a baseline and the three largest feature attributions."""
-    model = trained_model(spark, source_dir)
+    model = trained_model(spark, source_dir, model_folder)
     data = _data(spark, source_dir)
     train = data.filter(F.col("split") == "train").select(*INPUT_COLUMNS)
     return explain(model, data.select(*INPUT_COLUMNS), train)
 
 
 def run_tip_model_tune(spark, source_dir):
-    """Five penalty trials, two at a time; the best model is saved beside the trained one."""
+    """Five penalty trials, two at a time; the best model is saved in a new folder."""
     trials, best = tune(spark, _data(spark, source_dir))
-    best.write().overwrite().save(model_folder(spark, read_trips(spark, source_dir, "yellow")) + "-tuned")
+    best.write().save(run_folder(spark, "tip-model-tuned"))
     return trials
 
 
 def run_tip_model_export(spark, source_dir, folder: str | None = None):
     """Export the trained model as a new version and compare its predictions after reloading."""
     model = trained_model(spark, source_dir)
-    folder = folder or f"{output_root(spark)}/exports/tip_model"
+    folder = folder or run_folder(spark, "tip-model-export")
     _, reloaded = export_model(spark, model, folder)
     data = training_input(tip_feature_table(read_trips(spark, source_dir, "yellow")))
     before = predict(model, data, "predicted_before")

@@ -26,7 +26,7 @@ from ridelake.functions.columns import (
 )
 from ridelake.operators.dedup import first_per_key
 from ridelake.operators.joins import dimension, prefixed
-from ridelake.operators.sinks import input_fingerprint, mark_table, publish_table, reuse_or_build
+from ridelake.operators.sinks import publish_table
 from ridelake.sources.tables import TRIP_TIME_COLUMNS, read_trips, read_zones
 
 STAGING_COLUMNS = [
@@ -192,11 +192,7 @@ def fact_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _publish_staged(spark: SparkSession, source_dir: str, service: str, database: str | None) -> DataFrame:
-    raw = read_trips(spark, source_dir, service)
-    name = f"stg_{service}_trips"
-    table = publish_table(spark, stage_trips(raw, service), name, database=database)
-    mark_table(spark, name, input_fingerprint(raw), database)
-    return table
+    return publish_table(spark, staged(spark, source_dir, service), f"stg_{service}_trips", database=database)
 
 
 def run_stg_green_trips(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
@@ -209,41 +205,20 @@ def run_stg_yellow_trips(spark: SparkSession, source_dir: str, database: str | N
     return _publish_staged(spark, source_dir, "yellow", database)
 
 
-def staged_table(spark: SparkSession, source_dir: str, service: str, database: str | None = None) -> DataFrame:
-    """The staging table of ``service`` when built from the current input files, else a fresh build."""
-    fingerprint = input_fingerprint(read_trips(spark, source_dir, service))
-    return reuse_or_build(spark, f"stg_{service}_trips", fingerprint,
-                          lambda: _publish_staged(spark, source_dir, service, database), database)
-
-
 def run_dim_zones(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Publish the zone dimension as table ``dim_zones``."""
     return publish_table(spark, dim_zones(read_zones(spark, source_dir)), "dim_zones",
                          database=database, num_files=1)
 
 
-def _raw_inputs(spark: SparkSession, source_dir: str) -> list[DataFrame]:
-    return [read_trips(spark, source_dir, "green"), read_trips(spark, source_dir, "yellow"),
-            read_zones(spark, source_dir)]
-
-
 def run_fact_trips(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
-    """Publish the fact table ``fact_trips`` (always rebuilt) and record which inputs built it."""
-    table = publish_table(spark, fact_from_source(spark, source_dir), "fact_trips", database=database)
-    mark_table(spark, "fact_trips", input_fingerprint(*_raw_inputs(spark, source_dir)), database)
-    return table
-
+    """Publish the fact table ``fact_trips``."""
+    return publish_table(spark, fact_from_source(spark, source_dir), "fact_trips", database=database)
 
-def fact_table(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
-    """The published fact table when it was built from the current input files, else a fresh build.
 
-    Reports over the fact table read it instead of re-staging both services
-    (two full shuffles of the trip data) for every report.
-    """
-    fingerprint = input_fingerprint(*_raw_inputs(spark, source_dir))
-    return reuse_or_build(spark, "fact_trips", fingerprint,
-                          lambda: publish_table(spark, fact_from_source(spark, source_dir), "fact_trips",
-                                                database=database), database)
+def fact_table(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """The fact rows that reports read: a published ``table`` when named, else computed from the raw files."""
+    return spark.table(table) if table else fact_from_source(spark, source_dir)
 
 
 def run_monthly_zone_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -277,7 +252,6 @@ def refresh_mart(spark: SparkSession, source_dir: str, database: str | None = No
     zones = read_zones(spark, source_dir)
     run_dim_zones(spark, source_dir, database)
     fact = publish_table(spark, fact_trips(green, yellow, zones), "fact_trips", database=database)
-    mark_table(spark, "fact_trips", input_fingerprint(*_raw_inputs(spark, source_dir)), database)
     mart = publish_table(spark, monthly_zone_revenue(fact), "monthly_zone_revenue", database=database)
     report = staging_quality_report(spark, green, yellow, mart, zones, database=database)
     publish_table(spark, report, "data_check_report", database=database, num_files=1)

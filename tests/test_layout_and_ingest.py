@@ -12,7 +12,8 @@ from ridelake.sources.tables import read_trips, table_path
 
 
 def test_date_filters_prune_partitions(spark, small_dir):
-    table = layout.build_day_partitioned(spark, small_dir)
+    layout.build_day_partitioned(spark, small_dir)
+    table = spark.table(layout.PARTITIONED_TABLE)
     all_files = len(table.inputFiles())
     june = table.filter(layout.date_between("2020-06-01", "2020-06-30"))
     assert 0 < len(june.inputFiles()) < all_files
@@ -115,18 +116,48 @@ def test_monthly_tables_round_trip(spark, small_dir, scratch_dir):
     assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
 
 
-def test_fingerprint_follows_file_changes(spark, scratch_dir):
-    from ridelake.operators.sinks import input_fingerprint
-    path = os.path.join(scratch_dir, "t")
-    spark.range(10).write.parquet(path)
-    first = input_fingerprint(spark.read.parquet(path))
-    assert first == input_fingerprint(spark.read.parquet(path))
-    spark.range(20).write.mode("overwrite").parquet(path)
-    assert input_fingerprint(spark.read.parquet(path)) != first
+def test_results_survive_reruns_of_their_jobs(spark, small_dir, odd_dir):
+    from ridelake.plans import warehouse
+    first = warehouse.run_fact_trips(spark, small_dir)
+    expected = warehouse.fact_from_source(spark, small_dir).count()
+    warehouse.run_fact_trips(spark, odd_dir)
+    assert first.count() == expected
+    stats = layout.run_day_partitioned_trips(spark, small_dir)
+    layout.run_day_partitioned_trips(spark, odd_dir)
+    assert sum(r.trips for r in stats.collect()) == read_trips(spark, small_dir, "yellow").count()
+
 
+def test_sessions_share_a_warehouse_folder(spark, small_dir, odd_dir):
+    from concurrent.futures import ThreadPoolExecutor
 
-def test_reports_reuse_the_fact_table_until_inputs_change(spark, small_dir, odd_dir):
     from ridelake.plans import warehouse
-    small = warehouse.fact_table(spark, small_dir).count()
-    assert warehouse.fact_table(spark, small_dir).count() == small
-    assert warehouse.fact_table(spark, odd_dir).count() == warehouse.fact_from_source(spark, odd_dir).count()
+    jobs = [(spark.newSession(), folder, f"shared_{i}") for i, folder in enumerate((small_dir, odd_dir))]
+    for session, _, database in jobs:
+        session.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    with ThreadPoolExecutor(2) as pool:
+        counts = list(pool.map(lambda job: warehouse.run_fact_trips(*job).count(), jobs))
+    assert counts == [warehouse.fact_from_source(spark, folder).count() for folder in (small_dir, odd_dir)]
+
+
+def test_csv_export_keeps_spaces_quotes_and_line_breaks(spark, scratch_dir):
+    rows = [(" N ", 1), ('say "no"', 2), ("two\nlines", 3), ("", 4), (None, 5), ("a,b\\", 6)]
+    df = spark.createDataFrame(rows, "text string, n int")
+    ingest.export_csv(df, scratch_dir + "/csv")
+    back = ingest.read_csv_export(spark, scratch_dir + "/csv", df.schema)
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == rows
+
+
+def test_few_rows_in_many_partitions_fill_every_file(spark, scratch_dir):
+    ingest.exact_files(spark.range(30, numPartitions=8), scratch_dir + "/files")
+    counts = (spark.read.parquet(scratch_dir + "/files").groupBy(F.input_file_name()).count()).collect()
+    assert len(counts) == 24 and {r["count"] for r in counts} == {1, 2}
+
+
+def test_relocation_pattern_matches_whole_months(spark, small_dir, scratch_dir):
+    assert ingest.run_dataset_relocate(spark, small_dir, "0-0*", scratch_dir + "/none").count() == 0
+
+
+def test_clustered_files_hold_few_vendors(spark, mid_dir):
+    files = (layout.build_day_clustered(spark, mid_dir).groupBy(F.input_file_name())
+             .agg(F.count_distinct("VendorID").alias("vendors")).collect())
+    assert sum(r.vendors for r in files) < 1.5 * len(files)
