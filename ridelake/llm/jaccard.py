@@ -28,9 +28,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import connected_components, saved
-from ridelake.llm.text import PLAIN_WORDS, find_words, mixed, span_hashes, text_slices
+from ridelake.llm.text import (
+    PLAIN_WORDS,
+    find_words,
+    in_parts,
+    mixed,
+    prepare_workers,
+    release_memory,
+    span_hashes,
+    text_slices,
+)
 from ridelake.operators.joins import dimension
-from ridelake.session import ship_package
 from ridelake.sources.tables import table_path
 
 WORDS_PER_SHINGLE = 5
@@ -83,7 +91,7 @@ def _family_keys(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         row = 0
         for sets in shingle_sets(batch.column(1)):
             full = [i for i, s in enumerate(sets) if len(s)]
@@ -100,7 +108,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         row = 0
         for sets in shingle_sets(batch.column(0)):
             ends = np.cumsum([0, *map(len, sets)])
@@ -169,6 +177,7 @@ def _link_tiles(percent: int):
             for left, right in pairs:
                 if len(left) and (right is None or len(right)):
                     links += tile_links(ids[a:b], sets, left, right, percent)
+        release_memory()
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": pa.array(a), "b": pa.array(b)})
     return run
@@ -186,7 +195,7 @@ def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     id gets the component of its equals, or null.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     profiles = saved(texts.mapInArrow(_profiles, "id long, size long, print long, keys array<long>"))
     classes = saved(profiles.where("size > 0").groupBy("size", "print")

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.llm.text import in_parts
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, columns: Sequence[str], documents: int,
                     id_column: str = "doc_id") -> DataFrame:
@@ -54,7 +56,7 @@ def fitted_in_task(sample: DataFrame, fit) -> dict[str, np.ndarray]:
 def scored(docs: DataFrame, columns: Sequence[str], id_column: str, score) -> DataFrame:
     """The id and ``score(columns)``, where ``score`` yields the scores of each batch's rows in parts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             parts = np.concatenate([np.zeros(0), *score(batch.columns[1:])])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(parts)], names=[id_column, "score"])
 

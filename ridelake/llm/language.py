@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,13 +22,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.text import LETTER_WORDS, columns_ddl, find_words, gathered, span_hashes, text_slices
-from ridelake.session import ship_package
+from ridelake.llm.text import (
+    LETTER_WORDS,
+    LONG_SLICE_BYTES,
+    Remembered,
+    columns_ddl,
+    find_words,
+    gathered,
+    in_parts,
+    prepare_workers,
+    release_memory,
+    span_hasher,
+    span_hashes,
+    text_slices,
+)
 from ridelake.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Labelled texts that each language's model is fitted on (about; chosen by a hash of the id).
-SAMPLE_TEXTS = 1_500
+SAMPLE_TEXTS = 800
 PIECE_BYTES, WORD_BYTES, ROUNDS = 12, 40, 4
 # Keeps unseen pieces possible, and the product over a word's bytes above the smallest double.
 LEAST_PROBABILITY = 1e-7
@@ -67,24 +80,17 @@ class Lattice:
         text[begin] = 32
         self.first = begin + np.arange(len(begin))
         self.last, self.size = self.first + lengths, len(text) + len(begin)
-        groups = []  # of arcs with one end position and length, in order of the end
+        hashed, self.arcs = span_hasher(text), []  # arcs with one end position and length, in order of the end
         for end in range(1, int(lengths[0]) + 1 if len(lengths) else 0):
-            words = np.searchsorted(-lengths, -end, "right")
-            groups += [(words, end - n, end) for n in range(1, min(end, PIECE_BYTES) + 1)]
-        self.arcs = []
-        if groups:
-            low, high = (np.concatenate([begin[:g[0]] + g[k] for g in groups]) for k in (1, 2))
-            keys = span_hashes(text, low, high)
-            maybe = np.flatnonzero(known[keys & np.uint64(len(known) - 1)])
-            piece = np.minimum(np.searchsorted(hashes, keys[maybe]), len(hashes) - 1)
-            good = hashes[piece] == keys[maybe]
-            at, piece = maybe[good], piece[good]
-            begun = np.cumsum([0, *(g[0] for g in groups)])
-            cuts = np.searchsorted(at, begun)
-            for k, (_, a, b) in enumerate(groups):
-                if cuts[k] < cuts[k + 1]:
-                    node = self.first[at[cuts[k]:cuts[k + 1]] - begun[k]]
-                    self.arcs.append((node + a, node + b, piece[cuts[k]:cuts[k + 1]]))
+            words = begin[:np.searchsorted(-lengths, -end, "right")]
+            for size in range(1, min(end, PIECE_BYTES) + 1):
+                keys = hashed(words + (end - size), words + end)
+                maybe = np.flatnonzero(known[keys & np.uint64(len(known) - 1)])
+                piece = np.minimum(np.searchsorted(hashes, keys[maybe]), len(hashes) - 1)
+                good = hashes[piece] == keys[maybe]
+                if good.any():
+                    node = self.first[maybe[good]].astype(np.int32)
+                    self.arcs.append((node + (end - size), node + end, piece[good].astype(np.int32)))
 
     def forward(self, p: np.ndarray) -> np.ndarray:
         """Probability of what precedes each node; ``p`` has a row per piece and a column per model."""
@@ -112,7 +118,7 @@ class Lattice:
 
 
 def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Starts and ends of the distinct words, which of them each word is, and each text's first word."""
+    """Starts and ends of the distinct words, which of them each word is, each text's first word, and the hashes."""
     starts, ends, first = find_words(data, offsets, LETTER_WORDS)
     parts = (ends - starts + WORD_BYTES - 1) // WORD_BYTES
     if len(parts) and parts.max() > 1:  # a longer run of letters counts as several words
@@ -120,8 +126,8 @@ def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
         nth = np.arange(before[-1]) - np.repeat(before[:-1], parts)
         starts, ends = np.repeat(starts, parts) + nth * WORD_BYTES, np.repeat(ends, parts)
         ends, first = np.minimum(ends, starts + WORD_BYTES), before[first]
-    _, sample, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    return starts[sample], ends[sample], which, first
+    hashes, sample, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    return starts[sample], ends[sample], which, first, hashes
 
 
 def _fit(path: str):
@@ -130,19 +136,28 @@ def _fit(path: str):
         hashes, _ = _pieces(path)
         lattices = []
         for _, _, data, offsets in text_slices(pc.utf8_lower(texts["text"].combine_chunks())):
-            starts, ends, which, _ = _distinct_words(data, offsets)
+            starts, ends, which, *_ = _distinct_words(data, offsets)
             if len(which):
                 lattices.append((Lattice(data, starts, ends, path), np.bincount(which)))
         p = np.full(len(hashes), 1 / len(hashes))
         for _ in range(ROUNDS if lattices else 0):
             uses = sum(lattice.expected(p, counts) for lattice, counts in lattices)
             p = np.maximum(uses / uses.sum(), LEAST_PROBABILITY)
+        lattices.clear()
+        release_memory()
         return pa.table({"language": texts["language"].slice(0, 1), "p": pa.array([p.tolist()])})
     return run
 
 
+@lru_cache(maxsize=1)
+def _scored_words(model: str) -> Remembered:
+    """What a worker remembers of one model's word scores."""
+    return Remembered()
+
+
 @dataclass(frozen=True)
 class LanguageModel:
+    name: str
     vocabulary: str
     languages: list[str]
     probabilities: np.ndarray  # a row per piece, a column per language
@@ -155,7 +170,7 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", language_colum
 
     Rows without a language or text are left out.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     path = vocabulary or default_vocabulary()
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                            F.col(language_column).alias("language")).where("language is not null and text is not null")
@@ -165,7 +180,7 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", language_colum
     fitted = sample.groupBy("language").applyInArrow(_fit(path), "language string, p array<double>").collect()
     fitted.sort(key=lambda row: row["language"])
     columns = [np.array(row["p"]) for row in fitted]
-    return LanguageModel(path, [row["language"] for row in fitted],
+    return LanguageModel(uuid.uuid4().hex, path, [row["language"] for row in fitted],
                          np.stack(columns, axis=1) if columns else np.zeros((0, 0)))
 
 
@@ -178,21 +193,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     any text when the model knows no language, is ``und`` with score 0.  Equal
     likelihoods go to the first language by name.  Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = pc.fill_null(batch.column(0), "")
             lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-            for low, high, data, offsets in text_slices(pc.utf8_lower(texts)):
+            for low, high, data, offsets in text_slices(pc.utf8_lower(texts), LONG_SLICE_BYTES):
                 names, scores = [UNKNOWN] * (high - low), np.zeros(high - low)
                 if known.languages and lettered[low:high].any():
-                    starts, ends, which, first = _distinct_words(data, offsets)
-                    word_scores = Lattice(data, starts, ends, known.vocabulary).scores(known.probabilities)
+                    starts, ends, which, first, hashes = _distinct_words(data, offsets)
+                    scored = _scored_words(known.name)
+                    rows = scored.places(hashes, lambda new: Lattice(
+                        data, starts[new], ends[new], known.vocabulary).scores(known.probabilities).astype(np.float32))[which]
                     text = np.repeat(np.arange(high - low), np.diff(first))
-                    sums = np.stack([np.bincount(text, column[which], high - low) for column in word_scores.T], axis=1)
+                    sums = np.stack([np.bincount(text, column[rows], high - low) for column in scored.rows.T], axis=1)
                     best = sums.argmax(axis=1)
                     shares = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
                     scores = np.where(lettered[low:high], shares, 0)

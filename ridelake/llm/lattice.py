@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import connected_components, saved
-from ridelake.llm.text import mixed
+from ridelake.llm.text import mixed, prepare_workers
 from ridelake.llm.vectors import as_list_array, as_matrix, dimensions, usable_rows
-from ridelake.session import ship_package
 from ridelake.sources.tables import table_path
 
 THRESHOLD = 0.9
@@ -122,7 +121,7 @@ def link_embeddings(vectors: DataFrame, id_column: str = "vec_id", vector_column
     without an id.  Equal vectors are compared once.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     size = dimensions(rows, "vector")
     step = 1 / 127

@@ -18,8 +18,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.llm.text import columns_ddl
-from ridelake.session import ship_package
+from ridelake.llm.text import columns_ddl, in_parts, prepare_workers
 from ridelake.sources.tables import table_path
 
 # Comments, elements whose contents are no text, tags, and text; an unclosed one reaches to the end.
@@ -189,10 +188,10 @@ def extract_text(page: str) -> str:
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", kept: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """The ``kept`` columns and ``text``, the main text of the whole page; empty for a page that is null or has none."""
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [extract_text(page or "") for page in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.string())], names=[*kept, "text"])
 

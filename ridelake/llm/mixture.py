@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import saved
-from ridelake.llm.text import PLAIN_WORDS, columns_ddl, find_words, mixed, text_slices
-from ridelake.session import ship_package
+from ridelake.llm.text import PLAIN_WORDS, columns_ddl, find_words, in_parts, mixed, prepare_workers, text_slices
 from ridelake.sources.tables import table_path
 
 WEIGHTS, MOST_COPIES = (5.0, 2.0, 1.0), 3
@@ -69,10 +68,10 @@ def deal_blocks(quotas: Sequence[int], shards: int, rng: np.random.Generator) ->
 
 def count_words(docs: DataFrame, text_column: str = "text", kept: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``kept`` columns and ``size``, the number of words of each text."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             for low, high, data, offsets in text_slices(batch.column(0)):
                 _, _, first = find_words(data, offsets, PLAIN_WORDS)
                 yield pa.RecordBatch.from_arrays([*(c.slice(low, high - low) for c in batch.columns[1:]),
@@ -148,7 +147,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     rows that repeat an id and source are drawn alike.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     source = F.col(source_column).cast("string")
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), source, F.col(id_column)), 4)
     sized = saved(count_words(docs.select(F.col(text_column).alias("text"), source.alias("source"), place.alias("place")),

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import saved
+from ridelake.llm.text import prepare_workers
 from ridelake.llm.vectors import as_list_array, as_matrix, dimensions, usable_rows
-from ridelake.session import ship_package
 from ridelake.sources.tables import table_path
 
 NEIGHBOURS = 10
@@ -125,7 +125,7 @@ def search_neighbours(vectors: DataFrame, is_query: Column, id_column: str = "ve
     an id; rows that repeat an id count once each distance.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"),
                           is_query.alias("is_query")).where("id is not null")
     size = dimensions(rows, "vector")

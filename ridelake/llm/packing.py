@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +22,28 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ridelake.llm.components import saved
-from ridelake.llm.text import (DIGIT, GLUE, MARK, PLAIN_WORDS, WORD, columns_ddl, find_words, gathered, span_hashes,
-                                text_slices)
-from ridelake.session import ship_package
+from ridelake.llm.text import (
+    DIGIT,
+    GLUE,
+    LONG_SLICE_BYTES,
+    MARK,
+    PLAIN_WORDS,
+    WORD,
+    Remembered,
+    columns_ddl,
+    find_words,
+    gathered,
+    in_parts,
+    prepare_workers,
+    span_hashes,
+    text_slices,
+)
 from ridelake.sources.tables import table_path
 
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS, END_TOKEN = 4096, 2
-# Pieces that are packed together, and distinct text units whose tokens a worker remembers.
-GROUP_PIECES, REMEMBERED_UNITS = 50_000, 500_000
+# Pieces that are packed together.
+GROUP_PIECES = 50_000
 
 
 def default_vocabulary() -> str:
@@ -51,11 +66,45 @@ def _unit_classes() -> np.ndarray:
 UNITS = _unit_classes()
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[int, bytes]]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    with open(path, encoding="utf-8") as file:
-        return Tokenizer.from_str(file.read()), {}
+def _byte_signs() -> list[str]:
+    """The sign by which a byte-level vocabulary writes each byte: itself if printable, else one from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return [chr(b) if b in printable else chr(256 + others.index(b)) for b in range(256)]
+
+
+class UnitTokenizer:
+    """Encodes text units, and remembers in ``ids`` those of the units seen before."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        with open(path, encoding="utf-8") as file:
+            self.tokenizer = Tokenizer.from_str(file.read())
+        self.signs, self.known, self.ids = _byte_signs(), Remembered(), np.zeros(0, "<u4")
+
+    def encode(self, units: list[str]) -> np.ndarray:
+        """Encode new units; returns the start and length of each one's tokens in ``ids``."""
+        encoded: list[list[int]] = [[]] * len(units)
+        others = []
+        for i, unit in enumerate(units):
+            if unit.isalpha() and unit == unit.lower() and is_normalized("NFC", unit):
+                # Neither normalised nor split: one word for the model, which reads each byte as a printable sign.
+                word = unit if unit.isascii() else "".join(map(self.signs.__getitem__, unit.encode()))
+                encoded[i] = [token.id for token in self.tokenizer.model.tokenize(word)]
+            else:
+                others.append(i)
+        found = self.tokenizer.encode_batch_fast([units[i] for i in others], add_special_tokens=False)
+        for i, tokens in zip(others, found, strict=True):
+            encoded[i] = tokens.ids
+        if self.known.rows is None:
+            self.ids = self.ids[:0]
+        lengths = np.array([len(e) for e in encoded], np.int64)
+        starts = len(self.ids) + np.cumsum(lengths) - lengths
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(encoded), "<u4", int(lengths.sum()))))
+        return np.stack((starts, lengths), axis=1)
+
+
+_tokenizer = lru_cache(maxsize=1)(UnitTokenizer)
 
 
 def tokenize(column: pa.Array, path: str) -> Iterator[list[np.ndarray]]:
@@ -63,25 +112,20 @@ def tokenize(column: pa.Array, path: str) -> Iterator[list[np.ndarray]]:
 
     The tokenizer splits texts into units that it encodes separately, so each distinct unit is encoded once.
     """
-    tokenizer, known = _tokenizer(path)
-    for _, _, data, offsets in text_slices(column):
+    tokenizer = _tokenizer(path)
+    for _, _, data, offsets in text_slices(column, LONG_SLICE_BYTES):
         starts, ends, first = find_words(data, offsets, UNITS)
         hashes, sample, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(known) > REMEMBERED_UNITS:
-            known.clear()
-        keys = hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in known]
         whole = data.tobytes()
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            units = [whole[starts[sample[i]]:ends[sample[i]]].decode() for i in part]
-            for i, encoded in zip(part, tokenizer.encode_batch_fast(units, add_special_tokens=False), strict=True):
-                known[keys[i]] = np.array(encoded.ids, "<u4").tobytes()
-        encoded = [known[key] for key in keys]
-        lengths = np.array([len(e) // 4 for e in encoded], np.int64)
-        ids = np.frombuffer(b"".join(encoded), "<u4")
-        ids = ids[gathered((np.cumsum(lengths) - lengths)[which], lengths[which])]
-        cuts = np.r_[0, np.cumsum(lengths[which])][first]
+        starts, ends = starts[sample], ends[sample]
+
+        def encode(new: np.ndarray, whole: bytes = whole, starts: np.ndarray = starts, ends: np.ndarray = ends) -> np.ndarray:
+            return tokenizer.encode([whole[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)])
+
+        rows = tokenizer.known.places(hashes, encode)
+        start, length = tokenizer.known.rows[rows[which]].T
+        ids = tokenizer.ids[gathered(start, length)]
+        cuts = np.r_[0, np.cumsum(length)][first]
         yield [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
@@ -94,12 +138,12 @@ def token_pieces(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     little-endian unsigned 32-bit numbers.  A null or empty text has the end
     token alone.  Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     path = vocabulary or default_vocabulary()
     end = np.array([END_TOKEN], "<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             row = 0
             for texts in tokenize(batch.column(1), path):
                 rows, starts, totals, pieces = [], [], [], []
@@ -177,7 +221,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
     ``pieces`` has a ``length`` of at most ``capacity``; its other columns stay.
     Offsets leave no gap; only a sequence's end is padded.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = saved(pieces)
     groups = max(1, round(pieces.count() / group_pieces))
 

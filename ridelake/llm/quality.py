@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.labelled import Adam, fitted_in_task, labelled_sample, scored
 from ridelake.llm.language import held_out
-from ridelake.llm.text import PLAIN_WORDS, find_words, span_hashes, text_slices
-from ridelake.session import ship_package
+from ridelake.llm.text import PLAIN_WORDS, find_words, prepare_workers, span_hashes, text_slices
 from ridelake.sources.tables import table_path
 
 # Labelled documents to fit on (about), word buckets, length of the interaction vectors, and training.
@@ -107,7 +106,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
                 label_column: str = "quality", metadata: Sequence[str] = METADATA,
                 sample_documents: int = SAMPLE_DOCUMENTS) -> dict[str, np.ndarray]:
     """Fit the machine on about ``sample_documents`` labelled documents; without any the result is empty."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     columns = [F.col(text_column).alias("text"), *(F.col(c).cast("double").alias(f"meta_{i}") for i, c in enumerate(metadata))]
     sample = labelled_sample(docs, labels, label_column, columns, sample_documents, id_column)
     return fitted_in_task(sample, _fit)
@@ -119,7 +118,7 @@ def score_quality(docs: DataFrame, model: dict[str, np.ndarray], id_column: str
 
     A null text counts as empty, missing metadata as unknown; with an empty model every text scores 0.5.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:

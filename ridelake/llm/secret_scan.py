@@ -20,8 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.text import columns_ddl
-from ridelake.session import ship_package
+from ridelake.llm.text import columns_ddl, in_parts, prepare_workers
 from ridelake.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -62,7 +61,10 @@ def secret_spans(text: str, vocabulary: str) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span()) for m in HEX_STRING.finditer(text)]
+    matched = list(found)
     for m in CANDIDATE.finditer(text):
+        if any(start <= m.start() and m.end() <= end for _, start, end in matched):
+            continue  # a pattern has it already
         if not KNOWN_IDENTIFIER.match(m[0]) and len(m[0]) < RANDOM_RATIO * len(_encoding(vocabulary).encode_ordinary(m[0])):
             found.append(("random", *m.span()))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
@@ -86,11 +88,11 @@ def find_secrets(docs: DataFrame, text_column: str = "text", kept: Sequence[str]
     and ``redacted``, the text without them (null where nothing was found).
     A null text has no secrets.  Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     path = vocabulary or default_vocabulary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [text or "" for text in batch.column(0).to_pylist()]
             spans = [secret_spans(text, path) for text in texts]
             yield pa.RecordBatch.from_arrays(

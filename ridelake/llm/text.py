@@ -8,16 +8,24 @@ class decides where words begin and end.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from ridelake.session import ship_package
 
 # Texts are worked on in runs of about this many bytes (one longer text forms its own run),
 # which bounds a task's memory whatever the batch size.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1 << 20
+# Rows that are converted or copied at a time.
+PART_ROWS = 1_000
+BATCH_ROWS_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Where distinct words are worked on once per run, longer runs save more than they take.
+LONG_SLICE_BYTES = 2 << 20
 
 SPACE, WORD, DIGIT, MARK, GLUE = 0, 1, 2, 3, 255
 
@@ -40,6 +48,30 @@ PLAIN_WORDS = _byte_classes(WHITE_SPACE)
 LETTER_WORDS = _byte_classes(bytes(b for b in range(128) if not chr(b).isalpha()))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the package importable in Python workers, and send them texts in batches of a bounded number of rows."""
+    ship_package(spark)
+    if int(spark.conf.get(BATCH_ROWS_KEY)) > PART_ROWS:
+        spark.conf.set(BATCH_ROWS_KEY, PART_ROWS)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, since Python workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a bounded number of rows."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, PART_ROWS):
+            yield batch.slice(at, PART_ROWS)
+        del batch
+        release_memory()
+
+
 def text_slices(column: pa.Array, budget: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of whole texts: first row, end row, bytes with A-Z in lower case, the texts' offsets in them (null: empty)."""
     column = pc.fill_null(column, "").cast(pa.large_string())
@@ -98,12 +130,51 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans; equal spans have equal hashes wherever they lie."""
+def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives 64-bit hashes of byte spans of ``data`` by their starts and ends.
+
+    Equal spans have equal hashes wherever they lie.
+    """
     powers, inverses = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverses[starts])
+    return lambda starts, ends: mixed((sums[ends] - sums[starts]) * inverses[starts])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hashes of some spans (see :func:`span_hasher`)."""
+    return span_hasher(data)(starts, ends)
+
+
+class Remembered:
+    """Results for words seen before, found by hash; forgotten together when there are too many.
+
+    ``rows`` has a row for each word in the order of computation.
+    """
+
+    def __init__(self, limit: int = 600_000):
+        self.limit = limit
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.order, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64), None
+
+    def places(self, hashes: np.ndarray, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Where in ``rows`` the results of distinct sorted hashes are; ``compute`` gets the indices of new ones."""
+        at = np.searchsorted(self.hashes, hashes)
+        seen = np.zeros(len(hashes), bool)
+        inside = np.flatnonzero(at < len(self.hashes))
+        seen[inside] = self.hashes[at[inside]] == hashes[inside]
+        if len(self.hashes) + (~seen).sum() > self.limit:
+            self.forget()
+            at, seen = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        new = np.flatnonzero(~seen)
+        if len(new) or self.rows is None:
+            rows = compute(new)
+            self.order = np.insert(self.order, at[new], len(self.hashes) + np.arange(len(new)))
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+            self.rows = rows if self.rows is None else np.concatenate((self.rows, rows))
+        return self.order[np.searchsorted(self.hashes, hashes)]
 
 
 def gathered(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.labelled import Adam, fitted_in_task, labelled_sample, scored
 from ridelake.llm.language import held_out
-from ridelake.llm.text import LETTER_WORDS, find_words, span_hashes, text_slices
-from ridelake.session import ship_package
+from ridelake.llm.text import LETTER_WORDS, find_words, in_parts, prepare_workers, span_hashes, text_slices
 from ridelake.sources.tables import table_path
 
 # Labelled documents to fit on (about), word buckets, documents a word must occur in to count, and training steps.
@@ -78,7 +77,7 @@ def _fit(table: pa.Table) -> dict[str, np.ndarray]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  label_column: str = "toxic", sample_documents: int = SAMPLE_DOCUMENTS) -> dict[str, np.ndarray]:
     """Learn word weights from about ``sample_documents`` labelled documents; without any, all texts score near 0."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     sample = labelled_sample(docs, labels, label_column, [F.col(text_column).alias("text")], sample_documents, id_column)
     return fitted_in_task(sample, _fit) or {"weights": np.zeros(BUCKETS), "bias": np.array([FIRST_BIAS])}
 
@@ -86,7 +85,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 def score_toxicity(docs: DataFrame, model: dict[str, np.ndarray], id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """The id and the probability that the whole text is toxic; a text that is null or has no word scores 0."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
@@ -100,11 +99,11 @@ def score_toxicity(docs: DataFrame, model: dict[str, np.ndarray], id_column: str
 def offending_sentences(docs: DataFrame, model: dict[str, np.ndarray], id_column: str = "doc_id",
                         text_column: str = "text", least: float = 0.5) -> DataFrame:
     """Every sentence with a toxicity of at least ``least``: the id, the sentence from first to last word, and ``score``."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             row = 0
             for words, first, starts, ends, text, offsets in sentence_words(batch.column(1)):
                 logits = (np.add.reduceat(shared.value["weights"][words], first) if len(first) else first) + shared.value["bias"][0]
