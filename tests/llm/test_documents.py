@@ -128,7 +128,7 @@ def test_languages_of_held_out_texts(spark):
 def test_secrets_are_found_and_removed():
     # All credentials here are made up for the test.
     vocabulary = secret_scan.default_vocabulary()
-    random_key = "".join(random.Random(2).choice("abcdefghijklmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789") for _ in range(40))
+    random_key = "".join(random.Random(2).choices("abcdefghijklmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789", k=40))
     text = f'é PassWord: "hunter22" token=ab api_key = x1y2z3 AKIA{"Q7" * 8} {"0a" * 12} key {random_key}.'
     spans = secret_scan.secret_spans(text, vocabulary)
     assert [kind for kind, *_ in spans] == ["assign", "assign", "access", "hex", "random"]
