@@ -14,7 +14,6 @@ import os
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,7 @@ from ridelake.llm.text import (
     find_words,
     gathered,
     in_parts,
+    kept_in_worker,
     prepare_workers,
     release_memory,
     span_hasher,
@@ -51,7 +51,7 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def _pieces(path: str) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of the vocabulary's pieces, and a table of their low bits that rules out most other spans."""
     with open(path, "rb") as lines:
@@ -149,7 +149,7 @@ def _fit(path: str):
     return run
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def _scored_words(model: str) -> Remembered:
     """What a worker remembers of one model's word scores."""
     return Remembered()

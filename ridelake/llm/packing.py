@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from unicodedata import is_normalized
 
@@ -25,7 +24,6 @@ from ridelake.llm.components import saved
 from ridelake.llm.text import (
     DIGIT,
     GLUE,
-    LONG_SLICE_BYTES,
     MARK,
     PLAIN_WORDS,
     WORD,
@@ -34,6 +32,7 @@ from ridelake.llm.text import (
     find_words,
     gathered,
     in_parts,
+    kept_in_worker,
     prepare_workers,
     span_hashes,
     text_slices,
@@ -104,7 +103,9 @@ class UnitTokenizer:
         return np.stack((starts, lengths), axis=1)
 
 
-_tokenizer = lru_cache(maxsize=1)(UnitTokenizer)
+@kept_in_worker
+def _tokenizer(path: str) -> UnitTokenizer:
+    return UnitTokenizer(path)
 
 
 def tokenize(column: pa.Array, path: str) -> Iterator[list[np.ndarray]]:
@@ -113,7 +114,7 @@ def tokenize(column: pa.Array, path: str) -> Iterator[list[np.ndarray]]:
     The tokenizer splits texts into units that it encodes separately, so each distinct unit is encoded once.
     """
     tokenizer = _tokenizer(path)
-    for _, _, data, offsets in text_slices(column, LONG_SLICE_BYTES):
+    for _, _, data, offsets in text_slices(column):
         starts, ends, first = find_words(data, offsets, UNITS)
         hashes, sample, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         whole = data.tobytes()

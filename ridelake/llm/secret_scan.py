@@ -13,14 +13,13 @@ import base64
 import os
 import re
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.text import columns_ddl, in_parts, prepare_workers
+from ridelake.llm.text import columns_ddl, in_parts, kept_in_worker, prepare_workers
 from ridelake.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -49,7 +48,7 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def _encoding(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in (line.split() for line in lines if line.strip())}

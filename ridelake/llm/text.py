@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,28 @@ def release_memory() -> None:
         trim(0)
 
 
+_kept: dict[str, list[Callable]] = {}
+
+
+def kept_in_worker(function: Callable) -> Callable:
+    """Cache the last result of ``function`` until a function of another module that is cached this way is called.
+
+    Workers outlive the operator that started them; so they hold the vocabularies and models of one operator at a time.
+    """
+    cached = lru_cache(maxsize=1)(function)
+    _kept.setdefault(function.__module__, []).append(cached)
+
+    @wraps(function)
+    def call(*arguments):
+        for module, others in _kept.items():
+            if module != function.__module__:
+                for other in others:
+                    other.cache_clear()
+        return cached(*arguments)
+
+    return call
+
+
 def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of a bounded number of rows."""
     for batch in batches:
