@@ -31,9 +31,9 @@ BLOCK_SIZE = 1024
 
 
 def transition_table(edges: DataFrame) -> DataFrame:
-    """(src, dst, p): share of ``src``'s outgoing weight that goes to ``dst``."""
+    """``edges`` and ``p``, the share of ``src``'s outgoing weight that goes to ``dst``."""
     out = Window.partitionBy("src")
-    return edges.select("src", "dst", (F.col("weight") / F.sum("weight").over(out)).alias("p"))
+    return edges.withColumn("p", F.col("weight") / F.sum("weight").over(out))
 
 
 def squarings_needed(damping: float, tol: float) -> int:
@@ -59,7 +59,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     index = dimension(index)
     src = index.select(F.col("id").alias("src"), F.col("i").alias("si"))
     dst = index.select(F.col("id").alias("dst"), F.col("i").alias("di"))
-    weights = transition_table(edges).join(src, "src").join(dst, "dst")
+    # Shares are of the weight that goes to nodes.
+    weights = transition_table(edges.join(src, "src").join(dst, "dst"))
     a = _block(weights.select("si", "di", F.col("p") * damping), n, n).cache()
     y = _block(index.select(F.lit(0).cast("long"), "i", F.lit(1.0)), 1, n)
     for _ in range(squarings_needed(damping, tol)):

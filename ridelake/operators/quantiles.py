@@ -1,68 +1,46 @@
 """Exact medians without gathering a column into one task.
 
-Spark's exact ``percentile`` aggregate merges every distinct value of the
-column into a single buffer.  :func:`exact_median` instead narrows a value
-window around the wanted ranks: a quantile sketch (``percentile_approx``,
-rank error at most ``1/accuracy`` of the window) proposes bounds, one count
-fixes how many rows lie below the window, and the loop repeats on the window
-until it holds at most ``max_values`` distinct values.  Only those (value,
-count) pairs reach the driver, so memory is bounded by a constant while the
-result is exact.
+Spark's exact ``percentile`` aggregate merges every distinct value of a group
+into a single buffer.  :func:`group_medians` reads the values twice instead: a
+quantile sketch first gives each group a narrow window that must hold its
+median, then values below the window are only counted, those above it are
+skipped, and those inside are counted by value and ranked.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
-MAX_VALUES = 100_000
-MAX_ROUNDS = 12
-
-
-def _select_ranks(counts: list[tuple[float, int]], ranks: tuple[int, int]) -> tuple[float, float]:
-    """Values at 1-based ``ranks`` of the multiset given by sorted (value, count) pairs."""
-    out, seen = [], 0
-    wanted = list(ranks)
-    for value, count in counts:
-        seen += count
-        while wanted and wanted[0] <= seen:
-            out.append(value)
-            wanted.pop(0)
-        if not wanted:
-            break
-    return out[0], out[1]
 
 
-def exact_median(df: DataFrame, column: str, accuracy: int = ACCURACY,
-                 max_values: int = MAX_VALUES) -> float | None:
-    """Median of the non-NULL values of ``column`` (middle pair averaged); None when empty."""
-    max_values = max(max_values, 2)
-    values = df.select(F.col(column).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    n = values.count()
-    if n == 0:
-        return None
-    ranks = ((n + 1) // 2, n // 2 + 1)
-    lo = hi = None
-    below = 0
-    for _ in range(MAX_ROUNDS):
-        window = values
-        if lo is not None:
-            window = window.filter((F.col("x") >= lo) & (F.col("x") <= hi))
-        grouped = window.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
-        if grouped.limit(max_values + 1).count() <= max_values:
-            counts = [(r.x, r.c) for r in grouped.orderBy("x").collect()]
-            a, b = _select_ranks(counts, (ranks[0] - below, ranks[1] - below))
-            return (a + b) / 2
-        m = window.count()
-        r1, r2 = ranks[0] - below, ranks[1] - below
-        margin = 2.0 * m / accuracy + 1
-        q1 = min(max((r1 - margin) / m, 0.0), 1.0)
-        q2 = min(max((r2 + margin) / m, 0.0), 1.0)
-        bounds = window.agg(F.percentile_approx("x", [q1, q2], accuracy)).first()[0]
-        new_lo, new_hi = bounds[0], bounds[1]
-        if new_lo == new_hi:
-            return new_lo
-        below += window.filter(F.col("x") < new_lo).count()
-        lo, hi = new_lo, new_hi
-    raise RuntimeError("median window did not narrow; raise max_values or accuracy")
+def group_medians(df: DataFrame, keys: Sequence[str], column: str, accuracy: int = ACCURACY) -> DataFrame:
+    """Per group: ``n`` non-NULL values of ``column`` and their ``median`` (middle pair averaged).
+
+    The sketch errs by at most ``1/accuracy`` of a group's values, and the
+    window reaches five times as far to both sides.  There should be few groups:
+    a row for each is sent to every task.
+    """
+    values = df.select(*keys, F.col(column).cast("double").alias("_x")).where("_x is not null")
+    reach = min(0.5, 5 / accuracy)
+    windows = (values.groupBy(*keys)
+               .agg(F.count("*").alias("n"), F.percentile_approx("_x", [0.5 - reach, 0.5 + reach], accuracy).alias("_w"))
+               .select(*[F.col(k).alias(f"_{k}") for k in keys], "n", "_w"))
+    same_group = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    counts = (values.join(F.broadcast(windows), same_group).where(F.col("_x") <= F.col("_w")[1])
+              .groupBy(*keys, "n", F.when(F.col("_x") >= F.col("_w")[0], F.col("_x")).alias("_x"))
+              .agg(F.count("*").alias("_c")))
+    # Values below the window are one row with a NULL value, which sorts first.
+    upto = F.sum("_c").over(Window.partitionBy(*keys).orderBy("_x"))
+    middle = [F.min(F.when(F.col("_upto") >= rank, F.col("_x"))) for rank in (F.expr("(n + 1) div 2"), F.expr("n div 2 + 1"))]
+    return (counts.withColumn("_upto", upto).groupBy(*keys, "n")
+            .agg(((middle[0] + middle[1]) / 2).alias("median")))
+
+
+def exact_median(df: DataFrame, column: str, accuracy: int = ACCURACY) -> float | None:
+    """Median of the non-NULL values of ``column``; None when there are none."""
+    row = group_medians(df.select(F.lit(0).alias("all"), column), ["all"], column, accuracy).first()
+    return row["median"] if row else None

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 RAW_TABLES = ["yellow_trips", "green_trips", "fhv_trips", "fhv_csv_lines", "taxi_zones",
-              "ride_messages"]
+              "ride_messages", "stream_progress"]
 
 
 def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:

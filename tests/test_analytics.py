@@ -74,6 +74,12 @@ def test_pagerank_matches_dense_iteration(spark):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_pagerank_ignores_edges_to_unknown_nodes(spark):
+    nodes = spark.createDataFrame([(1,), (2,)], "id long")
+    edges = spark.createDataFrame([(1, 2, 1.0), (1, 9, 3.0), (2, 1, 1.0), (9, 2, 5.0)], "src long, dst long, weight double")
+    assert all(abs(r.rank - 0.5) < 1e-12 for r in graph.pagerank(nodes, edges).collect())
+
+
 def test_zone_flow_rank_on_odd_rows(spark, odd_dir):
     got = {r.locationid: r.rank for r in network.run_zone_flow_rank(spark, odd_dir).collect()}
     ids = [r.LocationID for r in read_zones(spark, odd_dir).collect()]
@@ -142,9 +148,19 @@ def test_exact_median_narrowing_matches_numpy(spark):
     rng = np.random.default_rng(3)
     values = np.concatenate([rng.normal(10, 3, 4001), np.full(500, 10.0), rng.exponential(50, 999)])
     df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double")
-    assert exact_median(df, "x", accuracy=100, max_values=50) == float(np.median(values))
+    assert exact_median(df, "x", accuracy=100) == float(np.median(values))
     even = df.filter("x IS NULL OR x <> 10.0")
     kept = np.array([r.x for r in even.collect() if r.x is not None])
-    assert exact_median(even, "x", accuracy=100, max_values=50) == float(np.median(kept))
+    assert exact_median(even, "x", accuracy=100) == float(np.median(kept))
     ties = spark.createDataFrame([(1.0,)] * 300 + [(2.0,)] * 300, "x double")
-    assert exact_median(ties, "x", accuracy=100, max_values=1) == 1.5
+    assert exact_median(ties, "x", accuracy=100) == 1.5
+
+
+def test_group_medians_match_numpy(spark):
+    from ridelake.operators.quantiles import group_medians
+    rng = np.random.default_rng(4)
+    groups = {"a": rng.normal(0, 1, 3000), "b": np.array([2.0, 1.0]), "c": np.repeat([1.0, 5.0], 50), None: np.array([7.0])}
+    df = spark.createDataFrame([(k, float(v)) for k, values in groups.items() for v in values] + [("a", None), ("d", None)],
+                               "k string, x double")
+    got = {r.k: (r.n, r.median) for r in group_medians(df, ["k"], "x").collect()}
+    assert got == {k: (len(v), float(np.median(v))) for k, v in groups.items()}
