@@ -122,11 +122,18 @@ def drain(query_builder, checkpoint: str) -> None:
 def batch_writer(sink: str, build: Callable[[DataFrame], dict[str, DataFrame]]):
     """``foreachBatch`` function writing each named output to ``sink/<name>/batch_id=<id>``.
 
-    Overwriting the batch's own folder makes a replayed batch idempotent.
+    Overwriting the batch's own folder makes a replayed batch idempotent.  The
+    batch is computed once for all outputs.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, out in build(batch).items():
-            out.write.mode("overwrite").parquet(f"{sink}/{name}/batch_id={batch_id}")
+        outputs = build(batch)
+        if len(outputs) > 1:
+            batch.persist()
+        try:
+            for name, out in outputs.items():
+                out.write.mode("overwrite").parquet(f"{sink}/{name}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
     return write
 
 
@@ -218,8 +225,8 @@ def valid_rides(messages: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNull()).drop("reason")
 
 
-def split_rides(messages: DataFrame) -> dict[str, DataFrame]:
-    parsed = parse_json_rides(messages.filter(F.col("topic") == JSON_TOPIC))
+def split_rides(parsed: DataFrame) -> dict[str, DataFrame]:
+    """Valid rides and rejects of parsed messages."""
     return {"rides": parsed.filter(F.col("reason").isNull()).select(*RIDE_COLUMNS),
             "rejects": parsed.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)}
 
@@ -250,7 +257,8 @@ def archive(spark: SparkSession, messages: DataFrame, source: str) -> DataFrame:
 def validate(spark: SparkSession, messages: DataFrame, source: str) -> DataFrame:
     """Typed rides to one output, rejects (with a reason) to another; return the rides."""
     checkpoint, sink = stream_location(spark, "validate", source)
-    drain(messages.writeStream.foreachBatch(batch_writer(sink, split_rides)), checkpoint)
+    parsed = parse_json_rides(messages.filter(F.col("topic") == JSON_TOPIC))
+    drain(parsed.writeStream.foreachBatch(batch_writer(sink, split_rides)), checkpoint)
     return read_batches(spark, sink, "rides", _RIDES_SCHEMA).drop("batch_id")
 
 
@@ -460,8 +468,7 @@ def avro_decode(spark: SparkSession, messages: DataFrame, source: str) -> DataFr
     """Decoded rides; undecodable messages are counted, logged and kept apart."""
     checkpoint, sink = stream_location(spark, "avro_decode", source)
 
-    def build(batch: DataFrame) -> dict[str, DataFrame]:
-        decoded = decode_avro(batch)
+    def build(decoded: DataFrame) -> dict[str, DataFrame]:
         return {"rides": decoded.filter(F.col("error").isNull()).drop("error"),
                 "failures": decoded.filter(F.col("error").isNotNull()).select("partition", "offset", "error")}
 
@@ -473,7 +480,7 @@ def avro_decode(spark: SparkSession, messages: DataFrame, source: str) -> DataFr
         if failed:
             log.warning("batch %d: %d Avro messages did not decode", batch_id, failed)
 
-    drain(messages.writeStream.foreachBatch(write_and_log), checkpoint)
+    drain(decode_avro(messages).writeStream.foreachBatch(write_and_log), checkpoint)
     schema = T.StructType(_DECODED_SCHEMA.fields[:-1])
     return read_batches(spark, sink, "rides", schema).drop("batch_id")
 
