@@ -2,9 +2,10 @@ r"""Secrets in texts: credential patterns, and strings that a tokenizer finds in
 
 A byte-pair vocabulary covers ordinary words with few long tokens, while a
 random key falls apart into tokens of one or two characters.  Long strings
-that mix letters and digits are therefore tested for their characters per
-token.  Digests of known lengths, UUIDs and dotted or slashed names look
-random as well but are public identifiers; the test leaves them out.
+of letters and digits are therefore tested for their characters per token.
+Digests of known lengths, UUIDs and numbers look random as well but are public
+identifiers, and short words joined by separators have many tokens; a string
+of nothing else is no secret.
 """
 
 from __future__ import annotations
@@ -35,11 +36,11 @@ ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_STRING = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % RANDOM_LENGTH)
-# Hexadecimal digests of 128 to 512 bits, UUIDs, and names joined of words or numbers.
-KNOWN_IDENTIFIER = re.compile(
-    r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|(?:[A-Za-z]+|[0-9]+)(?:[/_=+-]+(?:[A-Za-z]+|[0-9]+))*[/_=+-]*)\Z")
+# The parts of such a string; hexadecimal digests of 128 to 512 bits and UUIDs are known identifiers.
+PART = re.compile(
+    r"(?P<known>(?<![A-Za-z0-9])(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+    r"|[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})(?![A-Za-z0-9]))"
+    r"|(?P<number>(?<![A-Za-z0-9])[0-9]+(?![A-Za-z0-9]))|[A-Za-z0-9]+")
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -55,6 +56,22 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _randomness(part: re.Match, encoding: tiktoken.Encoding) -> float:
+    """Above 0 for a part that the vocabulary covers badly, by how much it has too many tokens."""
+    if part["known"]:
+        return -float(len(part[0]))
+    if part["number"]:
+        return 0.0
+    tokens = len(encoding.encode_ordinary(part[0]))
+    excess = RANDOM_RATIO * tokens - len(part[0])
+    return excess if tokens > 1 else min(0.0, excess)
+
+
+def _is_random(string: str, encoding: tiktoken.Encoding) -> bool:
+    return (len(string) < RANDOM_RATIO * len(encoding.encode_ordinary(string))
+            and any(_randomness(part, encoding) > 0 for part in PART.finditer(string)))
+
+
 def secret_spans(text: str, vocabulary: str) -> list[tuple[str, int, int]]:
     """Kind, start and end (code points, end exclusive) of every secret, by start and then kind."""
     found = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if m.end(2) - m.start(2) >= 6]
@@ -64,7 +81,7 @@ def secret_spans(text: str, vocabulary: str) -> list[tuple[str, int, int]]:
     for m in CANDIDATE.finditer(text):
         if any(start <= m.start() and m.end() <= end for _, start, end in matched):
             continue  # a pattern has it already
-        if not KNOWN_IDENTIFIER.match(m[0]) and len(m[0]) < RANDOM_RATIO * len(_encoding(vocabulary).encode_ordinary(m[0])):
+        if _is_random(m[0], _encoding(vocabulary)):
             found.append(("random", *m.span()))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 

@@ -138,6 +138,16 @@ def test_secrets_are_found_and_removed():
         assert secret_scan.secret_spans(clean, vocabulary) == []
 
 
+def test_random_keys_without_digits_are_secrets():
+    # The keys are made up for the test.
+    vocabulary, rng = secret_scan.default_vocabulary(), random.Random(4)
+    for _ in range(50):
+        key = "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", k=24))
+        assert secret_scan.secret_spans(f"see {key}.", vocabulary) == [("random", 4, 28)]
+    for clean in ("to-be-or-not-to-be-is-it", "a/b/c/d/e/f/g/h/i/j/k/l", "AbstractSingletonProxyFactoryBean"):
+        assert secret_scan.secret_spans(clean, vocabulary) == []
+
+
 def test_toxicity_and_its_sentences(spark):
     rng = random.Random(7)
     words = [f"{a}{b}" for a in "bdfgklm" for b in ("ar", "en", "ill", "ost")]
