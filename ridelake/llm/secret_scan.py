@@ -5,7 +5,8 @@ random key falls apart into tokens of one or two characters.  Long strings
 of letters and digits are therefore tested for their characters per token.
 Digests of known lengths, UUIDs and numbers look random as well but are public
 identifiers, and short words joined by separators have many tokens; a string
-of nothing else is no secret.
+of nothing else is no secret.  Separators cut a string into parts, so that
+words before or after a key don't hide it.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Strings of at least this many characters are secrets when they have fewer characters per token than this.
 RANDOM_LENGTH, RANDOM_RATIO = 20, 2.0
+# Shorter parts next to a random one belong to it: a key in base 64 holds separators itself.
+WORD_LENGTH = 3
 
 # Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -67,9 +70,41 @@ def _randomness(part: re.Match, encoding: tiktoken.Encoding) -> float:
     return excess if tokens > 1 else min(0.0, excess)
 
 
-def _is_random(string: str, encoding: tiktoken.Encoding) -> bool:
-    return (len(string) < RANDOM_RATIO * len(encoding.encode_ordinary(string))
-            and any(_randomness(part, encoding) > 0 for part in PART.finditer(string)))
+def _best_runs(scores: Sequence[float]) -> list[tuple[int, int]]:
+    """First and last index of all runs whose sum no longer, shorter or neighbouring run exceeds, in linear time."""
+    runs: list[tuple[int, int, float, float, int]] = []  # first, last, sums before and after, last run with a smaller sum before
+    total = 0.0
+    for k, score in enumerate(scores):
+        before, total = total, total + score
+        if score <= 0:
+            continue
+        first = k
+        while True:
+            j = len(runs) - 1
+            while j >= 0 and runs[j][2] >= before:
+                j = runs[j][4]
+            if j < 0 or runs[j][3] >= total:
+                break
+            first, before = runs[j][0], runs[j][2]
+            del runs[j:]
+        runs.append((first, k, before, total, j))
+    return [run[:2] for run in runs]
+
+
+def _random_spans(string: str, encoding: tiktoken.Encoding) -> list[tuple[int, int]]:
+    """Where ``string`` is random: its runs of badly covered parts, or all of it when only the whole is long enough."""
+    parts = list(PART.finditer(string))
+    runs = []
+    for a, b in _best_runs([_randomness(part, encoding) for part in parts]):
+        while a and len(parts[a - 1][0]) < WORD_LENGTH:
+            a -= 1
+        while b < len(parts) - 1 and len(parts[b + 1][0]) < WORD_LENGTH:
+            b += 1
+        runs.append((parts[a].start() if a else 0, parts[b].end() if b < len(parts) - 1 else len(string)))
+    spans = [(start, end) for start, end in runs if end - start >= RANDOM_LENGTH]
+    if runs and not spans and len(string) < RANDOM_RATIO * len(encoding.encode_ordinary(string)):
+        return [(0, len(string))]
+    return spans
 
 
 def secret_spans(text: str, vocabulary: str) -> list[tuple[str, int, int]]:
@@ -81,8 +116,10 @@ def secret_spans(text: str, vocabulary: str) -> list[tuple[str, int, int]]:
     for m in CANDIDATE.finditer(text):
         if any(start <= m.start() and m.end() <= end for _, start, end in matched):
             continue  # a pattern has it already
-        if _is_random(m[0], _encoding(vocabulary)):
-            found.append(("random", *m.span()))
+        for start, end in _random_spans(m[0], _encoding(vocabulary)):
+            start, end = m.start() + start, m.start() + end
+            if not any(low <= start and end <= high for _, low, high in matched):
+                found.append(("random", start, end))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

@@ -148,6 +148,18 @@ def test_random_keys_without_digits_are_secrets():
         assert secret_scan.secret_spans(clean, vocabulary) == []
 
 
+def test_words_joined_to_a_random_key_do_not_hide_it():
+    # The keys and addresses are made up for the test.
+    vocabulary, rng = secret_scan.default_vocabulary(), random.Random(6)
+    for before in ("com/services/notifications/", "authorization_key="):
+        for _ in range(50):
+            key = "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=24))
+            text = f"{before}{key}/messages/archive {before}"
+            assert secret_scan.secret_spans(text, vocabulary) == [("random", len(before), len(before) + 24)]
+    assert secret_scan.secret_spans("images/550e8400-e29b-41d4-a716-446655440000/large", vocabulary) == []
+    assert secret_scan._best_runs([1, -5, 3, -1, 2, -9, 0, 4]) == [(0, 0), (2, 4), (7, 7)]
+
+
 def test_toxicity_and_its_sentences(spark):
     rng = random.Random(7)
     words = [f"{a}{b}" for a in "bdfgklm" for b in ("ar", "en", "ill", "ost")]
