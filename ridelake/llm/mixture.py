@@ -10,7 +10,8 @@ what a full shuffle would give it while the quotas stay exact.  Each shard
 takes its own blocks of the source's block permutation and is shuffled
 by itself.
 
-Only one row per source, and the plan of blocks, pass through the driver.
+Only one row per source, the plan of blocks, and the places of documents that
+fill the gap before a very long one pass through the driver.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ WEIGHTS, MOST_COPIES = (5.0, 2.0, 1.0), 3
 SHARD_WORDS, SHARD_BLOCKS = 10_000_000, 16
 # A partial pass ends at a point of the random order found in this many steps of 1024 intervals each.  The last few
 # documents' worth of words comes from those of the next candidates whose sizes add up best.
-STEPS, RESERVE, CANDIDATES = 3, 8.0, 32
+PLACE_BITS, STEPS, RESERVE, CANDIDATES = 60, 3, 8.0, 32
 
 DRAWS = "array<struct<shard:int,position:long>>"
 
@@ -81,44 +82,91 @@ def count_words(docs: DataFrame, text_column: str = "text", kept: Sequence[str]
     return rows.mapInArrow(run, columns_ddl(rows.select(*kept)) + ", size long")
 
 
-def _partial_passes(sized: DataFrame, wanted: dict[int, tuple[float, float]]) -> tuple[dict[int, int], dict[int, set[int]]]:
-    """Where each source's partial pass ends in the random order, and single documents that complete it.
+def _advance(sized: DataFrame, begins: dict[int, int], left: dict[int, float],
+             most: dict[int, float]) -> tuple[dict[int, int], dict[int, float]]:
+    """Where passes from ``begins`` stop before taking more than ``left`` words, and what is then left of these.
 
-    ``wanted`` has each source's words and its mean document size; a few documents' worth is left to the single ones.
+    Documents of more than ``most`` words are passed over.
     """
-    if not wanted:
-        return {}, {}
-    spark, bits = sized.sparkSession, 60
-    ends, left = dict.fromkeys(wanted, 0), {s: max(0.0, words - RESERVE * mean) for s, (words, mean) in wanted.items()}
+    ends, left, bits = dict(begins), {s: left[s] for s in begins}, PLACE_BITS
     for _ in range(STEPS):
         bits -= 10
-        starts = spark.createDataFrame(list(ends.items()), "source_index int, begin long")
-        counts = (sized.join(F.broadcast(starts), "source_index")  # a row per source
+        starts = sized.sparkSession.createDataFrame([(s, end, most[s]) for s, end in ends.items()],
+                                                    "source_index int, begin long, most double")
+        counts = (sized.join(F.broadcast(starts), "source_index").where("size <= most")  # a row per source
                   .where((F.col("place") >= F.col("begin")) & (F.col("place") < F.col("begin") + (1 << (bits + 10))))
                   .groupBy("source_index", F.expr(f"shiftright(place - begin, {bits})").alias("interval"))
                   .agg(F.sum("size")).collect())
-        by_source: dict[int, dict[int, int]] = {}
+        by_source: dict[int, dict[int, int]] = {s: {} for s in ends}
         for source, interval, words in counts:
-            by_source.setdefault(source, {})[interval] = words
+            by_source[source][interval] = words
         for source, intervals in by_source.items():
             at = 0
             while at < 1023 and intervals.get(at, 0) <= left[source]:
                 left[source] -= intervals.get(at, 0)
                 at += 1
             ends[source] += at << bits
-    starts = spark.createDataFrame(list(ends.items()), "source_index int, begin long")
-    order = Window.partitionBy("source_index").orderBy("place")
-    following = (sized.join(F.broadcast(starts), "source_index").where("place >= begin and size > 0")
-                 .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= CANDIDATES)
-                 .select("source_index", "place", "size").collect())
-    singles = {}
-    for source, (words, mean) in wanted.items():
-        places, sizes = [row[1] for row in following if row[0] == source], [row[2] for row in following if row[0] == source]
-        chosen = closest_subset(sizes, round(left[source] + min(words, RESERVE * mean)))
-        singles[source] = {places[i] for i in chosen}
+    return ends, left
+
+
+def _partial_passes(sized: DataFrame, wanted: dict[int, tuple[float, float]]) -> tuple[dict[int, int], dict[int, set[int]]]:
+    """Where each source's partial pass ends in the random order, and single documents that complete it.
+
+    ``wanted`` has each source's words and its mean document size; a few documents' worth is left to the single ones.
+    Where a long document ends a pass so early that the next candidates can't make up for it, the pass goes on behind it
+    with documents of at most half of the missing words, so that every such round shrinks these by a quarter or more.
+    """
+    if not wanted:
+        return {}, {}
+    spark, step = sized.sparkSession, 1 << (PLACE_BITS - 10 * STEPS)
+    ends, left = _advance(sized, dict.fromkeys(wanted, 0), {s: max(0.0, words - RESERVE * mean) for s, (words, mean) in wanted.items()},
+                          dict.fromkeys(wanted, float("inf")))
+    goals = {s: left[s] + min(words, RESERVE * mean) for s, (words, mean) in wanted.items()}
+    resume, singles, todo = {s: end + step for s, end in ends.items()}, {s: set() for s in wanted}, set(wanted)
+    while todo:
+        short = {}
+        for source, candidates in _next_documents(sized, {s: (ends[s], resume[s], goals[s]) for s in todo}, singles).items():
+            words = sum(size for _, size in candidates)
+            if len(candidates) == CANDIDATES and words < goals[source] and resume[source] < 1 << PLACE_BITS:
+                short[source] = RESERVE * words / CANDIDATES
+            else:
+                chosen = closest_subset([size for _, size in candidates], round(goals[source]))
+                singles[source] |= {candidates[i][0] for i in chosen}
+        if short:
+            most = {s: goals[s] / 2 for s in short}
+            stops, left = _advance(sized, {s: resume[s] for s in short}, {s: goals[s] - kept for s, kept in short.items()}, most)
+            ranges = spark.createDataFrame([(s, resume[s], stops[s], most[s]) for s in short],
+                                           "source_index int, begin long, stop long, most double")
+            taken = (sized.join(F.broadcast(ranges), "source_index")  # fewer than the long document has words
+                     .where("place >= begin and place < stop and size > 0 and size <= most").select("source_index", "place"))
+            for source, place in taken.collect():
+                singles[source].add(place)
+            resume |= {s: stop + step for s, stop in stops.items()}
+            goals |= {s: left[s] + kept for s, kept in short.items()}
+        todo = set(short)
     return ends, singles
 
 
+def _next_documents(sized: DataFrame, starts: dict[int, tuple[int, int, float]],
+                    taken: dict[int, set[int]]) -> dict[int, list[tuple[int, int]]]:
+    """Places and sizes of the next documents that are not taken; ``starts`` has where each source's first pass ended,
+    where its pass goes on (documents before that come last), and the missing words, which no document exceeds twofold."""
+    spark = sized.sparkSession
+    table = spark.createDataFrame([(s, *start) for s, start in starts.items()],
+                                  "source_index int, begin long, resume long, goal double")
+    rows = sized.join(F.broadcast(table), "source_index").where("place >= begin and size > 0 and size <= 2 * goal")
+    places = [(s, place) for s in starts for place in taken[s]]
+    if places:
+        rows = rows.join(F.broadcast(spark.createDataFrame(places, "source_index int, place long")),
+                         ["source_index", "place"], "left_anti")
+    order = Window.partitionBy("source_index").orderBy(F.col("place") < F.col("resume"), "place")
+    found = {s: [] for s in starts}
+    for source, place, size in (rows.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= CANDIDATES)
+                                .select("source_index", "place", "size").collect()):
+        found[source].append((place, size))
+    return found
+
+
 def closest_subset(sizes: Sequence[int], goal: int) -> list[int]:
     """Indices of sizes whose sum comes closest to ``goal``."""
     sums = [1]  # bit n: a sum of n can be reached with the sizes so far
@@ -149,7 +197,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     spark = docs.sparkSession
     prepare_workers(spark)
     source = F.col(source_column).cast("string")
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), source, F.col(id_column)), 4)
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), source, F.col(id_column)), 64 - PLACE_BITS)
     sized = saved(count_words(docs.select(F.col(text_column).alias("text"), source.alias("source"), place.alias("place")),
                               kept=("source", "place")))
     totals = sorted(sized.groupBy("source").agg(F.sum("size"), F.count("*")).collect(),

@@ -102,6 +102,16 @@ def test_mixture_meets_targets(docs, spark):
     assert mixture.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_a_very_long_document_does_not_end_a_source_early(spark):
+    rows = [(i, "w " * 40, "a") for i in range(600)] + [(600, "w " * 20_000, "a")] + [(700 + i, "w " * 40, "b") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(2):
+        drawn = mixture.mix_sources(docs, kept=("doc_id", "source"), seed=seed).collect()
+        for source in "ab":
+            taken = sum(len(r.draws) * (20_000 if r.doc_id == 600 else 40) for r in drawn if r.source == source)
+            assert abs(taken - next(r.target for r in drawn if r.source == source)) <= 40
+
+
 def test_shares_are_capped_and_blocks_are_dealt_whole():
     assert mixture.share_words([100, 10, 90], [5, 2, 1], 3).tolist() == pytest.approx([141.6667, 30, 28.3333], abs=1e-3)
     dealt = mixture.deal_blocks([40, 7, 1], 6, np.random.default_rng(0))
