@@ -31,8 +31,10 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog button fieldset head".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog button fieldset".split())
 CONTENT_TAGS = frozenset(("article", "main"))
+# Boilerplate by their tag, but some sites put the whole page into one.
+WRAPPING_TAGS = frozenset(("form", "fieldset"))
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-?bar|nav\w*|menu\w*|breadcrumbs?|footer"
     r"|comments?|respond|disqus|cookies?|consent|gdpr|notices?|popup|modal|newsletter|subscri\w*|sign-?up|log-?in|related|recommend\w*"
@@ -43,6 +45,8 @@ CONTENT_NAMES = re.compile(r"(?:^|[^a-z])(?:article|content|main|post|entry|stor
 # Evidence in log odds that a block is content, and the cost of parting neighbours and blocks of one parent.
 IN_BOILERPLATE, IN_CONTENT, CONTENT_NAME, PER_WORD, MOST_WORDS, LINKED, START = -9.0, 4.0, 1.5, 0.08, 25, -4.0, -1.0
 NEIGHBOURS, SIBLINGS = 0.6, 0.6
+# An element with most of the page's text wraps the page if less than this share of it is content elsewhere.
+ELSEWHERE = 0.1
 
 
 @dataclass(slots=True)
@@ -52,25 +56,41 @@ class Block:
     score: float
 
 
+@dataclass(slots=True)
+class Element:
+    tag: str
+    parent: int
+    boilerplate: bool
+    evidence: float  # for content, by its own tag and names
+    content: int  # 2 in an article or main element, 1 in one with a telling name, 0 elsewhere
+    size: int = 0  # characters of text, of text in article or main elements, and of all content
+    in_article: int = 0
+    in_content: int = 0
+
+
 def page_blocks(page: str) -> list[Block]:
     """Text blocks in page order, each with its parent element and its evidence for being content."""
     blocks: list[Block] = []
-    stack = [("", 0, START)]  # open block elements: tag, number and evidence that their blocks inherit
+    elements = [Element("", 0, False, START, 0)]
+    stack = [0]  # open block elements
     parts: list[str] = []
-    opened, links, linked = 0, 0, 0
+    links, linked = 0, 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             share = min(1.0, linked / len(text))
-            score = stack[-1][2] + PER_WORD * min(MOST_WORDS, text.count(" ") + 1) + LINKED * share
-            blocks.append(Block(text, stack[-1][1], score))
+            blocks.append(Block(text, stack[-1], PER_WORD * min(MOST_WORDS, text.count(" ") + 1) + LINKED * share))
         parts.clear()
         linked = 0
 
     for token in TOKEN.finditer(page):
         text, tag = token["text"], token["tag"]
+        if elements[stack[-1]].tag == "head" and (
+                text and not text.isspace() or tag and not token["end"] and tag.lower() not in VOID):
+            close_block()
+            stack.pop()  # its end tag is optional
         if text is not None:
             parts.append(text)
             linked += len(text) if links else 0
@@ -86,31 +106,56 @@ def page_blocks(page: str) -> list[Block]:
             continue
         close_block()
         if token["end"]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
+            depth = next((k for k in range(len(stack) - 1, 0, -1) if elements[stack[k]].tag == tag), 0)
             if depth:
                 del stack[depth:]
             links = 0
         elif tag not in VOID:
-            if tag == "p" and stack[-1][0] == "p" or tag in ("li", "tr", "td", "dt", "dd") and stack[-1][0] == tag:
+            if tag in ("p", "li", "tr", "td", "dt", "dd") and elements[stack[-1]].tag == tag:
                 stack.pop()
-            opened += 1
-            stack.append((tag, opened, stack[-1][2] + _evidence(tag, token["attributes"], stack)))
+            boilerplate, evidence = _evidence(tag, token["attributes"], any(elements[k].tag in CONTENT_TAGS for k in stack))
+            content = elements[stack[-1]].content
+            content = 0 if boilerplate else 2 if tag in CONTENT_TAGS else max(content, 1) if evidence else content
+            elements.append(Element(tag, stack[-1], boilerplate, evidence, content))
+            stack.append(len(elements) - 1)
     close_block()
+    _add_inherited(blocks, elements)
     return blocks
 
 
-def _evidence(tag: str, attributes: str, stack: list[tuple[str, int, float]]) -> float:
-    inside = any(t in CONTENT_TAGS for t, _, _ in stack)  # a header there is the article's own
-    if tag in BOILERPLATE_TAGS or tag == "header" and not inside:
-        return IN_BOILERPLATE
+def _add_inherited(blocks: list[Block], elements: list[Element]) -> None:
+    """Add the evidence of all elements around a block to its score; what wraps the page's content is no boilerplate."""
+    for block in blocks:
+        element, size = elements[block.parent], len(block.text)
+        element.size += size
+        element.in_article += size * (element.content == 2)
+        element.in_content += size * (element.content > 0)
+    for element in reversed(elements[1:]):
+        around = elements[element.parent]
+        around.size += element.size
+        around.in_article += element.in_article
+        around.in_content += element.in_content
+    page, inherited = elements[0], [START]
+    for element in elements[1:]:
+        wraps = 2 * element.in_article > page.in_article or (
+            2 * element.size > page.size and page.in_content - element.in_content < ELSEWHERE * page.size
+            and (element.tag in WRAPPING_TAGS or element.tag not in BOILERPLATE_TAGS))
+        inherited.append(inherited[element.parent] + (IN_BOILERPLATE if element.boilerplate and not wraps else element.evidence))
+    for block in blocks:
+        block.score += inherited[block.parent]
+
+
+def _evidence(tag: str, attributes: str, inside: bool) -> tuple[bool, float]:
+    """Whether an element looks like boilerplate, and else its evidence for content; a header ``inside`` an article is its own."""
+    boilerplate = tag in BOILERPLATE_TAGS or tag == "header" and not inside
     evidence = IN_CONTENT if tag in CONTENT_TAGS else 0.0
     if attributes and tag not in ("html", "body"):
         names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
         if names and (BOILERPLATE_NAMES.search(names) or not inside and HEADER_NAMES.search(names)):
-            return IN_BOILERPLATE
+            boilerplate = True
         if names and CONTENT_NAMES.search(names):
             evidence += CONTENT_NAME
-    return evidence
+    return boilerplate, evidence
 
 
 def cheapest_labels(scores: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:

@@ -89,3 +89,19 @@ def test_main_text_of_pages(spark):
     texts = {r.page_id: r.text for r in main_text.extract_main_text(rows).collect()}
     assert texts[1] == "Fish & chips\nA long paragraph about food that goes on.\nShort.\nLast <line> of the article."
     assert texts[2] == texts[3] == ""
+
+
+@pytest.mark.parametrize("page", [
+    "<body><form id=aspnetForm>{menu}<article>{text}</article>{end}</form>",
+    "<body><form id=aspnetForm>{menu}<div id=content>{text}</div>{end}</form>",
+    "<body>{menu}<div class='has-sidebar'><article>{text}</article><aside>Other stories</aside></div>{end}",
+    "<body>{menu}<main><h1></h1><div class='has-sidebar'>{text}</div></main>{end}",
+    "<html><head><meta charset=utf-8><title>T</title><body>{menu}<article>{text}</article>{end}",
+    "<head><title>T</title>{menu}<div class=post>{text}</div>{end}",
+    "<body>{menu}<article>{text}</article><section id=comments><div class=text>{comment}</div></section>{end}",
+])
+def test_wrappers_do_not_hide_the_main_text(page):
+    lines = [f"Paragraph {i} tells at some length how the fish was caught, cleaned, fried and finally eaten." for i in range(4)]
+    page = page.format(menu="<nav><a href=/>Home</a></nav>", text="".join(f"<p>{line}</p>" for line in lines),
+                       comment="I liked this text a lot and would read more of it. " * 20, end="<footer>All rights reserved</footer>")
+    assert main_text.extract_text(page) == "\n".join(lines)
