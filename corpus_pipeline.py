@@ -22,9 +22,12 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without text in any language that the labelled documents teach."""
-    found = identify_languages(docs, fit_languages(docs), kept=COLUMNS)
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*COLUMNS)
+    """Drop documents without a letter, and give those without a language the one that the labelled documents predict."""
+    model = fit_languages(docs)
+    if not model.languages:  # no document is labelled
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
+    found = identify_languages(docs, model, kept=COLUMNS).where(F.col("lang_pred") != UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

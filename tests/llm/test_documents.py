@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ridelake.llm import jaccard, language, mixture, packing, quality, secret_scan, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component_id string"
@@ -148,6 +149,17 @@ def test_secrets_are_found_and_removed():
         assert secret_scan.secret_spans(clean, vocabulary) == []
 
 
+def test_documents_without_a_language_get_the_predicted_one(spark):
+    rng, syllables = random.Random(5), {"aa": ["tho", "wen", "ing", "ster"], "bb": ["ção", "élo", "qui", "reau"]}
+    rows = [(i, sentence(rng, [a + b for a in s for b in s], 12), name if i < 60 else None, "s", 1)
+            for i, (name, s) in enumerate([*syllables.items()] * 40)] + [(80, "12 + ?", "aa", "s", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert {r.doc_id: r.lang for r in kept} == {i: ("aa", "bb")[i % 2] for i in range(80)}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == 80
+
+
 def test_random_keys_without_digits_are_secrets():
     # The keys are made up for the test.
     vocabulary, rng = secret_scan.default_vocabulary(), random.Random(4)
