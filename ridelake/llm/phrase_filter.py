@@ -51,6 +51,13 @@ def _unscrambled(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def as_one(limbs: list[np.ndarray]) -> np.ndarray:
+    """One value per n-gram, to compare n-grams with each other."""
+    if len(limbs) == 1:
+        return limbs[0]
+    return np.stack(limbs, axis=1).view([(str(at), _U64) for at in range(len(limbs))]).ravel()
+
+
 @dataclass(frozen=True)
 class Packing:
     """How n-grams of ``length`` words, each a number of ``word_bits`` bits, lie in 64-bit limbs."""

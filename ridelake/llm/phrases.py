@@ -4,14 +4,15 @@ Counting is exact and covers every phrase of up to five words.  Texts are first
 written as blocks of word numbers with a dictionary each.  Words too rare for
 any wanted phrase are known from the dictionaries' sums, and the others get
 numbers that hold for all blocks; so no task needs the whole vocabulary.  Each
-block then counts its phrases in compact filters (:mod:`phrase_filter`), which
-are merged by ranges of their entries.
+block then counts its pairs of words in compact filters (:mod:`phrase_filter`),
+which are merged by ranges of their entries.  Longer phrases are counted in the
+same way where all their pairs are common, since no others can be.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import saved
-from ridelake.llm.phrase_filter import Packing, PhraseFilter, from_planes, to_planes
+from ridelake.llm.phrase_filter import Packing, PhraseFilter, as_one, from_planes, to_planes
 from ridelake.llm.text import SPACE, WORD, find_words, gathered, prepare_workers, text_slices
 from ridelake.operators.joins import dimension
 from ridelake.session import remove_run_folder, run_folder
@@ -32,10 +33,10 @@ PER_LANGUAGE = 2000
 UNKNOWN = "und"
 PHRASE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 # A block holds texts of about this many bytes (or one longer text).
-BLOCK_BYTES = 8 << 20
-# Words whose phrases of one length meet in one task when filters are merged, and the most ranges a filter is cut into at once.
+BLOCK_BYTES = 16 << 20
+# Words whose phrases of one length meet in one group when filters are merged, and dictionary rows that do.
 SEGMENT_WORDS = 1 << 22
-STEP_BITS = 11
+SHARE_ROWS = 1 << 20
 
 _CLASSES = np.full(256, WORD, np.uint8)
 _CLASSES[list(b"\x20\x09" + PHRASE_ENDS)] = SPACE
@@ -81,7 +82,7 @@ def _block(number: int, parts: list[tuple[pa.Array, np.ndarray, np.ndarray]], la
 _NAMES = [field.split()[0] for field in ENCODED.split(", ")]
 
 
-def encoded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def encoded_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Blocks of the texts (second column) of a task; the first column names their languages."""
     number, size, parts, langs = TaskContext.get().partitionId() << 32, 0, [], {}
     for batch in batches:
@@ -90,88 +91,120 @@ def encoded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             words, text, new = _slice_words(data, offsets)
             parts.append((words, codes[first:end][text], new))
             size += len(data)
-            if size >= BLOCK_BYTES:
+            if size >= block_bytes:
                 yield from _block(number, parts, list(langs))
                 number, size, parts = number + 1, 0, []
     if parts:
         yield from _block(number, parts, list(langs))
 
 
-def _filter_rows(found: list[PhraseFilter], bits: int, origin: int) -> pa.Table:
-    rows = [{"length": f.packing.length, "segment": segment, "origin": origin, "entries": len(part.counts),
-             "filter": part.to_bytes(min(bits, f.packing.width))}
-            for f in found for segment, part in f.segments(min(bits, f.packing.width))]
-    return pa.Table.from_pylist(rows, pa.schema([("length", pa.int32()), ("segment", pa.int64()), ("origin", pa.int64()),
-                                                 ("entries", pa.int64()), ("filter", pa.list_(pa.binary()))]))
+def _numbered_words(dictionary: DataFrame, minimum: int) -> DataFrame:
+    """Numbers from 1, with few gaps, for the words that occur often enough.
 
-
-FILTERS = "length int, segment long, origin long, entries long, filter array<binary>"
-
-
-def _counted(sequences: DataFrame, places: DataFrame, longest: int, word_bits: int, bits: int) -> DataFrame:
-    """Filters of each block's phrases, cut into segments by ``bits``; ``places`` has each block's numbers of common words."""
+    Returns two kinds of rows: ``lang``, ``word``, ``count`` and ``number`` of
+    each such word, and for a block and a share of the words (``entries``)
+    their places in the block's dictionary and their numbers.
+    """
+    shares = math.ceil(max(dictionary.count(), 1) / SHARE_ROWS)
+
+    def number(rows: pa.Table) -> pa.Table:
+        share, block = rows["share"][0].as_py(), rows["block"].to_numpy()
+        lang, word = (rows[name].combine_chunks().dictionary_encode() for name in ("lang", "word"))
+        pairs = lang.indices.to_numpy().astype(np.int64) * len(word.dictionary) + word.indices.to_numpy()
+        _, first, pair = np.unique(pairs, return_index=True, return_inverse=True)
+        counts = np.zeros(len(first), np.int64)
+        np.add.at(counts, pair, rows["count"].to_numpy())
+        common = counts >= minimum
+        numbers = (np.cumsum(common) - 1) * shares + share + 1
+        known = pa.array(first[common])
+        words = pa.table({"lang": lang.take(known).cast(pa.string()), "word": word.take(known).cast(pa.string()),
+                          "count": counts[common], "number": numbers[common]})
+        kept = np.flatnonzero(common[pair])
+        kept = kept[np.argsort(block[kept], kind="stable")]
+        starts = np.flatnonzero(np.diff(block[kept], prepend=-1))
+        places = rows["place"].to_numpy()
+        parts = [{"block": int(block[part[0]]), "entries": len(part), "places": to_planes(places[part]),
+                  "numbers": to_planes(numbers[pair[part]])} for part in np.split(kept, starts[1:]) if len(part)]
+        parts = pa.Table.from_pylist(parts, pa.schema([("block", pa.int64()), ("entries", pa.int64()),
+                                                       ("places", pa.binary()), ("numbers", pa.binary())]))
+        return pa.concat_tables([words, parts], promote_options="default")
+
+    dealt = dictionary.withColumn("share", F.pmod(F.xxhash64("lang", "word"), F.lit(shares)))
+    return saved(dealt.groupBy("share").applyInArrow(number, (
+        "lang string, word string, count long, number long, block long, entries long, places binary, numbers binary")))
+
+
+def _phrase_starts(words: pa.Table, numbers: pa.Table, word_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's words by number (0: a rare word, or the end of a phrase), and where two words may begin a common phrase.
+
+    ``numbers`` has rows with numbers of words, and rows with filters of common pairs if these are known.
+    """
+    sequence = from_planes(words["words"][0].as_py(), words["length"][0].as_py()).astype(np.int64)
+    number, pairs = np.zeros(sequence.max(initial=0) + 1, np.int64), []
+    for row in numbers.to_pylist():
+        if row["filter"] is None:
+            number[from_planes(row["places"], row["entries"]).astype(np.int64)] = from_planes(row["numbers"], row["entries"])
+        else:
+            pairs.append([from_planes(limb, row["entries"]) for limb in row["filter"]])
+    sequence = number[sequence]
+    starts = np.flatnonzero((sequence[:-1] > 0) & (sequence[1:] > 0))
+    if pairs:
+        packing = Packing(2, word_bits)
+        here = as_one(packing.pack([sequence[starts], sequence[starts + 1]]))
+        starts = starts[np.isin(here, as_one([np.concatenate(limb) for limb in zip(*pairs)]))]
+    return sequence, starts
+
+
+def _counted(sequences: DataFrame, numbers: DataFrame, lengths: range, word_bits: int, bits: int) -> DataFrame:
+    """Filters of each block's phrases of some lengths, cut into segments by the upper ``bits``."""
     def count(words: pa.Table, numbers: pa.Table) -> pa.Table:
-        length = words["length"][0].as_py()
-        sequence = from_planes(words["words"][0].as_py(), length).astype(np.int64)
-        number = np.zeros(sequence.max(initial=0) + 1, np.int64)
-        number[numbers["place"].to_numpy()] = numbers["number"].to_numpy()
-        sequence = number[sequence]  # rare words end phrases too
-        starts, found = np.flatnonzero(sequence), []
-        for size in range(2, longest + 1):
-            starts = starts[starts + size <= length]
-            starts = starts[sequence[starts + size - 1] > 0]
-            packing = Packing(size, word_bits)
-            found.append(PhraseFilter.of(packing, packing.pack([sequence[starts + at] for at in range(size)])))
-        return _filter_rows(found, bits, words["block"][0].as_py())
-
-    return sequences.groupBy("block").cogroup(places.groupBy("block")).applyInArrow(count, FILTERS)
-
-
-def _read_filters(rows: pa.Table, word_bits: int, bits: int) -> PhraseFilter:
-    packing = Packing(rows["length"][0].as_py(), word_bits)
-    segment, bits = rows["segment"][0].as_py(), min(bits, packing.width)
-    return PhraseFilter.merged([PhraseFilter.from_bytes(packing, bits, segment, entries, data.as_py())
-                                for entries, data in zip(rows["entries"].to_pylist(), rows["filter"])])
-
-
-def _cut_further(word_bits: int, bits: int, finer: int) -> Callable:
-    """A function that merges filters of ``bits`` and cuts the result by ``finer`` bits."""
-    def refine(rows: pa.Table) -> pa.Table:
-        return _filter_rows([_read_filters(rows, word_bits, bits)], finer, rows["group"][0].as_py())
-
-    return refine
-
-
-def _frequent(filters: DataFrame, total: int, word_bits: int, bits: int, wanted: int, minimum: int,
-              segment_words: int, step_bits: int) -> DataFrame:
-    """Merge all filters and return the phrases that occur at least ``minimum`` times, as arrays of word numbers.
-
-    Where more segments are wanted than filters were cut into, groups of
-    filters are merged and cut further first; so their parts stay large.
+        sequence, starts = _phrase_starts(words, numbers, word_bits)
+        paired = np.zeros(len(sequence), bool)
+        paired[starts] = True
+        rows, schema = [], pa.schema([("length", pa.int32()), ("segment", pa.int64()), ("block", pa.int64()),
+                                      ("entries", pa.int64()), ("filter", pa.list_(pa.binary()))])
+        for size in range(2, lengths.stop):
+            if size > 2:  # every pair of neighbours must be common
+                starts = starts[starts + size <= len(sequence)]
+                starts = starts[paired[starts + size - 2]]
+            if size in lengths:
+                packing = Packing(size, word_bits)
+                found = PhraseFilter.of(packing, packing.pack([sequence[starts + at] for at in range(size)]))
+                cut = min(bits, packing.width)
+                rows += [{"length": size, "segment": segment, "block": words["block"][0].as_py(), "entries": len(part.counts),
+                          "filter": part.to_bytes(cut)} for segment, part in found.segments(cut)]
+        return pa.Table.from_pylist(rows, schema)
+
+    return sequences.groupBy("block").cogroup(numbers.groupBy("block")).applyInArrow(
+        count, "length int, segment long, block long, entries long, filter array<binary>")
+
+
+def _common_phrases(filters: DataFrame, word_bits: int, bits: int, minimum: int) -> DataFrame:
+    """Merge filters, segment by segment, and keep phrases that occur at least ``minimum`` times.
+
+    Returns two kinds of rows: a phrase's word ``numbers`` and its ``count``,
+    and for pairs also which of them each ``block`` has, as a ``filter``.
     """
-    while bits < wanted:
-        finer, groups = min(wanted, bits + step_bits), math.ceil(total / segment_words / (1 << bits))
-        filters = (filters.withColumn("group", F.pmod(F.xxhash64("origin"), F.lit(groups)))
-                   .groupBy("length", "segment", "group").applyInArrow(_cut_further(word_bits, bits, finer), FILTERS))
-        bits = finer
-
-    def decode(rows: pa.Table) -> pa.Table:
-        found = _read_filters(rows, word_bits, bits).common(minimum)
-        columns = found.packing.unpack(found.limbs)
-        numbers = np.stack(columns, axis=1).astype(np.int64)
-        bounds = np.arange(len(numbers) + 1, dtype=np.int32) * len(columns)
-        return pa.table({"numbers": pa.ListArray.from_arrays(pa.array(bounds), pa.array(numbers.ravel())),
-                         "count": pa.array(found.counts)})
-
-    return filters.groupBy("length", "segment").applyInArrow(decode, "numbers array<long>, count long")
-
-
-def _common_words(dictionary: DataFrame, minimum: int) -> DataFrame:
-    """Words that occur often enough, with a ``number`` from 1 each; numbers leave few gaps."""
-    common = saved(dictionary.groupBy("lang", "word").agg(F.sum("count").alias("count")).where(F.col("count") >= minimum))
-    tasks = common.select(F.spark_partition_id().alias("task")).agg(F.max("task")).first()[0] or 0
-    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    return common.withColumn("number", place * (tasks + 1) + F.spark_partition_id() + 1)
+    def merge(rows: pa.Table) -> pa.Table:
+        packing = Packing(rows["length"][0].as_py(), word_bits)
+        parts = [PhraseFilter.from_bytes(packing, min(bits, packing.width), row["segment"], row["entries"], row["filter"])
+                 for row in rows.to_pylist()]
+        common = PhraseFilter.merged(parts).common(minimum)
+        numbers = np.stack(packing.unpack(common.limbs), axis=1).astype(np.int64)
+        bounds = np.arange(len(numbers) + 1, dtype=np.int32) * packing.length
+        phrases = pa.table({"numbers": pa.ListArray.from_arrays(pa.array(bounds), pa.array(numbers.ravel())),
+                            "count": common.counts})
+        held = []
+        if packing.length == 2:
+            for block, part in zip(rows["block"].to_pylist(), parts):
+                kept = np.isin(as_one(part.limbs), as_one(common.limbs))
+                held.append({"block": block, "entries": int(kept.sum()), "filter": [to_planes(limb[kept]) for limb in part.limbs]})
+        held = pa.Table.from_pylist(held, pa.schema([("block", pa.int64()), ("entries", pa.int64()),
+                                                     ("filter", pa.list_(pa.binary()))]))
+        return pa.concat_tables([phrases, held], promote_options="default")
+
+    return saved(filters.groupBy("length", "segment").applyInArrow(
+        merge, "numbers array<long>, count long, block long, entries long, filter array<binary>"))
 
 
 def _scored(phrases: DataFrame, parts: DataFrame, totals: DataFrame) -> DataFrame:
@@ -192,7 +225,7 @@ def _scored(phrases: DataFrame, parts: DataFrame, totals: DataFrame) -> DataFram
 
 
 def mine_phrases(documents: DataFrame, longest: int = LONGEST, minimum: int = MIN_COUNT, per_language: int = PER_LANGUAGE,
-                 segment_words: int = SEGMENT_WORDS, step_bits: int = STEP_BITS) -> DataFrame:
+                 segment_words: int = SEGMENT_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The strongest phrases of 2 to ``longest`` words of each language.
 
     ``documents`` has ``text`` and ``lang`` (null: ``und``); other columns are
@@ -212,21 +245,25 @@ def mine_phrases(documents: DataFrame, longest: int = LONGEST, minimum: int = MI
     prepare_workers(spark)
     folder = run_folder(spark, "phrase-blocks")
     texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    texts.mapInArrow(encoded_blocks, ENCODED).write.parquet(folder)
+    texts.mapInArrow(lambda batches: encoded_blocks(batches, block_bytes), ENCODED).write.parquet(folder)
     blocks = spark.read.schema(ENCODED)
     dictionary = blocks.parquet(folder).where("word is not null").select("block", "lang", "word", "place", "count")
     sequences = blocks.parquet(folder).where("words is not null").select("block", "length", "words")
 
     totals = saved(dictionary.groupBy("lang").agg(F.sum("count").alias("n")))
     total = totals.agg(F.sum("n")).first()[0] or 0
-    words = _common_words(dictionary, minimum)
+    bits = max(0, math.ceil(math.log2(max(total, 1) / segment_words)))
+    numbered = _numbered_words(dictionary, minimum)
+    words = numbered.where("word is not null").select("lang", "word", "count", "number")
     word_bits = max(1, (words.agg(F.max("number")).first()[0] or 0).bit_length())
-    places = dictionary.join(dimension(words.select("lang", "word", "number")), ["lang", "word"]).select("block", "place", "number")
 
-    wanted = max(0, math.ceil(math.log2(max(total, 1) / segment_words)))
-    bits = min(wanted, step_bits)
-    filters = _counted(sequences, places, longest, word_bits, bits)
-    phrases = saved(_frequent(filters, total, word_bits, bits, wanted, minimum, segment_words, step_bits))
+    numbers = numbered.where("block is not null").select("block", "entries", "places", "numbers")
+    numbers = numbers.withColumn("filter", F.lit(None).cast("array<binary>"))
+    pairs = _common_phrases(_counted(sequences, numbers, range(2, 3), word_bits, bits), word_bits, bits, minimum)
+    held = pairs.where("block is not null").select("block", "entries", "filter")
+    numbers = numbers.unionByName(held, allowMissingColumns=True)
+    longer = _common_phrases(_counted(sequences, numbers, range(3, longest + 1), word_bits, bits), word_bits, bits, minimum)
+    phrases = pairs.union(longer).where("block is null").select("numbers", "count")
     remove_run_folder(spark, folder)
 
     # A longer phrase that is as frequent contains one of one more word that is too.

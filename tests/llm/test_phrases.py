@@ -51,11 +51,13 @@ def made_documents():
     return [*texts, (None, "x"), ("", None), ("...", "z"), ("new york city " * 3000, "x"), *texts[:20]]
 
 
-@pytest.mark.parametrize("segment_words, step_bits", [(1 << 22, 11), (100, 3)])
-def test_phrases_equal_a_plain_count(spark, monkeypatch, segment_words, step_bits):
+@pytest.mark.parametrize("segment_words, share_rows, block_bytes", [(1 << 22, 1 << 20, 1 << 24), (2000, 50, 1)])
+def test_phrases_equal_a_plain_count(spark, monkeypatch, segment_words, share_rows, block_bytes):
+    monkeypatch.setattr(phrases, "SHARE_ROWS", share_rows)
     documents = made_documents()
     table = spark.createDataFrame([(t, lang, 0, "x") for t, lang in documents], "text string, lang string, count int, word string")
-    found = phrases.mine_phrases(table.repartition(5), minimum=6, per_language=150, segment_words=segment_words, step_bits=step_bits)
+    found = phrases.mine_phrases(table.repartition(5), minimum=6, per_language=150, segment_words=segment_words,
+                                 block_bytes=block_bytes)
     assert sorted(map(tuple, found.collect())) == sorted(plain_phrases(documents, 6, 150))
 
 
