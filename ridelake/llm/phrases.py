@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.components import saved
 from ridelake.llm.phrase_filter import Packing, PhraseFilter, as_one, from_planes, to_planes
-from ridelake.llm.text import SPACE, WORD, find_words, gathered, prepare_workers, text_slices
+from ridelake.llm.text import SPACE, WORD, find_words, gathered, prepare_workers, release_memory, text_slices
 from ridelake.operators.joins import dimension
 from ridelake.session import remove_run_folder, run_folder
 from ridelake.sources.tables import table_path
@@ -33,10 +33,10 @@ PER_LANGUAGE = 2000
 UNKNOWN = "und"
 PHRASE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 # A block holds texts of about this many bytes (or one longer text).
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 # Words whose phrases of one length meet in one group when filters are merged, and dictionary rows that do.
 SEGMENT_WORDS = 1 << 22
-SHARE_ROWS = 1 << 20
+SHARE_ROWS = 1 << 19
 
 _CLASSES = np.full(256, WORD, np.uint8)
 _CLASSES[list(b"\x20\x09" + PHRASE_ENDS)] = SPACE
@@ -94,6 +94,7 @@ def encoded_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Itera
             if size >= block_bytes:
                 yield from _block(number, parts, list(langs))
                 number, size, parts = number + 1, 0, []
+                release_memory()
     if parts:
         yield from _block(number, parts, list(langs))
 
@@ -108,6 +109,7 @@ def _numbered_words(dictionary: DataFrame, minimum: int) -> DataFrame:
     shares = math.ceil(max(dictionary.count(), 1) / SHARE_ROWS)
 
     def number(rows: pa.Table) -> pa.Table:
+        release_memory()
         share, block = rows["share"][0].as_py(), rows["block"].to_numpy()
         lang, word = (rows[name].combine_chunks().dictionary_encode() for name in ("lang", "word"))
         pairs = lang.indices.to_numpy().astype(np.int64) * len(word.dictionary) + word.indices.to_numpy()
@@ -158,6 +160,7 @@ def _phrase_starts(words: pa.Table, numbers: pa.Table, word_bits: int) -> tuple[
 def _counted(sequences: DataFrame, numbers: DataFrame, lengths: range, word_bits: int, bits: int) -> DataFrame:
     """Filters of each block's phrases of some lengths, cut into segments by the upper ``bits``."""
     def count(words: pa.Table, numbers: pa.Table) -> pa.Table:
+        release_memory()
         sequence, starts = _phrase_starts(words, numbers, word_bits)
         paired = np.zeros(len(sequence), bool)
         paired[starts] = True
@@ -186,6 +189,7 @@ def _common_phrases(filters: DataFrame, word_bits: int, bits: int, minimum: int)
     and for pairs also which of them each ``block`` has, as a ``filter``.
     """
     def merge(rows: pa.Table) -> pa.Table:
+        release_memory()
         packing = Packing(rows["length"][0].as_py(), word_bits)
         parts = [PhraseFilter.from_bytes(packing, min(bits, packing.width), row["segment"], row["entries"], row["filter"])
                  for row in rows.to_pylist()]
