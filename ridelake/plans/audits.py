@@ -9,14 +9,16 @@ and keep every failing value in a table for inspection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.operators import quality
+from ridelake.operators.inference import COUNTS, column_types
 from ridelake.operators.joins import dimension
 from ridelake.operators.sinks import publish_table
 from ridelake.plans.warehouse import dedup_trips, fact_trips, monthly_zone_revenue
+from ridelake.sources.fhv_csv import FHV_CSV_FIELDS, FHV_CSV_HEADER, cleaned_fields
 from ridelake.sources.tables import (
     TRIP_TIME_COLUMNS,
     file_month,
@@ -168,6 +170,19 @@ def staging_quality_report(spark: SparkSession, stg_green: DataFrame, stg_yellow
 RAW_TRIP_SERVICES = ("yellow", "green")
 
 
+def csv_schema_drift(lines: DataFrame) -> DataFrame:
+    """The type of each column in each for-hire CSV file, and whether it differs between files.
+
+    Columns without any value (``void``) fit every type and don't count as a difference.
+    """
+    types = column_types(cleaned_fields(lines), "fields", FHV_CSV_FIELDS, ["source_file"])
+    known = F.when(F.col("inferred_type") != "void", F.col("inferred_type"))
+    files = Window.partitionBy("position")  # a row per file
+    return types.select(
+        "source_file", "position", F.get(F.split(F.lit(FHV_CSV_HEADER), ","), F.col("position") - 1).alias("column_name"),
+        "inferred_type", *COUNTS, F.coalesce(F.min(known).over(files) != F.max(known).over(files), F.lit(False)).alias("drifts"))
+
+
 def _per_service(spark, source_dir, fn, services=RAW_TRIP_SERVICES) -> DataFrame:
     parts = [fn(read_trips(spark, source_dir, s), s) for s in services]
     out = parts[0]
@@ -212,6 +227,11 @@ RAW_TABLE_NAMES = ["yellow_trips", "green_trips", "fhv_trips", "fhv_csv_lines",
                    "ride_messages"]
 
 
+def run_csv_schema_drift(spark, source_dir):
+    """Inferred column types of every for-hire CSV file, before their months are read together."""
+    return csv_schema_drift(read_raw(spark, source_dir, "fhv_csv_lines"))
+
+
 def run_column_null_profile(spark, source_dir):
     """NULL count and share of every column of the six raw tables."""
     parts = [column_null_profile(read_raw(spark, source_dir, t), t) for t in RAW_TABLE_NAMES]

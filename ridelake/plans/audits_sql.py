@@ -110,3 +110,40 @@ SELECT model, column_name, "check", severity, failures,
        CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status
 FROM c
 """
+
+CSV_SCHEMA_DRIFT_SQL = """
+WITH texts AS (
+       SELECT source_file, line_number, CASE WHEN right(line, 1) = chr(13) THEN left(line, -1) ELSE line END AS line
+       FROM fhv_csv_lines),
+     header AS (SELECT 'dispatching_base_num,pickup_datetime,dropOff_datetime,PUlocationID,DOlocationID,SR_Flag,'
+                       || 'Affiliated_base_number' AS line),
+     columns AS (SELECT unnest(range(1, 8)) AS position, unnest(string_split(line, ',')) AS column_name FROM header),
+     fields AS (SELECT source_file, unnest(range(1, 8)) AS position, trim(unnest(string_split(line, ','))) AS field
+                FROM texts
+                WHERE line_number > 1 AND line NOT IN (FROM header) AND len(string_split(line, ',')) = 7),
+     unquoted AS (SELECT source_file, position,
+                         CASE WHEN len(field) > 1 AND field[1] = '"' AND field[-1] = '"' THEN trim(field[2:-2]) ELSE field END AS v
+                  FROM fields),
+     kinds AS (SELECT source_file, position,
+                      CASE WHEN v IN ('', 'NA', 'N/A') THEN 'null'
+                           WHEN regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL THEN 'integer'
+                           WHEN regexp_full_match(v, '[+-]?[0-9]+[.][0-9]+') THEN 'decimal'
+                           WHEN regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                                AND try_strptime(v, '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN 'timestamp'
+                           ELSE 'text' END AS kind
+               FROM unquoted),
+     counts AS (SELECT f.source_file, c.position, c.column_name,
+                       count_if(kind = 'null') AS n, count_if(kind = 'integer') AS i, count_if(kind = 'decimal') AS d,
+                       count_if(kind = 'timestamp') AS t, count_if(kind = 'text') AS s
+                FROM (SELECT DISTINCT source_file FROM texts) f CROSS JOIN columns c
+                LEFT JOIN kinds k ON k.source_file = f.source_file AND k.position = c.position
+                GROUP BY ALL),
+     types AS (SELECT *, CASE WHEN i + d + t + s = 0 THEN 'void' WHEN i + d + t + s = i THEN 'bigint'
+                              WHEN i + d + t + s = i + d THEN 'double' WHEN i + d + t + s = t THEN 'timestamp'
+                              ELSE 'string' END AS inferred_type
+               FROM counts)
+SELECT source_file, CAST(position AS INTEGER) AS position, column_name, inferred_type, n AS null_values, i AS integer_values,
+       d AS decimal_values, t AS timestamp_values, s AS text_values,
+       count(DISTINCT nullif(inferred_type, 'void')) OVER (PARTITION BY position) > 1 AS drifts
+FROM types
+"""

@@ -115,3 +115,35 @@ WITH f AS ({FACT_TRIPS_SQL})
 SELECT tripid, count(*) AS occurrences FROM f
 WHERE tripid IS NOT NULL GROUP BY tripid HAVING count(*) > 1
 """
+
+# The mart as it stands after each file month, which counts all files up to that month.
+_TRIPS_UP_TO = """
+SELECT m.file_month, '{service}' AS service_type, {pickup} AT TIME ZONE 'UTC' AS pickup_datetime, PULocationID, DOLocationID,
+       CAST(total_amount AS DECIMAL(38,9)) AS total_amount
+FROM {table} t
+JOIN file_months m ON regexp_extract(t.source_file, '[0-9]{{4}}-[0-9]{{2}}') <= m.file_month
+WHERE VendorID IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY m.file_month, VendorID, {pickup} ORDER BY {order}) = 1
+"""
+
+MONTHLY_MART_CHANGES_SQL = f"""
+WITH file_months AS (
+       SELECT DISTINCT regexp_extract(source_file, '[0-9]{{4}}-[0-9]{{2}}') AS file_month
+       FROM (SELECT source_file FROM green_trips UNION ALL SELECT source_file FROM yellow_trips)),
+     following AS (SELECT file_month, lead(file_month) OVER (ORDER BY file_month) AS next_month FROM file_months),
+     trips AS ({_TRIPS_UP_TO.format(service="Green", table="green_trips", pickup="lpep_pickup_datetime", order=_GREEN_ORDER)}
+               UNION ALL
+               {_TRIPS_UP_TO.format(service="Yellow", table="yellow_trips", pickup="tpep_pickup_datetime", order=_YELLOW_ORDER)}),
+     z AS (SELECT LocationID FROM taxi_zones WHERE Borough != 'Unknown'),
+     marts AS (SELECT file_month, service_type, date_trunc('month', pickup_datetime) AS revenue_month,
+                      count(*) AS trips, coalesce(sum(total_amount), 0) AS revenue
+               FROM trips JOIN z p ON PULocationID = p.LocationID JOIN z d ON DOLocationID = d.LocationID
+               GROUP BY ALL),
+     earlier AS (SELECT marts.* REPLACE (next_month AS file_month) FROM marts JOIN following USING (file_month)
+                 WHERE next_month IS NOT NULL)
+SELECT file_month, service_type, revenue_month,
+       coalesce(e.trips, 0) AS trips_before, coalesce(m.trips, 0) AS trips_after,
+       coalesce(e.revenue, 0) AS revenue_before, coalesce(m.revenue, 0) AS revenue_after
+FROM marts m FULL JOIN earlier e USING (file_month, service_type, revenue_month)
+WHERE m.trips IS DISTINCT FROM e.trips OR m.revenue IS DISTINCT FROM e.revenue
+"""

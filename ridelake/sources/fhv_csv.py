@@ -74,15 +74,26 @@ def _one(value: Column, fn) -> Column:
     return F.transform(F.array(value), fn).getItem(0)
 
 
+def _text(line: Column) -> Column:
+    """A line without the carriage return that ends the lines of some files."""
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+
+
+def cleaned_fields(lines: DataFrame) -> DataFrame:
+    """``source_file`` and the cleaned ``fields`` of every line; NULL for headers and lines of other than 7 fields."""
+    def clean(text: Column) -> Column:
+        data = (F.col("line_number") != 1) & (text != F.lit(FHV_CSV_HEADER))
+        return _one(F.split(text, ",", -1), lambda raw: F.when(data & (F.size(raw) == FHV_CSV_FIELDS), F.transform(raw, _clean)))
+
+    return lines.select("source_file", _one(_text(F.col("line")), clean).alias("fields"))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parsed fields, a header flag and the reason it is bad (NULL if good).
 
     Each step is computed once per line: the text is split once, every field
     cleaned once, the times parsed once, and the rules graded on those values.
     """
-    line = F.col("line")
-    text = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
-
     def parse(t: Column) -> Column:
         typed = _one(F.split(t, ",", -1),
                      lambda raw: _one(F.transform(raw, _clean), lambda f: _typed(f, F.size(raw))))
@@ -90,7 +101,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         header = (F.col("line_number") == 1) | (t == F.lit(FHV_CSV_HEADER))
         return F.struct(header.alias("is_header"), graded.alias("g"))
 
-    record = _one(text, parse)
+    record = _one(_text(F.col("line")), parse)
     return (lines.select("source_file", "line_number", "line", record.alias("_r"))
             .select("source_file", "line_number", "line", "_r.is_header", "_r.g.*",
                     F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1).alias("file_month")))

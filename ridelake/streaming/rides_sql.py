@@ -97,3 +97,10 @@ FROM yellow_trips
 WHERE VendorID IS NOT NULL AND passenger_count IS NOT NULL AND trip_distance IS NOT NULL
   AND payment_type IS NOT NULL AND total_amount IS NOT NULL
 """
+
+RIDE_ARCHIVE_FIGURES_SQL = """
+SELECT topic, "partition", count(*) AS messages, min("offset") AS first_offset, max("offset") AS last_offset,
+       min("timestamp") AT TIME ZONE 'UTC' AS first_timestamp, max("timestamp") AT TIME ZONE 'UTC' AS last_timestamp,
+       CAST(sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS BIGINT) AS payload_bytes
+FROM ride_messages GROUP BY topic, "partition"
+"""
