@@ -152,6 +152,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     """Final state of an update-mode changelog: the row of the last batch per key.
 
@@ -345,80 +351,98 @@ def dedup(spark: SparkSession, messages: DataFrame, source: str) -> DataFrame:
 
 # Lateness-aware window counts.
 
-_STATE_SCHEMA = T.StructType([
+_MAXIMA_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("max_ts", T.TimestampType())])
 _COUNTS_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("window_start", T.TimestampType()), T.StructField("vendorId", T.IntegerType()),
     T.StructField("rides", T.LongType())])
+_COUNT_KEYS = ["topic", "partition", "window_start", "vendorId"]
 
 
-def late_filtered_counts(batch: DataFrame, prior: DataFrame, lateness_seconds: int) -> dict[str, DataFrame]:
-    """One batch of valid rides: increments per (window, vendor) and the new per-partition maxima.
+def updated_counts(batch: DataFrame, maxima: DataFrame, windows: DataFrame, lateness_seconds: int) -> DataFrame:
+    """New totals of the windows that a batch of valid rides adds to, per topic partition, window and vendor.
 
     A ride is late when its time is more than ``lateness_seconds`` before the
     largest time of valid rides at lower offsets of its partition, counting
-    both earlier batches (``prior``) and earlier rows of this batch.
+    both earlier batches (``maxima``) and earlier rows of this batch.
     """
     ranked = max_before(batch, ["topic", "partition"], "offset", "timestamp", out="_before")
-    # ``prior`` holds one row per topic partition.
-    with_prior = ranked.join(F.broadcast(prior.withColumnRenamed("max_ts", "_prior")),
-                             ["topic", "partition"], "left")
-    earlier = F.greatest(F.col("_before"), F.col("_prior"))
+    # ``maxima`` holds one row per topic partition.
+    with_prior = ranked.join(F.broadcast(maxima), ["topic", "partition"], "left")
+    earlier = F.greatest(F.col("_before"), F.col("max_ts"))
     on_time = earlier.isNull() | (F.col("timestamp") >= earlier - F.expr(f"INTERVAL {lateness_seconds} SECONDS"))
     counts = (with_prior.filter(on_time)
-              .groupBy(F.window("timestamp", WINDOW).getField("start").alias("window_start"), "vendorId")
-              .agg(F.count(F.lit(1)).alias("rides")))
-    state = (batch.select("topic", "partition", F.col("timestamp").alias("max_ts"))
-             .unionByName(prior.select("topic", "partition", "max_ts"))
-             .groupBy("topic", "partition").agg(F.max("max_ts").alias("max_ts")))
-    return {"increments": counts, "state": state}
+              .withColumn("window_start", F.window("timestamp", WINDOW).getField("start"))
+              .groupBy(*_COUNT_KEYS).agg(F.count(F.lit(1)).alias("_new")))
+    return (counts.join(windows, _COUNT_KEYS, "left")
+            .select(*_COUNT_KEYS, (F.col("_new") + F.coalesce("rides", F.lit(0))).alias("rides")))
 
 
-def _latest_state(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
-    """The per-partition maxima written by the last batch before ``batch_id``.
+def open_windows(windows: DataFrame, changes: DataFrame, maxima: DataFrame, lateness_seconds: int) -> DataFrame:
+    """The windows that a later ride can still add to: those that end after their partition's latest time less the lateness."""
+    end = F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")
+    return (windows.union(changes).groupBy(*_COUNT_KEYS).agg(F.max("rides").alias("rides"))
+            .join(F.broadcast(maxima), ["topic", "partition"])
+            .where(end > F.col("max_ts") - F.expr(f"INTERVAL {lateness_seconds} SECONDS"))
+            .select(*_COUNT_KEYS, "rides"))
 
-    Each state folder is cumulative, so only the newest earlier one is read:
-    a few rows per topic partition, however long the stream has run.
-    """
+
+def _state_before(spark: SparkSession, folder: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The state that the last batch before ``batch_id`` left; it replaces all earlier ones."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    earlier = []
-    if fs.exists(path):
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < batch_id:
-                earlier.append(int(name.split("=", 1)[1]))
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    earlier = [int(name.split("=")[1]) for name in names if name.startswith("batch_id=")]
+    earlier = [number for number in earlier if number < batch_id]
     if not earlier:
-        return spark.createDataFrame([], _STATE_SCHEMA)
-    return spark.read.schema(_STATE_SCHEMA).parquet(f"{folder}/batch_id={max(earlier)}")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/batch_id={max(earlier)}")
 
 
 def vendor_minute_counts(spark: SparkSession, messages: DataFrame, source: str,
                          lateness_seconds: int = 3600) -> DataFrame:
     """Rides per vendor per one-minute window, ignoring rides more than an hour late.
 
-    Window state is never held by the stream: each batch writes count
-    increments and the per-partition maximum time (a few rows), and the next
-    batch reads only those maxima.  The final counts sum the increments.
+    Each batch emits the new totals of the windows it adds to, per topic
+    partition.  Between batches the stream keeps each partition's latest time
+    and the windows that are less than an hour behind it; no ride can add to
+    older ones.  The result sums the last totals of all partitions.
     """
     checkpoint, sink = stream_location(spark, "vendor_minute_counts", source)
     rides = valid_rides(messages).select("topic", "partition", "offset", "timestamp", "vendorId")
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prior = _latest_state(spark, f"{sink}/state", batch_id)
+        maxima = _state_before(spark, f"{sink}/maxima", batch_id, _MAXIMA_SCHEMA)
+        windows = _state_before(spark, f"{sink}/windows", batch_id, _COUNTS_SCHEMA)
+
+        def stored(name: str, rows: DataFrame) -> DataFrame:
+            path = f"{sink}/{name}/batch_id={batch_id}"
+            rows.write.mode("overwrite").parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
         batch.persist()
         try:
-            for name, out in late_filtered_counts(batch, prior, lateness_seconds).items():
-                out.write.mode("overwrite").parquet(f"{sink}/{name}/batch_id={batch_id}")
+            changes = stored("changes", updated_counts(batch, maxima, windows, lateness_seconds))
+            maxima = stored("maxima", batch.select("topic", "partition", F.col("timestamp").alias("max_ts")).union(maxima)
+                            .groupBy("topic", "partition").agg(F.max("max_ts").alias("max_ts")))
         finally:
             batch.unpersist()
+        stored("windows", open_windows(windows, changes, maxima, lateness_seconds))
+        # A restart repeats one batch at most, and that needs the state before it.
+        written.append(batch_id)
+        for expired in written[:-2]:
+            for name in ("maxima", "windows"):
+                _remove(spark, f"{sink}/{name}/batch_id={expired}")
+            written.remove(expired)
 
     drain(rides.writeStream.foreachBatch(write), checkpoint)
-    increments = read_batches(spark, sink, "increments", _COUNTS_SCHEMA)
-    return (increments.groupBy("window_start", "vendorId").agg(F.sum("rides").alias("rides"))
-            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
+    totals = latest_per_key(read_batches(spark, sink, "changes", _COUNTS_SCHEMA), _COUNT_KEYS)
+    return (totals.groupBy("window_start", "vendorId").agg(F.sum("rides").alias("rides"))
+            .select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")).alias("window_end"),
                     "vendorId", "rides"))
 
 

@@ -91,6 +91,25 @@ def test_messages_over_an_hour_late_are_ignored(spark, scratch_dir):
     assert got == [(10, 0, 1), (12, 30, 1), (13, 0, 1)]
 
 
+def test_window_state_expires_and_each_batch_emits_new_totals(spark, scratch_dir):
+    day = dt.datetime(2021, 3, 1, tzinfo=UTC)
+    # Two rides of one window in different batches, then time moves on by over an hour.
+    times = [day.replace(hour=10), day.replace(hour=10, second=30), day.replace(hour=10, minute=59), day.replace(hour=11, minute=2)]
+    inbox = os.path.join(scratch_dir, "expiring")
+    os.makedirs(inbox)
+    _write_messages(inbox, [(at, time, _ride(1, 10.0)) for at, time in enumerate(times)])
+    rides.vendor_minute_counts(spark, rides.file_messages(spark, inbox, max_files_per_trigger=1), inbox)
+    _, sink = rides.stream_location(spark, "vendor_minute_counts", inbox)
+
+    def per_batch(name):
+        rows = spark.read.parquet(f"{sink}/{name}").collect()
+        return {b: sorted((r.window_start.strftime("%H:%M"), r.rides) for r in rows if r.batch_id == b) for b in
+                sorted({r.batch_id for r in rows})}
+
+    assert per_batch("changes") == {0: [("10:00", 1)], 1: [("10:00", 2)], 2: [("10:59", 1)], 3: [("11:02", 1)]}
+    assert per_batch("windows") == {2: [("10:00", 2), ("10:59", 1)], 3: [("10:59", 1), ("11:02", 1)]}
+
+
 def test_validation_rules_and_rejects(spark, scratch_dir):
     day = dt.datetime(2021, 3, 1, 8, tzinfo=UTC)
     # Made-up message values covering each validation rule.
