@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,15 +25,14 @@ from ridelake.llm.text import (
     LETTER_WORDS,
     LONG_SLICE_BYTES,
     Remembered,
-    columns_ddl,
     find_words,
     gathered,
-    in_parts,
     kept_in_worker,
     prepare_workers,
     release_memory,
     span_hasher,
     span_hashes,
+    text_parts,
     text_slices,
 )
 from ridelake.sources.tables import table_path
@@ -196,30 +195,32 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for batch in in_parts(batches):
-            texts = pc.fill_null(batch.column(0), "")
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def identify(column: pa.Array) -> pa.Array:
+        known, names, scores = shared.value, [], [np.zeros(0)]
+        for part in text_parts(column):
+            texts = pc.fill_null(part, "")
             lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
             for low, high, data, offsets in text_slices(pc.utf8_lower(texts), LONG_SLICE_BYTES):
-                names, scores = [UNKNOWN] * (high - low), np.zeros(high - low)
-                if known.languages and lettered[low:high].any():
-                    starts, ends, which, first, hashes = _distinct_words(data, offsets)
-                    scored = _scored_words(known.name)
-                    rows = scored.places(hashes, lambda new: Lattice(
-                        data, starts[new], ends[new], known.vocabulary).scores(known.probabilities).astype(np.float32))[which]
-                    text = np.repeat(np.arange(high - low), np.diff(first))
-                    sums = np.stack([np.bincount(text, column[rows], high - low) for column in scored.rows.T], axis=1)
-                    best = sums.argmax(axis=1)
-                    shares = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
-                    scores = np.where(lettered[low:high], shares, 0)
-                    names = [known.languages[b] if x else UNKNOWN for b, x in zip(best, lettered[low:high], strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(low, high - low) for c in batch.columns[1:]), pa.array(names, pa.string()), pa.array(scores)],
-                    names=[*kept, "lang_pred", "score"])
-
-    rows = docs.select(F.col(text_column).alias("text to identify"), *kept)
-    return rows.mapInArrow(run, columns_ddl(rows.select(*kept)) + ", lang_pred string, score double")
+                if not known.languages or not lettered[low:high].any():
+                    names += [UNKNOWN] * (high - low)
+                    scores.append(np.zeros(high - low))
+                    continue
+                starts, ends, which, first, hashes = _distinct_words(data, offsets)
+                scored = _scored_words(known.name)
+                rows = scored.places(hashes, lambda new: Lattice(
+                    data, starts[new], ends[new], known.vocabulary).scores(known.probabilities).astype(np.float32))[which]
+                text = np.repeat(np.arange(high - low), np.diff(first))
+                sums = np.stack([np.bincount(text, column[rows], high - low) for column in scored.rows.T], axis=1)
+                best = sums.argmax(axis=1)
+                shares = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
+                scores.append(np.where(lettered[low:high], shares, 0))
+                names += [known.languages[b] if x else UNKNOWN for b, x in zip(best, lettered[low:high], strict=True)]
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
+
+    # Marked so that a later filter on the result doesn't make Spark compute it twice.
+    found = identify.asNondeterministic()(F.col(text_column)).alias("its language")
+    return docs.select(*kept, found).select(*kept, "its language.*")
 
 
 def held_out(id_column: str, parts: int, part: int):

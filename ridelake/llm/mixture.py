@@ -16,7 +16,7 @@ fill the gap before a very long one pass through the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import saved
-from ridelake.llm.text import PLAIN_WORDS, columns_ddl, find_words, in_parts, mixed, prepare_workers, text_slices
+from ridelake.llm.text import PLAIN_WORDS, find_words, mixed, prepare_workers, text_parts, text_slices
 from ridelake.sources.tables import table_path
 
 WEIGHTS, MOST_COPIES = (5.0, 2.0, 1.0), 3
@@ -71,15 +71,14 @@ def count_words(docs: DataFrame, text_column: str = "text", kept: Sequence[str]
     """The ``kept`` columns and ``size``, the number of words of each text."""
     prepare_workers(docs.sparkSession)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches):
-            for low, high, data, offsets in text_slices(batch.column(0)):
-                _, _, first = find_words(data, offsets, PLAIN_WORDS)
-                yield pa.RecordBatch.from_arrays([*(c.slice(low, high - low) for c in batch.columns[1:]),
-                                                  pa.array(np.diff(first).astype(np.int64))], names=[*kept, "size"])
+    @F.arrow_udf("long")
+    def count(column: pa.Array) -> pa.Array:
+        sizes = [np.zeros(0, np.int64)]
+        for part in text_parts(column):
+            sizes += [np.diff(find_words(data, offsets, PLAIN_WORDS)[2]) for _, _, data, offsets in text_slices(part)]
+        return pa.array(np.concatenate(sizes), pa.int64())
 
-    rows = docs.select(F.col(text_column).alias("text to count"), *kept)
-    return rows.mapInArrow(run, columns_ddl(rows.select(*kept)) + ", size long")
+    return docs.select(*kept, count.asNondeterministic()(F.col(text_column)).alias("size"))
 
 
 def _advance(sized: DataFrame, begins: dict[int, int], left: dict[int, float],

@@ -16,6 +16,8 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,6 +27,7 @@ from ridelake.llm.text import (
     DIGIT,
     GLUE,
     MARK,
+    PART_ROWS,
     PLAIN_WORDS,
     WORD,
     Remembered,
@@ -34,6 +37,7 @@ from ridelake.llm.text import (
     in_parts,
     kept_in_worker,
     prepare_workers,
+    release_memory,
     span_hashes,
     text_slices,
 )
@@ -43,6 +47,8 @@ VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS, END_TOKEN = 4096, 2
 # Pieces that are packed together.
 GROUP_PIECES = 50_000
+# Tokens that a task holds and packs together where documents keep their order.
+GROUP_TOKENS = 4 << 20
 
 
 def default_vocabulary() -> str:
@@ -236,6 +242,37 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
             .applyInArrow(run, columns_ddl(pieces) + ", sequence_id long, offset long"))
 
 
+def packed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", vocabulary: str | None = None,
+                     capacity: int = SEQUENCE_TOKENS, group_tokens: int = GROUP_TOKENS) -> DataFrame:
+    """Tokenise texts and pack them into sequences in one pass, keeping documents near their neighbours.
+
+    Returns the rows of :func:`token_pieces`, ``tokens`` included, with
+    ``sequence_id`` and ``offset``.  Each task packs about ``group_tokens`` at a
+    time in the order in which it reads them, so an order made earlier, such as
+    shuffled shards, holds but for such groups; nothing is shuffled here.  An
+    empty table gives an empty one.
+    """
+    pieces = token_pieces(docs, id_column, text_column, vocabulary, capacity)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, waiting, tokens = TaskContext.get().partitionId() << 40, [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                waiting.append(batch)
+                tokens += pc.sum(batch["length"]).as_py() or 0
+            if waiting and (batch is None or tokens >= group_tokens):
+                group = pa.Table.from_batches(waiting).combine_chunks()
+                window, offset = best_fit(group["length"].to_numpy(), capacity)
+                group = (group.append_column("sequence_id", pa.array(first + window)).append_column("offset", pa.array(offset))
+                         .take(np.lexsort((offset, window))))
+                yield from group.to_batches(PART_ROWS)
+                first, waiting, tokens = first + int(window.max(initial=-1)) + 1, [], 0
+                del group
+                release_memory()
+
+    return pieces.mapInArrow(pack, columns_ddl(pieces) + ", sequence_id long, offset long")
+
+
 def run_sequence_packing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences, with a checksum of its tokens."""
     pieces = token_pieces(spark.read.parquet(table_path(source_dir, "documents")))

@@ -14,14 +14,14 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.text import columns_ddl, in_parts, kept_in_worker, prepare_workers
+from ridelake.llm.text import kept_in_worker, prepare_workers, text_parts
 from ridelake.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -144,20 +144,21 @@ def find_secrets(docs: DataFrame, text_column: str = "text", kept: Sequence[str]
     prepare_workers(docs.sparkSession)
     path = vocabulary or default_vocabulary()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches):
-            texts = [text or "" for text in batch.column(0).to_pylist()]
-            spans = [secret_spans(text, path) for text in texts]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:],
-                 pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in found] for found in spans],
-                          pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))),
-                 pa.array([redacted(text, found) if found else None for text, found in zip(texts, spans, strict=True)],
-                          pa.string())],
-                names=[*kept, "secrets", "redacted"])
-
-    rows = docs.select(F.col(text_column).alias("text to scan"), *kept)
-    return rows.mapInArrow(run, columns_ddl(rows.select(*kept)) + f", secrets {SPANS}, redacted string")
+    span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+
+    @F.arrow_udf(f"struct<secrets: {SPANS}, redacted: string>")
+    def scan(column: pa.Array) -> pa.Array:
+        secrets, texts = [], []
+        for part in text_parts(column):
+            for text in part.to_pylist():
+                found = secret_spans(text or "", path)
+                secrets.append([dict(zip(("kind", "start", "end"), s, strict=True)) for s in found])
+                texts.append(redacted(text, found) if found else None)
+        return pa.StructArray.from_arrays([pa.array(secrets, pa.list_(span)), pa.array(texts, pa.string())], ["secrets", "redacted"])
+
+    # Marked so that several uses of the result don't make Spark compute it more than once.
+    found = scan.asNondeterministic()(F.col(text_column)).alias("its secrets")
+    return docs.select(*kept, found).select(*kept, "its secrets.*")
 
 
 def run_secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from ridelake.session import ship_package
 SLICE_BYTES = 1 << 20
 # Rows that are converted or copied at a time.
 PART_ROWS = 1_000
-BATCH_ROWS_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": PART_ROWS, "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
 # Where distinct words are worked on once per run, longer runs save more than they take.
 LONG_SLICE_BYTES = 2 << 20
 
@@ -50,10 +50,11 @@ LETTER_WORDS = _byte_classes(bytes(b for b in range(128) if not chr(b).isalpha()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Make the package importable in Python workers, and send them texts in batches of a bounded number of rows."""
+    """Make the package importable in Python workers, and send them texts in batches of bounded rows and bytes."""
     ship_package(spark)
-    if int(spark.conf.get(BATCH_ROWS_KEY)) > PART_ROWS:
-        spark.conf.set(BATCH_ROWS_KEY, PART_ROWS)
+    for key, limit in BATCH_LIMITS.items():
+        if not 0 < int(spark.conf.get(key).rstrip("b")) <= limit:
+            spark.conf.set(key, str(limit))
 
 
 def release_memory() -> None:
@@ -86,6 +87,13 @@ def kept_in_worker(function: Callable) -> Callable:
     return call
 
 
+def text_parts(column: pa.Array) -> Iterator[pa.Array]:
+    """The same texts in runs of a bounded number of rows; the memory of each is handed back before the next."""
+    for at in range(0, len(column), PART_ROWS):
+        yield column.slice(at, PART_ROWS)
+        release_memory()
+
+
 def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of a bounded number of rows."""
     for batch in batches:

@@ -226,3 +226,20 @@ def test_pairwise_interactions_equal_the_sum_over_pairs():
 def test_word_classes_cover_every_text():
     column = pa.array(ODD_TEXTS)
     assert sum(len(run) for run in jaccard.shingle_sets(column)) == len(ODD_TEXTS)
+
+
+def test_packing_in_order_keeps_every_token_near_its_neighbours(spark):
+    texts = ["one two three " * n for n in (3000, 1, 700, 20, 0, 900, 5)] + [None, "same", "same"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = rows.where("doc_id < 5").coalesce(1).union(rows.where("doc_id >= 5").coalesce(1))
+    packed = packing.packed_documents(docs, group_tokens=6000)
+    pieces = packing.token_pieces(docs)
+    assert packed.select(pieces.columns).exceptAll(pieces).count() == pieces.exceptAll(packed.select(pieces.columns)).count() == 0
+    room: dict[int, int] = {}
+    groups: dict[int, set[int]] = {}
+    for row in packed.orderBy("sequence_id", "offset").collect():
+        assert row.offset == room.get(row.sequence_id, 0)
+        room[row.sequence_id] = row.offset + row.length
+        groups.setdefault(row.sequence_id, set()).add(row.doc_id)
+    assert max(room.values()) == 4096 and all(max(ids) < 5 or min(ids) >= 5 for ids in groups.values())
+    assert packing.packed_documents(docs.limit(0)).count() == 0
