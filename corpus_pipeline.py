@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridelake.llm.jaccard import jaccard_groups
 from ridelake.llm.language import UNKNOWN, fit_languages, identify_languages
 from ridelake.llm.mixture import mix_sources
-from ridelake.llm.packing import pack_pieces, token_pieces
+from ridelake.llm.packing import packed_documents
 from ridelake.llm.secret_scan import find_secrets
 from ridelake.operators.joins import dimension
 from ridelake.session import run_folder
@@ -53,9 +53,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Lay out the tokens of all documents in training sequences."""
-    pieces = token_pieces(docs).select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(pieces)
+    """The tokens of all documents, laid out in training sequences in the order of the mixture's shards."""
+    return packed_documents(docs).withColumn("ids_crc32", F.crc32("tokens"))
 
 
 STAGES = [
