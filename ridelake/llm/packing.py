@@ -48,7 +48,7 @@ SEQUENCE_TOKENS, END_TOKEN = 4096, 2
 # Pieces that are packed together.
 GROUP_PIECES = 50_000
 # Tokens that a task holds and packs together where documents keep their order.
-GROUP_TOKENS = 4 << 20
+GROUP_TOKENS = 2 << 20
 
 
 def default_vocabulary() -> str:
@@ -136,6 +136,31 @@ def tokenize(column: pa.Array, path: str) -> Iterator[list[np.ndarray]]:
         yield [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
+PIECES = "start long, length long, doc_tokens long, tokens binary"
+
+
+def _cut_texts(batches: Iterator[pa.RecordBatch], path: str, window: int) -> Iterator[pa.RecordBatch]:
+    """Pieces of texts (second column), each with its id (first column)."""
+    end = np.array([END_TOKEN], "<u4")
+    for batch in in_parts(batches):
+        row = 0
+        for texts in tokenize(batch.column(1), path):
+            rows, starts, totals, pieces = [], [], [], []
+            for i, ids in enumerate(texts, row):
+                ids = np.concatenate((ids, end))
+                for start in range(0, len(ids), window):
+                    rows.append(i)
+                    starts.append(start)
+                    totals.append(len(ids))
+                    pieces.append(ids[start:start + window].tobytes())
+            row += len(texts)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()),
+                 pa.array([len(p) // 4 for p in pieces], pa.int64()), pa.array(totals, pa.int64()),
+                 pa.array(pieces, pa.binary())],
+                names=[batch.schema.names[0], "start", "length", "doc_tokens", "tokens"])
+
+
 def token_pieces(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", vocabulary: str | None = None,
                  window: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenise whole texts, end each with the end token, and cut them into windows.
@@ -147,30 +172,8 @@ def token_pieces(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     prepare_workers(docs.sparkSession)
     path = vocabulary or default_vocabulary()
-    end = np.array([END_TOKEN], "<u4")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches):
-            row = 0
-            for texts in tokenize(batch.column(1), path):
-                rows, starts, totals, pieces = [], [], [], []
-                for i, ids in enumerate(texts, row):
-                    ids = np.concatenate((ids, end))
-                    for start in range(0, len(ids), window):
-                        rows.append(i)
-                        starts.append(start)
-                        totals.append(len(ids))
-                        pieces.append(ids[start:start + window].tobytes())
-                row += len(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()),
-                     pa.array([len(p) // 4 for p in pieces], pa.int64()), pa.array(totals, pa.int64()),
-                     pa.array(pieces, pa.binary())],
-                    names=[id_column, "start", "length", "doc_tokens", "tokens"])
-
-    id_type = docs.schema[id_column].dataType.simpleString()
-    return docs.select(id_column, text_column).mapInArrow(
-        run, f"`{id_column}` {id_type}, start long, length long, doc_tokens long, tokens binary")
+    texts = docs.select(id_column, text_column)
+    return texts.mapInArrow(lambda batches: _cut_texts(batches, path, window), f"{columns_ddl(docs.select(id_column))}, {PIECES}")
 
 
 class OpenWindows:
@@ -252,11 +255,12 @@ def packed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
     shuffled shards, holds but for such groups; nothing is shuffled here.  An
     empty table gives an empty one.
     """
-    pieces = token_pieces(docs, id_column, text_column, vocabulary, capacity)
+    prepare_workers(docs.sparkSession)
+    path = vocabulary or default_vocabulary()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, waiting, tokens = TaskContext.get().partitionId() << 40, [], 0
-        for batch in chain(batches, [None]):
+        for batch in chain(_cut_texts(batches, path, capacity), [None]):
             if batch is not None:
                 waiting.append(batch)
                 tokens += pc.sum(batch["length"]).as_py() or 0
@@ -270,7 +274,8 @@ def packed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
                 del group
                 release_memory()
 
-    return pieces.mapInArrow(pack, columns_ddl(pieces) + ", sequence_id long, offset long")
+    return docs.select(id_column, text_column).mapInArrow(
+        pack, f"{columns_ddl(docs.select(id_column))}, {PIECES}, sequence_id long, offset long")
 
 
 def run_sequence_packing(spark: SparkSession, source_dir: str) -> DataFrame:

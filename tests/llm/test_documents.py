@@ -230,8 +230,8 @@ def test_word_classes_cover_every_text():
 
 def test_packing_in_order_keeps_every_token_near_its_neighbours(spark):
     texts = ["one two three " * n for n in (3000, 1, 700, 20, 0, 900, 5)] + [None, "same", "same"]
-    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    docs = rows.where("doc_id < 5").coalesce(1).union(rows.where("doc_id >= 5").coalesce(1))
+    docs = spark.range(0, 10, 1, numPartitions=2).select(
+        F.col("id").alias("doc_id"), F.get(F.array(*map(F.lit, texts)), F.col("id")).alias("text"))
     packed = packing.packed_documents(docs, group_tokens=6000)
     pieces = packing.token_pieces(docs)
     assert packed.select(pieces.columns).exceptAll(pieces).count() == pieces.exceptAll(packed.select(pieces.columns)).count() == 0
