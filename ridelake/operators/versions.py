@@ -8,11 +8,18 @@ that stopped midway leaves nothing to clean up before the next one.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
 from pyspark.sql import SparkSession
 
+from ridelake.session import output_root
+
+
+class ChangedMeanwhile(RuntimeError):
+    """Another run wrote the record that this one was about to write."""
+
 
 def _file_system(spark: SparkSession, folder: str):
     jvm = spark.sparkContext._jvm
@@ -56,5 +63,44 @@ def add_record(spark: SparkSession, folder: str, details: dict, after: int) -> i
         stream.close()
     if fs.exists(target) or not fs.rename(prepared, target):
         fs.delete(prepared, False)
-        raise RuntimeError(f"{folder} was changed by another run; take the newest record and start again")
+        raise ChangedMeanwhile(f"{folder} was changed by another run; take the newest record and start again")
     return after + 1
+
+
+def replace_record(spark: SparkSession, folder: str, details: dict) -> int:
+    """Make ``details`` the newest record, whatever the one before it says; of runs at the same time the last one counts."""
+    while True:
+        try:
+            return add_record(spark, folder, details, read_record(spark, folder)[0])
+        except ChangedMeanwhile:
+            continue
+
+
+def source_state(spark: SparkSession, path: str) -> str:
+    """Stands for the files at ``path`` (a file or folder): their names, sizes and times of change."""
+    _, path, fs = _file_system(spark, path)
+    files = fs.listFiles(path, True)
+    lines = []
+    while files.hasNext():
+        status = files.next()
+        lines.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(lines)).encode()).hexdigest()
+
+
+def records_of(spark: SparkSession, name: str, source: str) -> str:
+    """The folder with the records of what job ``name`` has made from ``source``."""
+    return f"{output_root(spark)}/records/{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
+def remember(spark: SparkSession, name: str, source: str, state: str, path: str, **details) -> None:
+    """Record what was made at ``path`` from ``source`` when its files were in ``state`` (see :func:`source_state`)."""
+    replace_record(spark, records_of(spark, name, source), details | {"path": path, "source_state": state})
+
+
+def remembered(spark: SparkSession, name: str, source: str) -> dict | None:
+    """What :func:`remember` recorded last, unless source files changed since or what was made (``path``) is gone."""
+    _, details = read_record(spark, records_of(spark, name, source))
+    if not details or details["source_state"] != source_state(spark, source):
+        return None
+    _, path, fs = _file_system(spark, details["path"])
+    return details if fs.exists(path) else None

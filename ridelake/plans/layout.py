@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.sinks import publish_table, register_table
-from ridelake.sources.tables import read_trips, table_path
+from ridelake.operators.sinks import publish_table, register_table, table_location, write_parquet
+from ridelake.operators.versions import remember, remembered, source_state
+from ridelake.session import ensure_utc
+from ridelake.sources.tables import YELLOW_SCHEMA, read_trips, table_path
 
 PARTITIONED_TABLE = "yellow_trips_partitioned"
 CLUSTERED_TABLE = "yellow_trips_clustered"
@@ -44,8 +46,30 @@ def day_clustered(yellow: DataFrame) -> DataFrame:
 
 def build_day_partitioned(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Write the day-partitioned copy of the yellow trips and return the table."""
-    return publish_table(spark, day_partitioned(read_trips(spark, source_dir, "yellow")), PARTITIONED_TABLE,
-                         database=database, partition_by=["pickup_date"])
+    source = table_path(source_dir, "yellow_trips")
+    state, path = source_state(spark, source), table_location(spark, PARTITIONED_TABLE)
+    table = publish_table(spark, day_partitioned(read_trips(spark, source_dir, "yellow")), PARTITIONED_TABLE, path=path,
+                          database=database, partition_by=["pickup_date"])
+    remember(spark, PARTITIONED_TABLE, source, state, path=path)
+    return table
+
+
+def current_day_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The day-partitioned copy that was made from the present yellow files.
+
+    Where there is none, or files were added or changed since, a new copy is
+    written first; its table name is left to :func:`build_day_partitioned`.
+    """
+    source = table_path(source_dir, "yellow_trips")
+    known = remembered(spark, PARTITIONED_TABLE, source)
+    if known is None:
+        state, path = source_state(spark, source), table_location(spark, PARTITIONED_TABLE)
+        write_parquet(day_partitioned(read_trips(spark, source_dir, "yellow")), path, partition_by=["pickup_date"])
+        remember(spark, PARTITIONED_TABLE, source, state, path=path)
+        known = {"path": path}
+    ensure_utc(spark)
+    schema = with_pickup_date(spark.createDataFrame([], YELLOW_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(known["path"])
 
 
 def build_day_clustered(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
@@ -54,19 +78,9 @@ def build_day_clustered(spark: SparkSession, source_dir: str, database: str | No
                          database=database, partition_by=["pickup_date"])
 
 
-def dated_trips(spark: SparkSession, source_dir: str, table: str | None = None, first: str | None = None,
-                last: str | None = None) -> DataFrame:
-    """Yellow trips with their pickup date: a partitioned ``table`` when named, else the raw files.
-
-    Of the raw files, a range of dates reads only the row groups whose pickup times overlap it.
-    """
-    if table:
-        return spark.table(table)
-    yellow = read_trips(spark, source_dir, "yellow")
-    if first and last:
-        yellow = yellow.where((F.col("tpep_pickup_datetime") >= F.to_timestamp(F.lit(first)))
-                              & (F.col("tpep_pickup_datetime") < F.to_timestamp(F.date_add(F.lit(last), 1))))
-    return with_pickup_date(yellow)
+def dated_trips(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Yellow trips in folders by pickup date: ``table`` when named, else the current copy of the yellow files."""
+    return spark.table(table) if table else current_day_partitioned(spark, source_dir)
 
 
 def date_between(first: str, last: str) -> F.Column:
@@ -123,14 +137,14 @@ def run_day_clustered_trips(spark, source_dir, database: str | None = None):
 
 def run_vendor_trip_count(spark, source_dir, vendor: int = 2, first: str = "2020-06-01",
                           last: str = "2020-12-31", table: str | None = None):
-    """One vendor's yellow trips in a date range, from a partitioned ``table`` or the raw files."""
-    return vendor_trip_count(dated_trips(spark, source_dir, table, first, last), vendor, first, last)
+    """One vendor's yellow trips in a date range, from the folders of those days only."""
+    return vendor_trip_count(dated_trips(spark, source_dir, table), vendor, first, last)
 
 
 def run_distinct_vendors_in_range(spark, source_dir, first: str = "2020-06-01", last: str = "2020-06-30",
                                   table: str | None = None):
-    """Distinct vendors with pickups in a date range, from a partitioned ``table`` or the raw files."""
-    return distinct_vendors_in_range(dated_trips(spark, source_dir, table, first, last), first, last)
+    """Distinct vendors with pickups in a date range, from the folders of those days only."""
+    return distinct_vendors_in_range(dated_trips(spark, source_dir, table), first, last)
 
 
 def run_partition_stats(spark, source_dir, table: str | None = None):

@@ -11,8 +11,9 @@ rows only through scans.
 
 Rows are split about 80/20 into train and eval by a hash of the row's
 content, so the split is deterministic and identical rows share a split.
-The trained model is saved under the output root, one folder per source, and
-reused by prediction, evaluation, explanation, export and scoring.
+The trained model is saved under the output root and recorded as the one in
+service for its source files; prediction, evaluation, explanation, export and
+scoring load it from there.
 """
 
 from __future__ import annotations
@@ -32,10 +33,12 @@ from pyspark.sql import types as T
 from ridelake.functions.columns import code_text
 from ridelake.operators.quantiles import exact_median
 from ridelake.operators.sinks import publish_table
+from ridelake.operators.versions import remember, remembered, source_state
 from ridelake.session import run_folder
-from ridelake.sources.tables import read_trips
+from ridelake.sources.tables import read_trips, table_path
 
 LABEL = "tip_amount"
+MODEL, TUNED_MODEL = "tip-model", "tip-model-tuned"
 NUMERIC = ["passenger_count", "trip_distance", "fare_amount", "tolls_amount"]
 CATEGORICAL = ["PULocationID", "DOLocationID", "payment_type"]
 FEATURE_COLUMNS = ["passenger_count", "trip_distance", "PULocationID", "DOLocationID", "payment_type",
@@ -109,11 +112,30 @@ def predict(model: PipelineModel, df: DataFrame, out: str = "predicted_tip_amoun
     return model.transform(df).select(*cols, F.col("prediction").alias(out))
 
 
+def train_and_keep(spark: SparkSession, source_dir: str, folder: str | None = None) -> PipelineModel:
+    """Train the tip model on the train split of the yellow files and put it into service for them.
+
+    It is saved in ``folder`` (default: a new one), and recorded only when complete; earlier models stay.
+    """
+    source = table_path(source_dir, "yellow_trips")
+    state, folder = source_state(spark, source), folder or run_folder(spark, MODEL)
+    train = _data(spark, source_dir).filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit(train)
+    finally:
+        train.unpersist()
+    model.write().save(folder)
+    remember(spark, MODEL, source, state, path=folder)
+    return model
+
+
 def trained_model(spark: SparkSession, source_dir: str, folder: str | None = None) -> PipelineModel:
-    """The tip model saved in ``folder`` when named, else one trained on the train split of the yellow files."""
-    if folder:
-        return PipelineModel.load(folder)
-    return fit(_data(spark, source_dir).filter(F.col("split") == "train"))
+    """The tip model in ``folder`` when named, else the one in service for the yellow files.
+
+    One is trained, and kept for later jobs, where there is none yet or files were added or changed since.
+    """
+    known = {"path": folder} if folder else remembered(spark, MODEL, table_path(source_dir, "yellow_trips"))
+    return PipelineModel.load(known["path"]) if known else train_and_keep(spark, source_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -371,10 +393,8 @@ def run_tip_feature_table(spark, source_dir, database: str | None = None):
 
 
 def run_tip_model_train(spark, source_dir, folder: str | None = None):
-    """Train the tip model, keep it in ``folder`` (default: a new one), and report error and R2 on both splits."""
-    model = trained_model(spark, source_dir)
-    model.write().save(folder or run_folder(spark, "tip-model"))
-    return split_metrics(model, _data(spark, source_dir))
+    """Train the tip model, put it into service for the other jobs, and report error and R2 on both splits."""
+    return split_metrics(train_and_keep(spark, source_dir, folder), _data(spark, source_dir))
 
 
 def run_tip_feature_info(spark, source_dir):
@@ -404,12 +424,24 @@ def run_tip_explain(spark, source_dir, model_folder: str | None = None):
 
 
 def run_tip_model_tune(spark, source_dir):
-    """Five penalty trials, two at a time; the best model is saved in a new folder."""
+    """Five penalty trials, two at a time; the best model is kept with its settings (see :func:`tuned_model`)."""
+    source = table_path(source_dir, "yellow_trips")
+    state, folder = source_state(spark, source), run_folder(spark, TUNED_MODEL)
     trials, best = tune(spark, _data(spark, source_dir))
-    best.write().save(run_folder(spark, "tip-model-tuned"))
+    best.write().save(folder)
+    settings = trials.where("is_optimal").select("l1_reg", "l2_reg", "eval_mean_squared_error").first().asDict()
+    remember(spark, TUNED_MODEL, source, state, path=folder, **settings)
     return trials
 
 
+def tuned_model(spark: SparkSession, source_dir: str) -> tuple[PipelineModel, dict]:
+    """The best model of the last tuning on the present yellow files, and its penalties and error."""
+    known = remembered(spark, TUNED_MODEL, table_path(source_dir, "yellow_trips"))
+    if known is None:
+        raise ValueError("no model has been tuned on these files")
+    return PipelineModel.load(known["path"]), {k: v for k, v in known.items() if k not in ("path", "source_state")}
+
+
 def run_tip_model_export(spark, source_dir, folder: str | None = None):
     """Export the trained model as a new version and compare its predictions after reloading."""
     model = trained_model(spark, source_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -161,3 +162,26 @@ def test_clustered_files_hold_few_vendors(spark, mid_dir):
     files = (layout.build_day_clustered(spark, mid_dir).groupBy(F.input_file_name())
              .agg(F.count_distinct("VendorID").alias("vendors")).collect())
     assert sum(r.vendors for r in files) < 1.5 * len(files)
+
+
+def test_date_ranges_read_only_their_folders_of_the_current_copy(spark, small_dir, scratch_dir):
+    source = os.path.join(scratch_dir, "raw")
+    os.makedirs(source)
+    shutil.copy(table_path(small_dir, "yellow_trips"), source)
+    yellow = read_trips(spark, source, "yellow")
+    june = yellow.where(F.to_date("tpep_pickup_datetime").between("2020-06-01", "2020-06-30"))
+    vendors = layout.run_distinct_vendors_in_range(spark, source)
+    days = june.select(F.to_date("tpep_pickup_datetime")).distinct().count()
+    assert len(vendors.inputFiles()) > days
+    vendors.collect()
+    plan = vendors._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(pickup_date" in plan
+    copied = set(vendors.inputFiles())
+    assert set(layout.run_vendor_trip_count(spark, source).inputFiles()) == copied
+
+    yellow.where("VendorID = 2").limit(7).write.parquet(os.path.join(scratch_dir, "fewer"))
+    os.rename(os.path.join(scratch_dir, "fewer"), table_path(source, "green_trips"))
+    os.rename(table_path(source, "yellow_trips"), os.path.join(scratch_dir, "earlier"))
+    os.rename(table_path(source, "green_trips"), table_path(source, "yellow_trips"))
+    changed = layout.run_vendor_trip_count(spark, source, first="2000-01-01", last="2050-01-01")
+    assert changed.first().trips == 7 and not set(changed.inputFiles()) & copied

@@ -91,6 +91,21 @@ def test_tuning_marks_one_best(spark, mid_dir):
     assert best[0].eval_mean_squared_error == min(r.eval_mean_squared_error for r in rows)
 
 
+def test_jobs_load_the_kept_models(spark, mid_dir, monkeypatch):
+    tm.run_tip_model_train(spark, mid_dir)
+    trials = tm.run_tip_model_tune(spark, mid_dir)
+
+    def no_training(*_):
+        raise AssertionError("a model is in service")
+
+    monkeypatch.setattr(tm, "fit", no_training)
+    assert tm.run_tip_predict(spark, mid_dir).where("predicted_tip_amount is not null").count() > 0
+    assert tm.run_tip_model_evaluate(spark, mid_dir).count() == 1
+    best = trials.where("is_optimal").first()
+    _, settings = tm.tuned_model(spark, mid_dir)
+    assert settings == {k: best[k] for k in ("l1_reg", "l2_reg", "eval_mean_squared_error")}
+
+
 def test_export_reloads_identically_and_keeps_versions(spark, mid_dir, scratch_dir):
     out = tm.run_tip_model_export(spark, mid_dir, folder=scratch_dir)
     assert out.filter("abs(predicted_before - predicted_after) > 1e-12 * abs(predicted_before)").count() == 0
