@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import saved
-from ridelake.llm.text import prepare_workers
+from ridelake.llm.text import gathered, prepare_workers
 from ridelake.llm.vectors import as_list_array, as_matrix, dimensions, usable_rows
 from ridelake.sources.tables import table_path
 
@@ -27,8 +27,14 @@ NEIGHBOURS = 10
 SAMPLE_VECTORS, BRANCHES, LEAF_VECTORS, ROUNDS = 50_000, 8, 60, 6
 # Visits are widened until calibration queries (this many, about) find this share of their true neighbours.
 CALIBRATION_QUERIES, WANTED_RECALL = 100, 0.97
-# Rows of a leaf that one task searches.
-BLOCK_ROWS = 20_000
+# Rows and queries that one task searches, and the least number of such bins of rows.
+BIN_ROWS, BIN_QUERIES, LEAST_BINS = 65_536, 20_000, 16
+# Rows that calibration queries are compared with at a time.
+BLOCK_ROWS = 16_384
+# Distances held at a time, and how far rounding may shift one, as a share of the squares that it is made of.
+CELLS, ROUNDING = 1 << 20, 1e-12
+# Queries that are searched for at a time within a bin.
+SEARCHED = 256
 
 
 class Tree:
@@ -70,6 +76,17 @@ class Tree:
                 todo += range(first, first + number)
         return at
 
+    def leaves(self) -> Iterator[int]:
+        """All leaves, those of a node next to each other."""
+        todo = [0]
+        while todo:
+            node = todo.pop()
+            first, number = self.children[node]
+            if number:
+                todo += range(first, first + number)
+            else:
+                yield node
+
     def visits(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, the most promising open node first."""
         queue = [(0.0, 0)]
@@ -89,21 +106,65 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (centres ** 2).sum(axis=1) - 2 * points @ centres.T
 
 
-def nearest_rows(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray,
-                 number: int) -> pa.RecordBatch:
-    """The nearest points of each query but itself, with exact distances; ties go to the smaller id."""
-    found = []
-    for query, query_id in zip(queries, query_ids.tolist(), strict=True):
-        gaps = np.sqrt(((points - query) ** 2).sum(axis=1))
-        gaps[ids == query_id] = np.inf
-        few = np.arange(len(ids))
-        if len(ids) > number:
-            few = np.flatnonzero(gaps <= np.partition(gaps, number - 1)[number - 1])
-        few = few[np.lexsort((ids[few], gaps[few]))][:number]
-        found += [(query_id, int(ids[i]), float(gaps[i])) for i in few if np.isfinite(gaps[i])]
-    a, b, c = zip(*found, strict=True) if found else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(c, pa.float64())],
-                                      names=["query_id", "id", "score"])
+def nearest_rows(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, number: int,
+                 closed: np.ndarray | None = None) -> pa.RecordBatch:
+    """The nearest points of each query but itself, with exact distances; ties go to the smaller id.
+
+    ``closed`` marks, per query and point, points that take no part.  Products
+    of matrices find the few points that can be among the nearest; only their
+    distances are computed exactly.
+    """
+    lengths, found = (points ** 2).sum(axis=1), []
+    step = max(1, CELLS // max(len(ids), 1))
+    for at in range(0, len(queries) if len(ids) else 0, step):
+        some, own = queries[at:at + step], query_ids[at:at + step]
+        scale = (some ** 2).sum(axis=1)[:, None] + lengths
+        gaps = scale - 2 * some @ points.T
+        gaps[own[:, None] == ids] = np.inf
+        if closed is not None:
+            gaps[closed[at:at + step]] = np.inf
+        limit = np.partition(gaps, number - 1, axis=1)[:, number - 1:number] if len(ids) > number else np.inf
+        query, point = np.nonzero(np.isfinite(gaps) & (gaps <= limit + ROUNDING * (scale + np.abs(limit))))
+        scores = np.sqrt(((points[point] - some[query]) ** 2).sum(axis=1))
+        order = np.lexsort((ids[point], scores, query))
+        query, point, scores = query[order], point[order], scores[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < number
+        found.append((own[query[best]], ids[point[best]], scores[best]))
+    columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "id", "score"])
+
+
+def deal_leaves(tree: Tree, rows: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The first bin of each leaf and how many bins it fills.
+
+    Leaves that follow each other in the tree, and so lie near each other, share a bin of bounded size; a larger leaf
+    has several to itself.
+    """
+    most = max(1, min(BIN_ROWS, -(-sum(rows.values()) // LEAST_BINS)))
+    first, bins = np.zeros(len(tree.children), np.int64), np.ones(len(tree.children), np.int64)
+    at = filled = 0
+    for leaf in tree.leaves():
+        number = rows.get(leaf, 0)
+        if filled and filled + number > most:
+            at, filled = at + 1, 0
+        first[leaf], bins[leaf] = at, max(1, -(-number // most))
+        filled += number
+        if bins[leaf] > 1:
+            at, filled = at + int(bins[leaf]), 0
+    return first, bins
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in tables of up to about ``BLOCK_ROWS``."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= BLOCK_ROWS:
+            yield pa.Table.from_batches(waiting)
+            waiting, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(waiting)
 
 
 FOUND = "query_id long, id long, score double"
@@ -144,16 +205,16 @@ def search_neighbours(vectors: DataFrame, is_query: Column, id_column: str = "ve
 
     indexed = saved(rows.mapInArrow(index, "id long, vector array<double>, is_query boolean, leaf long"))
     queries = indexed.where("is_query").select("id", "vector", "leaf")
-    blocks = {leaf: -(-rows // BLOCK_ROWS) for leaf, rows in indexed.groupBy("leaf").count().collect()}  # bounded by the tree
+    held = dict(indexed.groupBy("leaf").count().collect())  # bounded by the tree
+    first, bins = deal_leaves(tree.value, held)
 
     share = CALIBRATION_QUERIES * 1e6 / max(1, queries.count())
     probes = queries.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1_000_000)) < F.lit(share)).select("id", "vector").toArrow()
     probe_ids, probe_points = probes["id"].to_numpy(), as_matrix(probes["vector"], max(size, 1))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield nearest_rows(probe_points, probe_ids, as_matrix(pa.chunked_array([batch.column(1)]), size),
-                               batch.column(0).to_numpy(), number)
+        for block in _in_blocks(batches):
+            yield nearest_rows(probe_points, probe_ids, as_matrix(block["vector"], size), block["id"].to_numpy(), number)
 
     truth = _ranked(indexed.select("id", "vector").mapInArrow(scan, FOUND), number)
     truth = truth.join(indexed.select("id", "leaf"), "id").select("query_id", "leaf").collect() if len(probe_ids) else []
@@ -164,28 +225,41 @@ def search_neighbours(vectors: DataFrame, is_query: Column, id_column: str = "ve
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = as_matrix(pa.chunked_array([batch.column(1)]), size)
-            found = [(i, leaf, block) for i, point in enumerate(points)
-                     for leaf, _ in zip(tree.value.visits(point), range(visited), strict=False)
-                     for block in range(blocks.get(leaf, 0))]
-            a, b, c = (np.array(x, np.int64) for x in zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 3
-            taken = pa.array(a)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(taken), batch.column(1).take(taken), pa.array(b), pa.array(c)],
-                                             names=["id", "vector", "leaf", "block"])
-
-    def search(key: tuple, points: pa.Table, queries: pa.Table) -> pa.Table:
-        found = pa.Table.from_batches([nearest_rows(
-            as_matrix(queries["vector"], size), queries["id"].to_numpy(), as_matrix(points["vector"], size),
-            points["id"].to_numpy(), number)] if len(points) and len(queries) else [],
-            pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())]))
-        return found
-
-    split = F.create_map(*[F.lit(x) for leaf, n in blocks.items() if n > 1 for x in (leaf, n)]) if max(
-        blocks.values(), default=1) > 1 else None
-    parts = F.coalesce(split[F.col("leaf")], F.lit(1)) if split is not None else F.lit(1)
-    placed = indexed.select("id", "vector", "leaf", F.pmod(F.xxhash64("id"), parts).cast("long").alias("block"))
-    visits = queries.select("id", "vector").mapInArrow(visit, "id long, vector array<double>, leaf long, block long")
-    found = placed.groupBy("leaf", "block").cogroup(visits.groupBy("leaf", "block")).applyInArrow(search, FOUND)
+            for row, point in enumerate(as_matrix(pa.chunked_array([batch.column(1)]), size)):
+                leaves, seen = [], 0
+                for leaf in tree.value.visits(point):
+                    if len(leaves) >= visited and seen > number:  # the query itself is among them
+                        break
+                    leaves.append(leaf)
+                    seen += held.get(leaf, 0)
+                leaves = np.array(leaves)
+                to, leaves = gathered(first[leaves], bins[leaves]), np.repeat(leaves, bins[leaves])
+                order = np.argsort(to, kind="stable")
+                different, starts = np.unique(to[order], return_index=True)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(to)), pa.int32()), pa.array(leaves[order]))
+                same = pa.array(np.full(len(different), row))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(same), batch.column(1).take(same), pa.array(different), lists],
+                                                 names=["id", "vector", "bin", "leaves"])
+
+    def search(points: pa.Table, queries: pa.Table) -> pa.Table:
+        closed = np.ones((queries.num_rows, len(first)), bool)
+        lists = queries["leaves"].combine_chunks()
+        closed[np.repeat(np.arange(len(lists)), lists.value_lengths()), lists.flatten().to_numpy()] = False
+        parts = [nearest_rows(as_matrix(queries["vector"].slice(at, SEARCHED), size), queries["id"].to_numpy()[at:at + SEARCHED],
+                              as_matrix(points["vector"], size), points["id"].to_numpy(), number,
+                              closed[at:at + SEARCHED, points["leaf"].to_numpy()])
+                 for at in range(0, queries.num_rows, SEARCHED)] if points.num_rows else []
+        return pa.Table.from_batches(parts, pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())]))
+
+    places = spark.createDataFrame([(leaf, int(first[leaf]), int(bins[leaf])) for leaf in held],
+                                   "leaf long, first long, bins long")  # a row per leaf
+    groups = -(-queries.count() // BIN_QUERIES)  # each meets all rows
+    placed = (indexed.select("id", "vector", "leaf").join(F.broadcast(places), "leaf")
+              .select("id", "vector", "leaf", (F.col("first") + F.pmod(F.xxhash64("id"), "bins")).alias("bin"),
+                      F.explode(F.sequence(F.lit(0), F.lit(max(0, groups - 1)))).alias("part")))
+    visits = (queries.select("id", "vector").mapInArrow(visit, "id long, vector array<double>, bin long, leaves array<long>")
+              .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(max(1, groups))).cast("int")))
+    found = placed.groupBy("bin", "part").cogroup(visits.groupBy("bin", "part")).applyInArrow(search, FOUND)
     return _ranked(found, number).select("query_id", F.col("rank").cast("int").alias("rank"),
                                          F.col("id").alias(id_column), "score")
 
