@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -40,7 +41,7 @@ from ridelake.sources.tables import table_path
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Labelled texts that each language's model is fitted on (about; chosen by a hash of the id).
 SAMPLE_TEXTS = 800
-PIECE_BYTES, WORD_BYTES, ROUNDS = 12, 40, 4
+WORD_BYTES, ROUNDS = 40, 4
 # Keeps unseen pieces possible, and the product over a word's bytes above the smallest double.
 LEAST_PROBABILITY = 1e-7
 UNKNOWN = "und"
@@ -51,16 +52,20 @@ def default_vocabulary() -> str:
 
 
 @kept_in_worker
-def _pieces(path: str) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the vocabulary's pieces, and a table of their low bits that rules out most other spans."""
+def _pieces(path: str) -> tuple[np.ndarray, np.ndarray, int]:
+    """Sorted hashes of all pieces that can occur in a word, a table of their low bits that rules out most other spans,
+    and the length of the longest piece.
+
+    Words are lower-case letters behind a space; pieces with anything else never fit.
+    """
     with open(path, "rb") as lines:
         pieces = [p for p in (base64.b64decode(line.split()[0]) for line in lines if line.strip())
-                  if len(p) <= PIECE_BYTES]
+                  if re.fullmatch(rb" ?[a-z\x80-\xff]*", p)]
     ends = np.cumsum([len(p) for p in pieces])
     hashes = np.unique(span_hashes(np.frombuffer(b"".join(pieces), np.uint8), np.r_[0, ends[:-1]], ends))
     known = np.zeros(1 << 22, bool)
     known[hashes & np.uint64(len(known) - 1)] = True
-    return hashes, known
+    return hashes, known, max(map(len, pieces))
 
 
 class Lattice:
@@ -71,7 +76,7 @@ class Lattice:
     """
 
     def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, path: str):
-        hashes, known = _pieces(path)
+        hashes, known, longest = _pieces(path)
         self.order = np.argsort(starts - ends, kind="stable")  # longest first
         lengths = (ends - starts)[self.order] + 1
         begin = np.cumsum(lengths) - lengths
@@ -82,7 +87,7 @@ class Lattice:
         hashed, self.arcs = span_hasher(text), []  # arcs with one end position and length, in order of the end
         for end in range(1, int(lengths[0]) + 1 if len(lengths) else 0):
             words = begin[:np.searchsorted(-lengths, -end, "right")]
-            for size in range(1, min(end, PIECE_BYTES) + 1):
+            for size in range(1, min(end, longest) + 1):
                 keys = hashed(words + (end - size), words + end)
                 maybe = np.flatnonzero(known[keys & np.uint64(len(known) - 1)])
                 piece = np.minimum(np.searchsorted(hashes, keys[maybe]), len(hashes) - 1)
@@ -123,8 +128,11 @@ def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     if len(parts) and parts.max() > 1:  # a longer run of letters counts as several words
         before = np.r_[0, np.cumsum(parts)]
         nth = np.arange(before[-1]) - np.repeat(before[:-1], parts)
-        starts, ends = np.repeat(starts, parts) + nth * WORD_BYTES, np.repeat(ends, parts)
-        ends, first = np.minimum(ends, starts + WORD_BYTES), before[first]
+        cuts = np.repeat(starts, parts) + nth * WORD_BYTES
+        for _ in range(3):  # back to where a character begins
+            cuts -= (nth > 0) & (data[cuts] & 0xC0 == 0x80)
+        finish, last = np.repeat(ends, parts), np.r_[nth[1:] == 0, True]
+        starts, ends, first = cuts, np.where(last, finish, np.r_[cuts[1:], 0]), before[first]
     hashes, sample, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
     return starts[sample], ends[sample], which, first, hashes
 
@@ -132,7 +140,7 @@ def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 def _fit(path: str):
     def run(texts: pa.Table) -> pa.Table:
         """Piece probabilities of one language; words that several runs of texts share count in each."""
-        hashes, _ = _pieces(path)
+        hashes, *_ = _pieces(path)
         lattices = []
         for _, _, data, offsets in text_slices(pc.utf8_lower(texts["text"].combine_chunks())):
             starts, ends, which, *_ = _distinct_words(data, offsets)

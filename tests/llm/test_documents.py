@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import re
 from collections import Counter, defaultdict
@@ -243,3 +244,42 @@ def test_packing_in_order_keeps_every_token_near_its_neighbours(spark):
         groups.setdefault(row.sequence_id, set()).add(row.doc_id)
     assert max(room.values()) == 4096 and all(max(ids) < 5 or min(ids) >= 5 for ids in groups.values())
     assert packing.packed_documents(docs.limit(0)).count() == 0
+
+
+def test_language_scores_sum_all_segmentations():
+    """Against a plain recursion over every way to cut a word, long pieces and non-Latin letters included."""
+    path = language.default_vocabulary()
+    with open(path, "rb") as lines:
+        pieces = {base64.b64decode(line.split()[0]) for line in lines if line.strip()}
+    words = ["internationalization", "университет", "的中文分词", "a", "ñandú", "responsibilities"]
+    data = np.frombuffer(" ".join(["", *words]).encode(), np.uint8)
+    starts = np.array([i + 1 for i, b in enumerate(data.tolist()) if b == 32])
+    ends = np.r_[starts[1:] - 1, len(data)]
+    hashes, *_ = language._pieces(path)
+    p = np.random.default_rng(2).random(len(hashes))
+    at = {}
+
+    def chance(piece: bytes) -> float:
+        if piece not in at:
+            found = language.span_hashes(np.frombuffer(piece, np.uint8), np.array([0]), np.array([len(piece)]))[0]
+            at[piece] = p[np.searchsorted(hashes, found)]
+        return at[piece]
+
+    def likelihood(word: bytes) -> float:
+        sums = [1.0]
+        for end in range(1, len(word) + 1):
+            sums.append(sum(sums[a] * chance(word[a:end]) for a in range(end) if word[a:end] in pieces))
+        return sums[-1]
+
+    scores = language.Lattice(data, starts, ends, path).scores(p[:, None])[:, 0]
+    assert scores == pytest.approx([np.log(likelihood(f" {word}".encode())) for word in words])
+
+
+def test_long_runs_of_letters_are_cut_between_characters():
+    text = "x" + "中文" * 60 + " end"
+    data = np.frombuffer(text.encode(), np.uint8)
+    starts, ends, *_ = language._distinct_words(data, np.array([0, len(data)]))
+    found = [bytes(data[a:b]).decode() for a, b in zip(starts, ends)]
+    assert "end" in found and sum(len(word) for word in set(found)) <= len(text)
+    whole = language.find_words(data, np.array([0, len(data)]), language.LETTER_WORDS)
+    assert max(len(w.encode()) for w in found) <= 43 and len(whole[0]) == 2
