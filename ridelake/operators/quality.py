@@ -1,19 +1,20 @@
 """Declarative data checks: unique, not_null, relationships, accepted_values.
 
-Each check produces its failing values as rows of one common shape
-``(model, column_name, check, failing_value, failing_rows)``, so all checks of
-a run union into a single table that is written once and kept for inspection.
-The graded report (``pass`` when a check has no failures, otherwise its
-severity) is then computed from that stored table, not by re-running the
-checks.
+All checks of a model are answered by one aggregate over one scan.  Each row
+contributes the values by which it may fail a check (its id for ``unique``, and
+otherwise only what is wrong with it), and these are counted by check and value.
+Failing values of all models have one common shape, ``(model, column_name,
+check, failing_value, failing_rows)``, and are written once and kept for
+inspection.  The graded report (``pass`` when a check has no failures, otherwise
+its severity) is computed from that stored table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,60 +23,54 @@ from ridelake.operators.joins import dimension
 
 @dataclass(frozen=True)
 class Check:
+    """One check of a model's column; ``allowed`` has a column of keys for ``relationships``, or the ``accepted_values``."""
+
     model: str
     column_name: str
     check: str
     severity: str
-    failing: DataFrame  # columns: failing_value string, failing_rows bigint
-
-
-def _shape(check: Check) -> DataFrame:
-    return check.failing.select(
-        F.lit(check.model).alias("model"), F.lit(check.column_name).alias("column_name"),
-        F.lit(check.check).alias("check"), F.col("failing_value").cast("string"),
-        F.col("failing_rows").cast("bigint"))
-
-
-def unique(model: str, df: DataFrame, column: str, severity: str) -> Check:
-    """Non-NULL values that occur more than once; failures = number of such values."""
-    failing = (df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("failing_value"))
-               .agg(F.count(F.lit(1)).alias("failing_rows")).filter(F.col("failing_rows") > 1))
-    return Check(model, column, "unique", severity, failing)
-
-
-def not_null(model: str, df: DataFrame, column: str, severity: str) -> Check:
-    """Rows where the column is NULL; failures = number of rows."""
-    failing = (df.filter(F.col(column).isNull())
-               .agg(F.count(F.lit(1)).alias("failing_rows"))
-               .filter(F.col("failing_rows") > 0)
-               .select(F.lit(None).cast("string").alias("failing_value"), "failing_rows"))
-    return Check(model, column, "not_null", severity, failing)
-
-
-def relationships(model: str, df: DataFrame, column: str, parent: DataFrame, parent_column: str,
-                  severity: str) -> Check:
-    """Rows whose non-NULL value is absent from ``parent``; failures = number of rows."""
-    keys = dimension(parent.select(F.col(parent_column).alias("_parent_key")).distinct())
-    failing = (df.filter(F.col(column).isNotNull())
-               .join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
-               .groupBy(F.col(column).alias("failing_value"))
-               .agg(F.count(F.lit(1)).alias("failing_rows")))
-    return Check(model, column, "relationships", severity, failing)
-
-
-def accepted_values(model: str, df: DataFrame, column: str, values: Sequence, severity: str) -> Check:
-    """Distinct non-NULL values outside ``values``; failures = number of such values."""
-    failing = (df.filter(F.col(column).isNotNull() & ~F.col(column).isin(list(values)))
-               .groupBy(F.col(column).alias("failing_value"))
-               .agg(F.count(F.lit(1)).alias("failing_rows")))
-    return Check(model, column, "accepted_values", severity, failing)
-
-
-def failures(checks: Sequence[Check]) -> DataFrame:
-    """All failing values of all checks in one DataFrame."""
-    out = _shape(checks[0])
-    for check in checks[1:]:
-        out = out.unionByName(_shape(check))
+    allowed: DataFrame | Sequence | None = None
+
+
+def _suspect(check: Check, known: Column | None) -> Column:
+    """Whether a row counts for a check."""
+    value = F.col(check.column_name)
+    return {"unique": lambda: value.isNotNull(),
+            "not_null": lambda: value.isNull(),
+            "relationships": lambda: value.isNotNull() & known.isNull(),
+            "accepted_values": lambda: value.isNotNull() & ~value.isin(list(check.allowed))}[check.check]()
+
+
+def failing_values(model: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The values that fail the checks of one model, and how many rows have each.
+
+    A value fails ``unique`` when several rows have it, and any other check by
+    occurring at all; nulls fail only ``not_null``.
+    """
+    rows, entries = model, []
+    for number, check in enumerate(checks):
+        known = None
+        if check.check == "relationships":
+            key, known = check.allowed.columns[0], F.col(f"_known_{number}")
+            keys = dimension(check.allowed.select(F.col(key).alias(f"_known_{number}")).distinct())
+            rows = rows.join(keys, F.col(check.column_name) == known, "left")
+        entries.append(F.when(_suspect(check, known), F.struct(
+            F.lit(number).alias("number"), F.col(check.column_name).cast("string").alias("failing_value"))))
+    names = F.array(*[F.struct(*[F.lit(getattr(c, name)).alias(name) for name in ("model", "column_name", "check")])
+                      for c in checks])
+    return (rows.select(F.inline(F.array_compact(F.array(*entries))))
+            .groupBy("number", "failing_value").agg(F.count(F.lit(1)).alias("failing_rows"))
+            .where((F.get(names, F.col("number"))["check"] != "unique") | (F.col("failing_rows") > 1))
+            .select(F.get(names, F.col("number")).alias("_of"), "failing_value", "failing_rows")
+            .select("_of.*", "failing_value", "failing_rows"))
+
+
+def failures(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """All failing values of all checks; each model is read once."""
+    parts = [failing_values(df, [c for c in checks if c.model == name]) for name, df in models.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 

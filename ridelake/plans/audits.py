@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridelake.functions.columns import ACCEPTED_PAYMENT_TYPES
 from ridelake.operators import quality
 from ridelake.operators.inference import COUNTS, column_types
 from ridelake.operators.joins import dimension
@@ -137,30 +138,28 @@ def table_schema_report(spark: SparkSession, source_dir: str, tables: list[str])
 # The 11 declared data checks.
 
 
-def staging_checks(stg_green: DataFrame, stg_yellow: DataFrame, mart: DataFrame,
-                   zones: DataFrame) -> list[quality.Check]:
+def staging_checks(zones: DataFrame) -> list[quality.Check]:
     """The declared checks on both staging models and the revenue mart."""
-    lookup = zones.select(F.col("LocationID").alias("locationid"))
+    ids = zones.select("LocationID")
     checks: list[quality.Check] = []
-    for model, df in (("stg_green_trips", stg_green), ("stg_yellow_trips", stg_yellow)):
-        dropoff_severity = "error" if model == "stg_green_trips" else "warn"
+    for model, dropoff_severity in (("stg_green_trips", "error"), ("stg_yellow_trips", "warn")):
         checks += [
-            quality.unique(model, df, "tripid", "warn"),
-            quality.not_null(model, df, "tripid", "warn"),
-            quality.relationships(model, df, "pickup_locationid", lookup, "locationid", "warn"),
-            quality.relationships(model, df, "dropoff_locationid", lookup, "locationid", dropoff_severity),
-            quality.accepted_values(model, df, "payment_type", [1, 2, 3, 4, 5, 6], "warn"),
+            quality.Check(model, "tripid", "unique", "warn"),
+            quality.Check(model, "tripid", "not_null", "warn"),
+            quality.Check(model, "pickup_locationid", "relationships", "warn", ids),
+            quality.Check(model, "dropoff_locationid", "relationships", dropoff_severity, ids),
+            quality.Check(model, "payment_type", "accepted_values", "warn", ACCEPTED_PAYMENT_TYPES),
         ]
-    checks.append(quality.not_null("monthly_zone_revenue", mart, "revenue_monthly_total_amount", "error"))
-    return checks
+    return [*checks, quality.Check("monthly_zone_revenue", "revenue_monthly_total_amount", "not_null", "error")]
 
 
 def staging_quality_report(spark: SparkSession, stg_green: DataFrame, stg_yellow: DataFrame,
                            mart: DataFrame, zones: DataFrame, failures_table: str = "data_check_failures",
                            database: str | None = None) -> DataFrame:
     """Run the checks, keep failing values in ``failures_table`` and grade each check."""
-    checks = staging_checks(stg_green, stg_yellow, mart, zones)
-    failures = publish_table(spark, quality.failures(checks), failures_table, database=database)
+    models = {"stg_green_trips": stg_green, "stg_yellow_trips": stg_yellow, "monthly_zone_revenue": mart}
+    checks = staging_checks(zones)
+    failures = publish_table(spark, quality.failures(models, checks), failures_table, database=database)
     return quality.report(spark, checks, failures)
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 
+from ridelake.operators import quality
 from ridelake.plans import audits, reports, warehouse
-from ridelake.sources.tables import read_raw, read_trips
+from ridelake.sources.tables import read_raw, read_trips, read_zones
 from ridelake.streaming import rides
 
 
@@ -29,6 +30,15 @@ def test_sql_expressible_jobs_run_without_python(spark, small_dir):
         assert "EvalPython" not in plan and "MapInPandas" not in plan
 
 
+def test_all_checks_of_a_model_share_one_scan(spark, small_dir):
+    green, yellow = warehouse.publish_staging(spark, small_dir)
+    checks = [c for c in audits.staging_checks(read_zones(spark, small_dir)) if c.model == "stg_green_trips"]
+    failing = quality.failing_values(green, checks)
+    plan = failing._jdf.queryExecution().sparkPlan().toString()
+    assert len(checks) == 5 and plan.count("FileScan") == 3  # the model, and the zones for two columns
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 2
+
+
 def test_ride_values_are_parsed_at_most_twice(spark, small_dir):
     valid = rides.valid_rides(read_raw(spark, small_dir, "ride_messages"))
     plan = valid._jdf.queryExecution().executedPlan().toString()
