@@ -120,7 +120,7 @@ def tokenize(column: pa.Array, path: str) -> Iterator[list[np.ndarray]]:
     The tokenizer splits texts into units that it encodes separately, so each distinct unit is encoded once.
     """
     tokenizer = _tokenizer(path)
-    for _, _, data, offsets in text_slices(column):
+    for _, _, data, offsets in text_slices(column, lower=False):
         starts, ends, first = find_words(data, offsets, UNITS)
         hashes, sample, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         whole = data.tobytes()

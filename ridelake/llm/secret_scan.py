@@ -14,7 +14,9 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -107,18 +109,30 @@ def _random_spans(string: str, encoding: tiktoken.Encoding) -> list[tuple[int, i
     return spans
 
 
+def _covered_by(spans: list[tuple[str, int, int]]) -> Callable[[int, int], bool]:
+    """Whether one of the spans holds all of a given one."""
+    spans = sorted(spans, key=lambda span: span[1])
+    starts, reach = [start for _, start, _ in spans], list(accumulate((end for *_, end in spans), max))
+
+    def covered(start: int, end: int) -> bool:
+        before = bisect_right(starts, start)
+        return before > 0 and reach[before - 1] >= end
+
+    return covered
+
+
 def secret_spans(text: str, vocabulary: str) -> list[tuple[str, int, int]]:
     """Kind, start and end (code points, end exclusive) of every secret, by start and then kind."""
     found = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span()) for m in HEX_STRING.finditer(text)]
-    matched = list(found)
+    covered = _covered_by(found)
     for m in CANDIDATE.finditer(text):
-        if any(start <= m.start() and m.end() <= end for _, start, end in matched):
+        if covered(*m.span()):
             continue  # a pattern has it already
         for start, end in _random_spans(m[0], _encoding(vocabulary)):
             start, end = m.start() + start, m.start() + end
-            if not any(low <= start and end <= high for _, low, high in matched):
+            if not covered(start, end):
                 found.append(("random", start, end))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 

@@ -103,8 +103,9 @@ def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
 
 
-def text_slices(column: pa.Array, budget: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Runs of whole texts: first row, end row, bytes with A-Z in lower case, the texts' offsets in them (null: empty)."""
+def text_slices(column: pa.Array, budget: int = SLICE_BYTES,
+                lower: bool = True) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs of whole texts: first row, end row, bytes (A-Z in lower case if ``lower``), the texts' offsets in them (null: empty)."""
     column = pc.fill_null(column, "").cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = column.buffers()[2]
@@ -113,7 +114,7 @@ def text_slices(column: pa.Array, budget: int = SLICE_BYTES) -> Iterator[tuple[i
     while first < len(column):
         end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + budget, "right")) - 1)
         data = raw[offsets[first]:offsets[end]]
-        yield first, end, _LOWER[data], offsets[first:end + 1] - offsets[first]
+        yield first, end, _LOWER[data] if lower else data, offsets[first:end + 1] - offsets[first]
         first = end
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -283,3 +284,18 @@ def test_long_runs_of_letters_are_cut_between_characters():
     assert "end" in found and sum(len(word) for word in set(found)) <= len(text)
     whole = language.find_words(data, np.array([0, len(data)]), language.LETTER_WORDS)
     assert max(len(w.encode()) for w in found) <= 43 and len(whole[0]) == 2
+
+
+def test_many_hex_strings_take_linear_time():
+    # Made-up digests, each 32 characters long.
+    text = " ".join(f"{n:032x}" for n in range(8_000))
+    began = time.perf_counter()
+    spans = secret_scan.secret_spans(text, secret_scan.default_vocabulary())
+    assert len(spans) == 8_000 and time.perf_counter() - began < 3
+
+
+def test_capitals_reach_the_tokenizer():
+    texts = ["Say <|ENDOFTEXT|> or <|EndOfText|> LOUD", "<|endoftext|>", "ÄÖ It's LOUD 12Ab"]
+    path = packing.default_vocabulary()
+    (found,) = packing.tokenize(pa.array(texts), path)
+    assert [ids.tolist() for ids in found] == [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
