@@ -185,3 +185,26 @@ def test_date_ranges_read_only_their_folders_of_the_current_copy(spark, small_di
     os.rename(table_path(source, "green_trips"), table_path(source, "yellow_trips"))
     changed = layout.run_vendor_trip_count(spark, source, first="2000-01-01", last="2050-01-01")
     assert changed.first().trips == 7 and not set(changed.inputFiles()) & copied
+
+
+def test_database_joins_trips_whatever_the_time_zone(spark, small_dir, scratch_dir):
+    from ridelake.plans import database
+    url = f"jdbc:derby:{scratch_dir}/labelled;create=true"
+    with pytest.raises(ValueError, match="no table fhv_trips, taxi_zones"):
+        database.labelled_trips(spark, url)
+    # Made-up trips: one in the hour that New York has twice, one without a zone, one repeated.
+    at = "timestamp'2021-11-07 05:30:00'"
+    trips = spark.sql(f"""
+        SELECT 'HV9001' hvfhs_license_num, 'B70012' dispatching_base_num, {at} pickup_datetime,
+               {at} + interval 1 hour dropoff_datetime, pu PULocationID, 265L DOLocationID, null SR_Flag
+        FROM values (1L), (1L), (null), (999L) AS t(pu)""").withColumn("SR_Flag", F.lit(None).cast("long"))
+    zones = spark.createDataFrame([(1, "EWR", "Newark ", "EWR"), (265, "Unknown", None, "N/A")],
+                                  "LocationID long, Borough string, Zone string, service_zone string")
+    for _ in range(2):
+        database.load_tables(spark, trips, zones, url)
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        try:
+            rows = database.labelled_trips(spark, url).withColumn("s", F.unix_seconds("pickup_datetime")).collect()
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert [(r.s, r.pickup_zone, r.dropoff_zone, r.dropoff_borough) for r in rows] == [(1636263000, "Newark ", None, "Unknown")] * 2
