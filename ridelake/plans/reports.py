@@ -22,7 +22,7 @@ from ridelake.functions.columns import base_id, location_label, month_start
 from ridelake.operators.joins import dimension, prefixed
 from ridelake.operators.sinks import write_parquet
 from ridelake.plans.warehouse import fact_table, monthly_zone_revenue
-from ridelake.session import output_root, ship_package
+from ridelake.session import run_folder, ship_package
 from ridelake.sources.tables import TRIP_TIME_COLUMNS, read_trips, read_zones
 
 REVENUE_CUTOFF = "2020-01-01 00:00:00"
@@ -55,7 +55,8 @@ def with_service_times(raw: DataFrame, service: str) -> DataFrame:
 
 
 def report_folder(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/reports/{name}"
+    """A new folder, so that earlier results can still be read."""
+    return run_folder(spark, name)
 
 
 # ---------------------------------------------------------------------------

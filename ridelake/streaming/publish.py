@@ -1,8 +1,8 @@
 """Publishing trip rides as keyed messages (JSON or registry-framed Avro).
 
 Each yellow trip with all five ride fields becomes one message.  JSON
-messages are built with native ``to_json``; Avro bodies are encoded by a
-pandas UDF over Arrow batches (Spark's own Avro functions need a connector
+messages are built with native ``to_json``; Avro bodies are encoded
+a whole Arrow batch at a time (Spark's own Avro functions need a connector
 that may be absent).  Messages go to a Kafka topic when broker options are
 given (``kafka.acks=1``: the partition leader acknowledges each write), or to
 a folder per topic otherwise.
@@ -11,15 +11,15 @@ a folder per topic otherwise.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ridelake.functions import avro
 from ridelake.functions.columns import to_integer
-from ridelake.session import output_root, ship_package
+from ridelake.session import run_folder, ship_package
 from ridelake.sources.tables import read_trips
 
 log = logging.getLogger(__name__)
@@ -57,20 +57,18 @@ def json_messages(rides: DataFrame) -> DataFrame:
         F.to_json(F.struct(*rides.columns)).cast("binary").alias("value"))
 
 
-def _encode(fields, schema_id):
-    def encode(*cols: pd.Series) -> pd.Series:
-        return pd.Series([avro.encode_record(vals, fields, schema_id) for vals in zip(*cols)])
-    return encode
-
-
 def avro_messages(rides: DataFrame, key_schema_id: int = avro.RIDE_KEY_SCHEMA_ID,
                   value_schema_id: int = avro.RIDE_VALUE_SCHEMA_ID) -> DataFrame:
     """Registry-framed Avro key and value bytes of each ride."""
     ship_package(rides.sparkSession)
-    key = F.pandas_udf(_encode(avro.RIDE_KEY_FIELDS, key_schema_id), T.BinaryType())
-    value = F.pandas_udf(_encode(avro.RIDE_VALUE_FIELDS, value_schema_id), T.BinaryType())
-    names = [f for f, _ in avro.RIDE_VALUE_FIELDS]
-    return rides.select(key("vendorId").alias("key"), value(*names).alias("value"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [avro.encode_columns([batch["vendorId"]], avro.RIDE_KEY_FIELDS, key_schema_id),
+                 avro.encode_columns(batch.columns, avro.RIDE_VALUE_FIELDS, value_schema_id)], names=["key", "value"])
+
+    return rides.select(*[name for name, _ in avro.RIDE_VALUE_FIELDS]).mapInArrow(encode, "key binary, value binary")
 
 
 def publish(messages: DataFrame, topic: str, destination: str | None = None,
@@ -86,7 +84,8 @@ def publish(messages: DataFrame, topic: str, destination: str | None = None,
 
 
 def topic_folder(spark: SparkSession, topic: str) -> str:
-    return f"{output_root(spark)}/topics/{topic}"
+    """A new folder, so that earlier results can still be read."""
+    return run_folder(spark, topic)
 
 
 def parse_json_messages(messages: DataFrame) -> DataFrame:

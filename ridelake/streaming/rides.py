@@ -19,9 +19,9 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -456,28 +456,13 @@ _DECODED_SCHEMA = T.StructType([
     T.StructField("total_amount", T.FloatType()), T.StructField("error", T.StringType())])
 
 
-def decode_avro_batches(batches):
-    """``mapInPandas`` body: decode framed Avro keys and values of each Arrow batch."""
-    names = [f for f, _ in avro.RIDE_VALUE_FIELDS]
-    for pdf in batches:
-        rows = []
-        for key, value in zip(pdf["key"], pdf["value"]):
-            try:
-                key_id = avro.decode_record(key, avro.RIDE_KEY_FIELDS, avro.RIDE_KEY_SCHEMA_ID)[0]
-            except avro.AvroDecodeError:
-                key_id = None
-            try:
-                rows.append((key_id, *avro.decode_record(value, avro.RIDE_VALUE_FIELDS,
-                                                         avro.RIDE_VALUE_SCHEMA_ID), None))
-            except avro.AvroDecodeError as exc:
-                rows.append((key_id, None, None, None, None, None, str(exc)))
-        decoded = pd.DataFrame(rows, columns=["key_vendor_id", *names, "error"])
-        out = pd.concat([pdf[["partition", "offset", "timestamp"]].reset_index(drop=True), decoded], axis=1)
-        for col in ["key_vendor_id", "vendorId", "passenger_count", "payment_type"]:
-            out[col] = out[col].astype("Int32")
-        for col in ["trip_distance", "total_amount"]:
-            out[col] = out[col].astype("float32")
-        yield out
+def decode_avro_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``mapInArrow`` body: decode the framed Avro keys and values of each batch."""
+    for batch in batches:
+        (vendor,), _ = avro.decode_columns(batch["key"], avro.RIDE_KEY_FIELDS, avro.RIDE_KEY_SCHEMA_ID)
+        fields, errors = avro.decode_columns(batch["value"], avro.RIDE_VALUE_FIELDS, avro.RIDE_VALUE_SCHEMA_ID)
+        yield pa.RecordBatch.from_arrays([batch["partition"], batch["offset"], batch["timestamp"], vendor, *fields, errors],
+                                         names=_DECODED_SCHEMA.names)
 
 
 def decode_avro(messages: DataFrame) -> DataFrame:
@@ -485,7 +470,7 @@ def decode_avro(messages: DataFrame) -> DataFrame:
     ship_package(messages.sparkSession)
     return (messages.filter(F.col("topic") == AVRO_TOPIC)
             .select("partition", "offset", "timestamp", "key", "value")
-            .mapInPandas(decode_avro_batches, _DECODED_SCHEMA))
+            .mapInArrow(decode_avro_batches, _DECODED_SCHEMA))
 
 
 def avro_decode(spark: SparkSession, messages: DataFrame, source: str) -> DataFrame:

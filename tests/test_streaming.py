@@ -12,6 +12,7 @@ import pytest
 
 from ridelake.sources.tables import table_path
 from ridelake.streaming import rides, rides_sql
+from tests import avro_records
 from tests.oracle import assert_same_rows, duckdb_rows, normalised
 
 UTC = dt.timezone.utc
@@ -158,12 +159,12 @@ def test_avro_decode_equals_plain_python_decoding(spark, mid_dir):
         if r.topic != "taxi_rides.avro":
             continue
         try:
-            value = avro.decode_record(r.value, avro.RIDE_VALUE_FIELDS, 102)
-        except avro.AvroDecodeError:
+            value = avro_records.decode_record(r.value, avro.RIDE_VALUE_FIELDS, 102)
+        except avro_records.AvroDecodeError:
             continue
         try:
-            key = avro.decode_record(r.key, avro.RIDE_KEY_FIELDS, 101)[0]
-        except avro.AvroDecodeError:
+            key = avro_records.decode_record(r.key, avro.RIDE_KEY_FIELDS, 101)[0]
+        except avro_records.AvroDecodeError:
             key = None
         expected.add((r.partition, r.offset, key, *value))
     got = {(r.partition, r.offset, r.key_vendor_id, r.vendorId, r.passenger_count, r.trip_distance,
@@ -176,8 +177,8 @@ def test_avro_publish_round_trips_the_rides(spark, small_dir):
     from ridelake.sources.tables import read_trips
     from ridelake.streaming import publish
     messages = publish.run_ride_avro_publish(spark, small_dir).collect()
-    decoded = sorted(avro.decode_record(m.value, avro.RIDE_VALUE_FIELDS, 102) for m in messages)
-    keys = sorted(avro.decode_record(m.key, avro.RIDE_KEY_FIELDS, 101)[0] for m in messages)
+    decoded = sorted(avro_records.decode_record(m.value, avro.RIDE_VALUE_FIELDS, 102) for m in messages)
+    keys = sorted(avro_records.decode_record(m.key, avro.RIDE_KEY_FIELDS, 101)[0] for m in messages)
     rows = publish.ride_fields(read_trips(spark, small_dir, "yellow")).collect()
     import struct
     want = sorted((r.vendorId, r.passenger_count, struct.unpack("<f", struct.pack("<f", r.trip_distance))[0],
