@@ -19,11 +19,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, columns: Seq
     Returns ``label`` (0 or 1) and the named columns.  The chosen labels are
     few by construction, so the documents are read in place, not shuffled.
     """
-    known = labels.select(F.col(id_column).alias("labelled_id"), F.col(label).cast("int").alias("label")).where(
-        "label in (0, 1) and labelled_id is not null")
+    known = labels.select(F.col(id_column).alias("labelled_id"), F.col(label).cast("int").alias("its label")).where(
+        "`its label` in (0, 1) and labelled_id is not null")
     share = documents * 1e6 / max(1, known.count())
     chosen = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000)) < F.lit(share)).dropDuplicates(["labelled_id"])
-    return docs.join(F.broadcast(chosen), docs[id_column] == F.col("labelled_id")).select("label", *columns)
+    rows = docs.select(F.col(id_column).alias("its id"), *columns)
+    return (rows.join(F.broadcast(chosen), F.col("its id") == F.col("labelled_id"))
+            .select(F.col("its label").alias("label"), *rows.columns[1:]))
 
 
 class Adam:

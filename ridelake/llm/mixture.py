@@ -191,10 +191,12 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     source should give) and ``draws``: the output shard of each drawn copy of
     the row and its position in the shard's order.  A row is drawn at most
     three times.  The order depends on ids and ``seed`` alone, so reruns agree;
-    rows that repeat an id and source are drawn alike.
+    rows that repeat an id and source are drawn alike.  A kept column that is
+    named like a result gives way to it.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
+    kept = [name for name in kept if name not in ("source_size", "target", "draws")]
     source = F.col(source_column).cast("string")
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), source, F.col(id_column)), 64 - PLACE_BITS)
     sized = saved(count_words(docs.select(F.col(text_column).alias("text"), source.alias("source"), place.alias("place")),

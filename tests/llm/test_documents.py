@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ridelake.llm import jaccard, language, mixture, packing, quality, secret_scan, toxicity
+from ridelake.llm import jaccard, labelled, language, mixture, packing, quality, secret_scan, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component_id string"
 ODD_TEXTS = [None, "", " \n\t", "Word", "word", "ÄÖ ß x", "a b c d", "x" * 50_000, "é" * 300 + " 12 <|endoftext|> it's"]
@@ -299,3 +299,12 @@ def test_capitals_reach_the_tokenizer():
     path = packing.default_vocabulary()
     (found,) = packing.tokenize(pa.array(texts), path)
     assert [ids.tolist() for ids in found] == [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_columns_named_like_results_do_no_harm(spark):
+    rows = [(i, f"word{i % 2} " * 20, f"s{i % 2}", "x", "y", i % 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, target string, label string, toxic int")
+    mixed_rows = mixture.mix_sources(docs, kept=("doc_id", "target"))
+    assert mixed_rows.columns == ["doc_id", "source_size", "target", "draws"] and mixed_rows.count() == 40
+    sample = labelled.labelled_sample(docs, docs.select("doc_id", "toxic"), "toxic", ["text"], 1000)
+    assert {(r.label, r.text[:5]) for r in sample.collect()} == {(0, "word0"), (1, "word1")}
