@@ -75,7 +75,9 @@ def _write_messages(folder: str, rows: list[tuple]) -> None:
             "topic": ["taxi_rides.json"], "partition": pa.array([0], pa.int32()),
             "offset": pa.array([offset], pa.int64()),
             "timestamp": pa.array([ts], pa.timestamp("us", tz="UTC"))})
-        pq.write_table(table, os.path.join(folder, f"m-{k:03d}.parquet"))
+        path = os.path.join(folder, f"m-{k:03d}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (k + 1, k + 1))  # streams read files by age, and files of one millisecond in any order
 
 
 def test_messages_over_an_hour_late_are_ignored(spark, scratch_dir):
